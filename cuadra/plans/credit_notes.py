@@ -91,6 +91,10 @@ class CreditInputs:
             self._memo[key] = df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
         return self._memo[key]
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Persist a rule's outcome rows, which its summary, notes and lines all reuse."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+
     def credit_note_origins(self) -> DataFrame:
         return self.derived("cn_origins", lambda: credit_note_origins(self.moves))
 
@@ -130,19 +134,29 @@ def _order_facts(orders: DataFrame) -> DataFrame:
                          first_int("invoice_ids").alias("first_id"), F.col("team_id").alias("order_team_id"))
 
 
+def _header_cols() -> list[Column]:
+    return [F.col("name").alias("invoice_name"), F.col("l10n_mx_edi_cfdi_uuid").alias("invoice_uuid"),
+            F.col("journal_id").alias("inv_journal_id"), F.col("partner_id").alias("inv_partner_id"),
+            F.col("team_id").alias("inv_team_id"), F.col("amount_untaxed").alias("inv_untaxed")]
+
+
 def _by_origin(refunds: DataFrame, moves: DataFrame, extra: Column | None = None) -> DataFrame:
+    """Refunded orders paired with every move whose origin is the order's name; the move's
+    header columns travel with the pair, so no later step re-reads moves for them."""
     m = moves
     if extra is not None:
         m = m.filter(extra)
     m = m.select(F.col("id").alias("cand_move_id"), F.col("invoice_origin").alias("_origin"),
-                 F.col("amount_total").alias("I"))
+                 F.col("amount_total").alias("I"), *_header_cols())
     return refunds.join(m, refunds.order_name == m._origin).drop("_origin")
 
 
 def _by_id_text(refunds: DataFrame, ins: CreditInputs) -> DataFrame:
+    """Refunded orders paired with the public invoice named first in their id text."""
     o = _order_facts(ins.orders).filter(F.col("first_id").isNotNull())
-    pm = public_moves(ins.moves).select(F.col("id").alias("cand_move_id"), F.col("amount_total").alias("I"))
-    r = refunds.join(o.drop("order_team_id"), "order_name")
+    pm = public_moves(ins.moves).select(F.col("id").alias("cand_move_id"), F.col("amount_total").alias("I"),
+                                        *_header_cols())
+    r = refunds.join(o, "order_name")
     return r.join(pm, r.first_id == pm.cand_move_id).drop("first_id")
 
 
@@ -164,8 +178,15 @@ def full_candidates(rule: str, ins: CreditInputs, tol=POLICY.tolerance) -> DataF
         pairs = _by_id_text(settlement_order_refunds(ins), ins).filter(far(R, I, tol) & near(R, O, tol))
     else:
         raise ValueError(rule)
-    return without_credit_note(pairs, ins.moves, origins=ins.credit_note_origins()).select(
-        "order_name", "cand_move_id", "refund_date")
+    keep = ["order_name", "cand_move_id", "refund_date", "invoice_name", "invoice_uuid", "inv_journal_id",
+            "inv_partner_id", "inv_team_id", "inv_untaxed", F.col("I").alias("inv_total")]
+    if "order_team_id" in pairs.columns:
+        keep.append("order_team_id")
+    return without_credit_note(pairs, ins.moves, origins=ins.credit_note_origins()).select(*keep)
+
+
+HEAD = ["order_name", "cand_move_id", "invoice_name", "invoice_uuid", "inv_journal_id", "inv_partner_id",
+        "inv_team_id"]
 
 
 def partial_candidates(rule: str, ins: CreditInputs, tol=POLICY.tolerance,
@@ -187,20 +208,21 @@ def partial_candidates(rule: str, ins: CreditInputs, tol=POLICY.tolerance,
         amount_ok = far(I, O, tol)
     gap_ok = (O - R > tol) & ((O - N > tol) if payments else F.lit(True))
     pairs = without_credit_note(pairs.filter(gap_ok & amount_ok), ins.moves, origins=ins.credit_note_origins())
-    per_order = pairs.groupBy("order_name").agg(F.min("cand_move_id").alias("cand_move_id"),
-                                                F.max("R").alias("R"))
+    first_move = F.min(F.struct("cand_move_id", "invoice_name", "invoice_uuid", "inv_journal_id",
+                                "inv_partner_id", "inv_team_id"))
+    per_order = (pairs.groupBy("order_name").agg(first_move.alias("_m"), F.max("R").alias("R"))
+                 .select("order_name", "R", "_m.*"))
     if payments:
         m = refund_sku_matches(ins).filter(F.col("whole_units"))
         rows = per_order.join(m, "order_name").select(
-            "order_name", "cand_move_id", "product_id", F.col("refunded").alias("refunded"),
-            F.col("qty_refunded").alias("quantity"))
+            *HEAD, "product_id", F.col("refunded").alias("refunded"), F.col("qty_refunded").alias("quantity"))
     else:
         sp = single_product_orders(ins.lines)
         qty = F.round(F.col("R").cast("double") / F.col("unit_price"), 2)
         rows = (per_order.join(sp, "order_name")
                 .withColumn("quantity", F.when(F.col("unit_price") != 0, qty).cast("decimal(20,2)"))
                 .filter(whole_units(F.col("quantity")))
-                .select("order_name", "cand_move_id", "product_id", F.col("R").alias("refunded"), "quantity"))
+                .select(*HEAD, "product_id", F.col("R").alias("refunded"), "quantity"))
     if rule == "credit_partial_individual_payments":
         if per_unit_price:
             price = F.round(F.col("refunded").cast("decimal(20,2)")
@@ -212,7 +234,7 @@ def partial_candidates(rule: str, ins: CreditInputs, tol=POLICY.tolerance,
         fp = first_line_price(ins.lines)
         rows = (rows.join(fp, ["order_name", "product_id"], "left")
                 .withColumn("price_unit", F.col("line_price_unit").cast("decimal(18,6)")).drop("line_price_unit"))
-    return rows.select("order_name", "cand_move_id", "product_id", F.col("refunded").cast("decimal(28,2)"),
+    return rows.select(*HEAD, "product_id", F.col("refunded").cast("decimal(28,2)"),
                        F.col("quantity").cast("decimal(20,2)"), "price_unit")
 
 
@@ -245,15 +267,22 @@ def _refund_sku_matches(ins: CreditInputs) -> DataFrame:
 
 # ---------------------------------------------------------------- recheck
 
-def credit_eligibility(candidates: DataFrame, moves: DataFrame, live_origins: DataFrame | None = None) -> DataFrame:
+def credit_eligibility(candidates: DataFrame, moves: DataFrame, live_origins: DataFrame | None = None,
+                       recheck_exists: bool = True) -> DataFrame:
     """Recheck (order_name, move_id) candidates against the current moves; first match wins.
 
     no_invoice: the move is gone; not_in_origin: the order is not an item of its
     origin; has_credit_note: a live refund names the order; else eligible.
+    recheck_exists may be off when the candidates were just drawn from these
+    same moves, so the move cannot be missing.
     """
-    m = moves.select(F.col("id").alias("_mid"))
-    c = candidates.join(m, candidates.move_id == m._mid, "left").withColumn("_exists", F.col("_mid").isNotNull())
-    c = flag_origin_membership(c.drop("_mid"), moves, "move_id", "order_name", "_in_origin")
+    c = candidates
+    if recheck_exists:
+        m = moves.select(F.col("id").alias("_mid"))
+        c = c.join(m, c.move_id == m._mid, "left").withColumn("_exists", F.col("_mid").isNotNull()).drop("_mid")
+    else:
+        c = c.withColumn("_exists", F.lit(True))
+    c = flag_origin_membership(c, moves, "move_id", "order_name", "_in_origin")
     live = (live_origins if live_origins is not None else live_refund_origins(moves)).withColumn("_live", F.lit(True))
     c = c.join(live, c.order_name == live.rf_origin, "left").drop("rf_origin")
     outcome = (F.when(~F.col("_exists"), "no_invoice")
@@ -312,8 +341,8 @@ def reverse_invoices(rule: str, candidates: DataFrame, ins: CreditInputs,
          .withColumn("live", F.coalesce(F.col("_live"), F.lit(False))).drop("rf_origin", "_live"))
     posted = (ins.moves.filter((F.col("move_type") == "out_invoice") & (F.col("state") == "posted")
                                & F.col("invoice_origin").isNotNull())
-              .select(F.col("invoice_origin").alias("_origin"), "id"))
-    posted = posted.join(_invoice_header(ins.moves), posted.id == F.col("invoice_id")).drop("id")
+              .select(F.col("invoice_origin").alias("_origin"), F.col("id").alias("invoice_id"), *_header_cols(),
+                      F.col("amount_total").alias("inv_total")))
     j = c.join(posted, (c.order_name == posted._origin) & ~c.live, "left")
     outcome = (F.when(F.col("live"), "has_credit_note")
                .when(F.col("invoice_id").isNull(), "no_invoice").otherwise("created"))
@@ -329,6 +358,7 @@ def reverse_invoices(rule: str, candidates: DataFrame, ins: CreditInputs,
         F.when(created, F.col("inv_team_id")).alias("team_id"),
         F.when(created, F.col("inv_untaxed")).alias("amount_untaxed"),
         F.when(created, F.col("inv_total")).alias("amount_total"))
+    out = ins.keep(out)
     notes = _notes_from(out, rule, ins.run_date, note_key(F.col("order_name"), F.col("invoice_id")))
     note_lines = _copy_invoice_lines(notes, move_lines)
     summary = out.groupBy("order_name").agg(
@@ -354,11 +384,8 @@ def _copy_invoice_lines(notes: DataFrame, move_lines: DataFrame | None) -> DataF
 
 def order_line_note(rule: str, candidates: DataFrame, ins: CreditInputs) -> CreditRun:
     """Global invoices: one draft note per eligible order with its lines at ordered quantity."""
-    cand = candidates.select("order_name", F.col("cand_move_id").alias("move_id"), "refund_date")
-    checked = credit_eligibility(cand, ins.moves, ins.live_refund_origins())
-    checked = checked.join(_invoice_header(ins.moves), checked.move_id == F.col("invoice_id"), "left")
-    teams = ins.orders.select(F.col("name").alias("_on"), F.col("team_id").alias("order_team_id"))
-    checked = checked.join(teams, checked.order_name == teams._on, "left").drop("_on")
+    cand = candidates.withColumnRenamed("cand_move_id", "move_id")
+    checked = credit_eligibility(cand, ins.moves, ins.live_refund_origins(), recheck_exists=False)
     checked = checked.withColumn("outcome", F.when(F.col("outcome") == "eligible", "created")
                                  .otherwise(F.col("outcome")))
     created = F.col("outcome") == "created"
@@ -376,6 +403,7 @@ def order_line_note(rule: str, candidates: DataFrame, ins: CreditInputs) -> Cred
         F.when(created, F.col("order_team_id")).alias("team_id"),
         F.when(created, untaxed).alias("amount_untaxed"),
         F.when(created, total).alias("amount_total"))
+    out = ins.keep(out)
     notes = _notes_from(out, rule, ins.run_date, note_key(F.col("order_name"), F.col("invoice_id")))
     keyed = lines.join(notes.select("doc_key", F.col("order_name").alias("_n")),
                        lines.order_name == F.col("_n"))
@@ -401,9 +429,8 @@ def _order_note_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def partial_note(rule: str, rows: DataFrame, ins: CreditInputs) -> CreditRun:
     """One draft note per eligible order, one line per refunded product at the refunded quantity."""
     per_order = rows.select("order_name", F.col("cand_move_id").alias("move_id")).distinct()
-    checked = credit_eligibility(per_order, ins.moves, ins.live_refund_origins()).withColumn(
+    checked = credit_eligibility(per_order, ins.moves, ins.live_refund_origins(), recheck_exists=False).withColumn(
         "outcome", F.when(F.col("outcome") == "eligible", "created").otherwise(F.col("outcome")))
-    checked = checked.join(_invoice_header(ins.moves), checked.move_id == F.col("invoice_id"), "left")
     j = rows.join(checked.drop("move_id"), "order_name")
     created = F.col("outcome") == "created"
     line_total = gross_line(F.col("quantity"), F.col("price_unit"))
@@ -424,6 +451,7 @@ def partial_note(rule: str, rows: DataFrame, ins: CreditInputs) -> CreditRun:
         F.col("inv_journal_id").alias("journal_id"), F.col("inv_partner_id").alias("partner_id"),
         F.col("inv_team_id").alias("team_id"), F.col("_note_untaxed").alias("amount_untaxed"),
         F.col("_note_total").alias("amount_total"))
+    out = ins.keep(out)
     key = note_key(F.col("order_name"), F.col("invoice_id"))
     notes = _notes_from(out.dropDuplicates(["order_name"]), rule, ins.run_date, key)
     note_lines = (out.filter(created).select(
@@ -459,14 +487,48 @@ def candidate_orders(rule: str, ins: CreditInputs) -> DataFrame:
 
 @dataclass
 class DailyRun:
+    """One run of every rule. `outcomes` is one row per order; notes are built on demand."""
+
     outcomes: DataFrame
-    notes: DataFrame
-    note_lines: DataFrame
     runs: dict
 
+    @property
+    def notes(self) -> DataFrame:
+        chosen = self.outcomes.select("order_name", "rule")
+        notes = None
+        for rule in RULES:
+            n = self.runs[rule].notes.join(chosen, ["order_name", "rule"], "left_semi")
+            notes = n if notes is None else notes.unionByName(n)
+        return notes
+
+    @property
+    def note_lines(self) -> DataFrame:
+        lines = None
+        for rule in RULES:
+            ln = self.runs[rule].note_lines
+            lines = ln if lines is None else lines.unionByName(ln)
+        return lines.join(self.notes.select("doc_key"), "doc_key", "left_semi")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Writes a small decision table to the session's shared folder and reads it back.
+
+    Cuts the lineage of a result that several later plans reuse; a lost
+    executor cannot lose it, and each reuse scans a few files instead of
+    re-planning every rule.
+    """
+    from cuadra.session import new_work_path
+    path = new_work_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def daily_run(ins: CreditInputs, move_lines: DataFrame | None = None, keep: bool = True) -> DailyRun:
+    """All eight rules over one period; each order takes the first rule that finds it.
 
-def daily_run(ins: CreditInputs, move_lines: DataFrame | None = None) -> DailyRun:
-    """All eight rules over one period; each order takes the first rule that finds it."""
+    With keep, the per-order decision is written once to the shared folder, so
+    the stored notes and the outcome rows come from the same decision.
+    """
     runs = {rule: run_rule(rule, ins, move_lines) for rule in RULES}
     summaries = None
     for priority, rule in enumerate(RULES):
@@ -476,16 +538,9 @@ def daily_run(ins: CreditInputs, move_lines: DataFrame | None = None) -> DailyRu
             .agg(F.min(F.struct("priority", "rule", "outcome", "note_total")).alias("b"))
             .select("order_name", F.col("b.rule").alias("rule"), F.col("b.outcome").alias("outcome"),
                     F.col("b.note_total").alias("note_total")))
-    chosen = best.select("order_name", "rule")
-    notes = None
-    lines = None
-    for rule in RULES:
-        n = runs[rule].notes.join(chosen, ["order_name", "rule"], "left_semi")
-        notes = n if notes is None else notes.unionByName(n)
-        ln = runs[rule].note_lines
-        lines = ln if lines is None else lines.unionByName(ln)
-    lines = lines.join(notes.select("doc_key"), "doc_key", "left_semi")
-    return DailyRun(best, notes, lines, runs)
+    if keep:
+        best = materialize(best, "credit-decisions")
+    return DailyRun(best, runs)
 
 
 def document_messages(run: CreditRun, moves: DataFrame) -> DataFrame:
