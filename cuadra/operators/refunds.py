@@ -114,16 +114,19 @@ def settlement_refunds(settlements: DataFrame, period: Period) -> DataFrame:
             .agg(F.sum("refund").cast(SUM).alias("refunded"), F.max("day").alias("refund_date")))
 
 
-def attach_refunds(orders: DataFrame, by_order: DataFrame, by_pack: DataFrame) -> DataFrame:
+def attach_refunds(orders: DataFrame, by_order: DataFrame, by_pack: DataFrame,
+                   carry: list[str] | None = None) -> DataFrame:
     """Sale orders with an order-level or pack-level refund; the order level wins.
 
-    Values are taken whole from the winning level, never mixed.
+    Values are taken whole from the winning level, never mixed. `carry` names
+    extra order columns to keep on each row.
     """
+    carry = list(carry or [])
     o = by_order.select(F.col("order_id").alias("o_key"), F.col("refunded").alias("o_refunded"),
                         F.col("shipping").alias("o_shipping"), F.col("last_refund").alias("o_last"))
     p = by_pack.select(F.col("pack_id").alias("p_key"), F.col("refunded").alias("p_refunded"),
                        F.col("shipping").alias("p_shipping"), F.col("last_refund").alias("p_last"))
-    so = (orders.select(F.col("name").alias("order_name"), "channel_order_id", "yuju_pack_id")
+    so = (orders.select(F.col("name").alias("order_name"), "channel_order_id", "yuju_pack_id", *carry)
           .filter(F.col("channel_order_id").isNotNull() | F.col("yuju_pack_id").isNotNull()))
     joined = (so.join(o, so.channel_order_id == o.o_key, "left")
               .join(p, so.yuju_pack_id == p.p_key, "left")
@@ -137,15 +140,17 @@ def attach_refunds(orders: DataFrame, by_order: DataFrame, by_pack: DataFrame) -
         refunded.cast(SUM).alias("refunded"),
         shipping.cast(SUM).alias("shipping"),
         (refunded - shipping).cast(SUM).alias("net"),
-        F.when(is_order, F.col("o_last")).otherwise(F.col("p_last")).alias("last_refund"))
+        F.when(is_order, F.col("o_last")).otherwise(F.col("p_last")).alias("last_refund"),
+        *carry)
 
 
-def marketplace_refunds(orders: DataFrame, payments: DataFrame, items: DataFrame, period: Period) -> DataFrame:
+def marketplace_refunds(orders: DataFrame, payments: DataFrame, items: DataFrame, period: Period,
+                        carry: list[str] | None = None) -> DataFrame:
     """attach_refunds over the period's payment refunds."""
     pairs = refund_pairs(payments, items, period)
     by_order = _roll_up(order_level(pairs), ["order_id"])
     by_pack = _roll_up(pack_level(pairs), ["pack_id"])
-    return attach_refunds(orders, by_order, by_pack)
+    return attach_refunds(orders, by_order, by_pack, carry)
 
 
 def refunds_by_status(payments: DataFrame) -> DataFrame:

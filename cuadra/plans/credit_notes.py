@@ -1,23 +1,30 @@
 """Refunds to credit notes: the eight reconciliation rules, the recheck, and the drafted notes.
 
-A rule finds candidate (order, invoice) pairs whose refund matches an amount,
-rechecks them against the current moves, and drafts one credit note per
-eligible candidate. Every rule returns a `CreditRun`: the outcome rows, the
-note headers and note lines to store, and a one-row-per-order summary that the
-daily run uses to give each order at most one action.
+Every refunded order is paired once with the moves that may have billed it:
 
-Rules by refund source and billing:
+* origin pairs: moves whose origin text is exactly the order's name
+  (individual invoices, and anything else that names the order);
+* global pairs: the public invoice named first in the order's id text.
 
-| rule | refund source | invoice | amount test |
+Both pair tables carry the refund (R), its net of shipping (N), the order
+total (O), the invoice total (I), the invoice header, and the recheck flags
+(is the order an item of the invoice's origin; does a live refund name the
+order). They are built once, kept in executor memory with spill to disk, and
+every rule is a filter over one of them:
+
+| rule | pairs | source | amount test |
 |---|---|---|---|
-| full_individual_payments | payments | own invoice by origin | refund or net near the invoice |
-| full_global_payments | payments | public invoice by id text | both far from the invoice, one near the order |
-| full_individual_settlements | settlements | own invoice | refund near the invoice |
-| full_global_settlements | settlements | public invoice | far from the invoice, near the order |
-| partial_individual_payments | payments, per SKU | own, not public | order exceeds refund and net by 1; invoice near order |
-| partial_global_payments | payments, per SKU | public | as above, invoice far from order |
-| partial_individual_settlements | settlements | own | single product, order exceeds refund; invoice near order |
-| partial_global_settlements | settlements | public | single product; invoice far from order |
+| full_individual_payments | origin | payments | R or N near I |
+| full_global_payments | global | payments | R and N far from I; R or N near O |
+| full_individual_settlements | origin | settlements | R near I |
+| full_global_settlements | global | settlements | R far from I, near O |
+| partial_individual_payments | origin, not public | payments | O-R > 1, O-N > 1, I near O; whole SKU units |
+| partial_global_payments | global | payments | O-R > 1, O-N > 1, I far from O; whole SKU units |
+| partial_individual_settlements | origin | settlements | O-R > 1, I near O; one product, whole units |
+| partial_global_settlements | global | settlements | O-R > 1, I far from O; one product, whole units |
+
+A rule returns a `CreditRun`: outcome rows, note headers and lines to store, and
+a one-row-per-order summary the daily run uses to give each order one action.
 """
 
 from __future__ import annotations
@@ -26,7 +33,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadra.functions.amounts import gross_line, line_tax, line_untaxed
@@ -57,6 +64,11 @@ NOTE_COLUMNS = ["doc_key", "rule", "order_name", "invoice_id", "invoice_name", "
                 "l10n_mx_edi_payment_method_id", "journal_id", "partner_id", "team_id", "reversed_entry_id",
                 "amount_untaxed", "amount_total", "run_date"]
 NOTE_LINE_COLUMNS = ["doc_key", "sequence", "name", "product_id", "quantity", "price_unit", "discount", "tax_ids"]
+# Columns of the paired invoice that travel with each pair.
+HEADER = ["cand_move_id", "invoice_name", "invoice_uuid", "inv_journal_id", "inv_partner_id", "inv_team_id",
+          "inv_untaxed", "inv_total"]
+# Order facts that travel with each refund.
+FACTS = ["O", "first_id", "order_team_id"]
 
 
 @dataclass
@@ -79,20 +91,23 @@ class CreditInputs:
     settlements: DataFrame
     period: Period = DEFAULT_PERIOD
     run_date: dt.date = RUN_DATE
-    # Keep the small shared intermediates (refund totals, credit-note origins, SKU
-    # matches of refunded orders) in executor memory, spilling to disk, so every
-    # rule reads them once instead of re-deriving them in each branch of the plan.
+    # Keep the shared intermediates (refund facts, pair tables, SKU matches) in
+    # executor memory with spill to disk: they hold one row per refunded order,
+    # small next to the inputs, and every rule reads them.
     persist: bool = True
     _memo: dict = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_tables(cls, t: Tables, period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE):
+        return cls(t.sale_orders, t.moves, t.order_lines, t.products, t.payments, t.order_items, t.settlements,
+                   period, run_date)
+
     def derived(self, key: str, build) -> DataFrame:
         if key not in self._memo:
-            df = build()
-            self._memo[key] = df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+            self._memo[key] = self.keep(build())
         return self._memo[key]
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Persist a rule's outcome rows, which its summary, notes and lines all reuse."""
         return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
 
     def credit_note_origins(self) -> DataFrame:
@@ -101,128 +116,130 @@ class CreditInputs:
     def live_refund_origins(self) -> DataFrame:
         return self.derived("live_origins", lambda: live_refund_origins(self.moves))
 
-    @classmethod
-    def from_tables(cls, t: Tables, period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE):
-        return cls(t.sale_orders, t.moves, t.order_lines, t.products, t.payments, t.order_items, t.settlements,
-                   period, run_date)
 
+# ---------------------------------------------------------------- refund facts and pairs
+
+def _orders_with_facts(orders: DataFrame) -> DataFrame:
+    return (orders.withColumn("O", F.col("amount_total")).withColumn("first_id", first_int("invoice_ids"))
+            .withColumn("order_team_id", F.col("team_id")))
 
-# ---------------------------------------------------------------- refund sources
 
 def payment_refunds(ins: CreditInputs) -> DataFrame:
-    """order_name, R (refunded), N (net of shipping), refund_date, from marketplace payments."""
+    """order_name, R (refunded), N (net of shipping), refund_date and order facts, from payments."""
     def build():
-        r = marketplace_refunds(ins.orders, ins.payments, ins.items, ins.period)
+        r = marketplace_refunds(_orders_with_facts(ins.orders), ins.payments, ins.items, ins.period, FACTS)
         return r.select("order_name", F.col("refunded").alias("R"), F.col("net").alias("N"),
-                        F.to_date("last_refund").alias("refund_date"))
+                        F.to_date("last_refund").alias("refund_date"), *FACTS)
     return ins.derived("payment_refunds", build)
 
 
 def settlement_order_refunds(ins: CreditInputs) -> DataFrame:
-    """order_name, R, N (always NULL), refund_date, from settlement reports."""
+    """order_name, R, N (always NULL), refund_date and order facts, from settlement reports."""
     def build():
         s = settlement_refunds(ins.settlements, ins.period)
-        o = ins.orders.select(F.col("name").alias("order_name"), "channel_order_id")
+        o = _orders_with_facts(ins.orders).select(F.col("name").alias("order_name"), "channel_order_id", *FACTS)
         return (o.join(s, o.channel_order_id == s.order_id)
                 .select("order_name", F.col("refunded").alias("R"),
-                        F.lit(None).cast("decimal(28,2)").alias("N"), "refund_date"))
+                        F.lit(None).cast("decimal(28,2)").alias("N"), "refund_date", *FACTS))
     return ins.derived("settlement_refunds", build)
 
 
-def _order_facts(orders: DataFrame) -> DataFrame:
-    return orders.select(F.col("name").alias("order_name"), F.col("amount_total").alias("O"),
-                         first_int("invoice_ids").alias("first_id"), F.col("team_id").alias("order_team_id"))
+def refund_facts(ins: CreditInputs) -> DataFrame:
+    """Refunded orders of both sources that no credit-note-named move names yet."""
+    def build():
+        pay = payment_refunds(ins).withColumn("source", F.lit("payments"))
+        sett = settlement_order_refunds(ins).withColumn("source", F.lit("settlements"))
+        return without_credit_note(pay.unionByName(sett), ins.moves, origins=ins.credit_note_origins())
+    return ins.derived("refund_facts", build)
+
+
+def _header(m: DataFrame) -> list[Column]:
+    return [m["id"].alias("cand_move_id"), m["name"].alias("invoice_name"),
+            m["l10n_mx_edi_cfdi_uuid"].alias("invoice_uuid"), m["journal_id"].alias("inv_journal_id"),
+            m["partner_id"].alias("inv_partner_id"), m["team_id"].alias("inv_team_id"),
+            m["amount_untaxed"].alias("inv_untaxed"), m["amount_total"].alias("inv_total")]
 
 
-def _header_cols() -> list[Column]:
-    return [F.col("name").alias("invoice_name"), F.col("l10n_mx_edi_cfdi_uuid").alias("invoice_uuid"),
-            F.col("journal_id").alias("inv_journal_id"), F.col("partner_id").alias("inv_partner_id"),
-            F.col("team_id").alias("inv_team_id"), F.col("amount_untaxed").alias("inv_untaxed")]
+def _with_live(pairs: DataFrame, ins: CreditInputs) -> DataFrame:
+    live = ins.live_refund_origins().withColumn("_live", F.lit(True))
+    return (pairs.join(live, pairs.order_name == live.rf_origin, "left")
+            .withColumn("live", F.coalesce(F.col("_live"), F.lit(False))).drop("rf_origin", "_live"))
 
 
-def _by_origin(refunds: DataFrame, moves: DataFrame, extra: Column | None = None) -> DataFrame:
-    """Refunded orders paired with every move whose origin is the order's name; the move's
-    header columns travel with the pair, so no later step re-reads moves for them."""
-    m = moves
-    if extra is not None:
-        m = m.filter(extra)
-    m = m.select(F.col("id").alias("cand_move_id"), F.col("invoice_origin").alias("_origin"),
-                 F.col("amount_total").alias("I"), *_header_cols())
-    return refunds.join(m, refunds.order_name == m._origin).drop("_origin")
+def origin_pairs(ins: CreditInputs) -> DataFrame:
+    """Refunded orders x moves whose origin is exactly the order's name."""
+    def build():
+        m = ins.moves.filter(F.col("invoice_origin").isNotNull())
+        m = m.select(F.col("invoice_origin").alias("_origin"), "invoice_partner_display_name", *_header(m))
+        f = refund_facts(ins)
+        pairs = f.join(m, f.order_name == m._origin).drop("_origin").withColumn("in_origin", F.lit(True))
+        return _with_live(pairs, ins)
+    return ins.derived("origin_pairs", build)
 
 
-def _by_id_text(refunds: DataFrame, ins: CreditInputs) -> DataFrame:
-    """Refunded orders paired with the public invoice named first in their id text."""
-    o = _order_facts(ins.orders).filter(F.col("first_id").isNotNull())
-    pm = public_moves(ins.moves).select(F.col("id").alias("cand_move_id"), F.col("amount_total").alias("I"),
-                                        *_header_cols())
-    r = refunds.join(o, "order_name")
-    return r.join(pm, r.first_id == pm.cand_move_id).drop("first_id")
+def global_pairs(ins: CreditInputs) -> DataFrame:
+    """Refunded orders x the public invoice named first in their id text, with origin membership."""
+    def build():
+        pm = public_moves(ins.moves)
+        pm = pm.select("invoice_partner_display_name", *_header(pm))
+        f = refund_facts(ins).filter(F.col("first_id").isNotNull())
+        pairs = f.join(pm, f.first_id == pm.cand_move_id)
+        pairs = flag_origin_membership(pairs, ins.moves, "cand_move_id", "order_name", "in_origin")
+        return _with_live(pairs, ins)
+    return ins.derived("global_pairs", build)
 
 
 # ---------------------------------------------------------------- candidates
 
 def full_candidates(rule: str, ins: CreditInputs, tol=POLICY.tolerance) -> DataFrame:
-    """Candidate pairs (order_name, cand_move_id, refund_date) of a full-refund rule."""
-    R, N, I = F.col("R"), F.col("N"), F.col("I")
+    """Candidate pairs of a full-refund rule, with the pair's invoice header and flags."""
+    R, N, I, O = F.col("R"), F.col("N"), F.col("inv_total"), F.col("O")
     if rule == "credit_full_individual_payments":
-        pairs = _by_origin(payment_refunds(ins), ins.moves).filter(near(R, I, tol) | near(N, I, tol))
-    elif rule == "credit_full_individual_settlements":
-        pairs = _by_origin(settlement_order_refunds(ins), ins.moves).filter(near(R, I, tol))
-    elif rule == "credit_full_global_payments":
-        O = F.col("O")
-        pairs = _by_id_text(payment_refunds(ins), ins).filter(
-            far(R, I, tol) & far(N, I, tol) & (near(R, O, tol) | near(N, O, tol)))
-    elif rule == "credit_full_global_settlements":
-        O = F.col("O")
-        pairs = _by_id_text(settlement_order_refunds(ins), ins).filter(far(R, I, tol) & near(R, O, tol))
+        return origin_pairs(ins).filter((F.col("source") == "payments") & (near(R, I, tol) | near(N, I, tol)))
+    if rule == "credit_full_individual_settlements":
+        return origin_pairs(ins).filter((F.col("source") == "settlements") & near(R, I, tol))
+    if rule == "credit_full_global_payments":
+        return global_pairs(ins).filter((F.col("source") == "payments") & far(R, I, tol) & far(N, I, tol)
+                                        & (near(R, O, tol) | near(N, O, tol)))
+    if rule == "credit_full_global_settlements":
+        return global_pairs(ins).filter((F.col("source") == "settlements") & far(R, I, tol) & near(R, O, tol))
+    raise ValueError(rule)
+
+
+def partial_pairs(rule: str, ins: CreditInputs, tol=POLICY.tolerance) -> DataFrame:
+    """Per order, the lowest qualifying invoice of a partial rule (header and flags kept)."""
+    R, N, I, O = F.col("R"), F.col("N"), F.col("inv_total"), F.col("O")
+    payments = rule.endswith("_payments")
+    src = F.col("source") == ("payments" if payments else "settlements")
+    gap_ok = (O - R > tol) & ((O - N > tol) if payments else F.lit(True))
+    if "_individual_" in rule:
+        c = origin_pairs(ins).filter(src & gap_ok & near(I, O, tol))
+        if payments:
+            c = c.filter(F.col("invoice_partner_display_name") != POLICY.public_name)
     else:
-        raise ValueError(rule)
-    keep = ["order_name", "cand_move_id", "refund_date", "invoice_name", "invoice_uuid", "inv_journal_id",
-            "inv_partner_id", "inv_team_id", "inv_untaxed", F.col("I").alias("inv_total")]
-    if "order_team_id" in pairs.columns:
-        keep.append("order_team_id")
-    return without_credit_note(pairs, ins.moves, origins=ins.credit_note_origins()).select(*keep)
-
-
-HEAD = ["order_name", "cand_move_id", "invoice_name", "invoice_uuid", "inv_journal_id", "inv_partner_id",
-        "inv_team_id"]
+        c = global_pairs(ins).filter(src & gap_ok & far(I, O, tol))
+    first = F.min(F.struct(*HEADER, "in_origin", "live"))
+    return c.groupBy("order_name").agg(first.alias("_m"), F.max("R").alias("R")).select("order_name", "R", "_m.*")
 
 
 def partial_candidates(rule: str, ins: CreditInputs, tol=POLICY.tolerance,
                        per_unit_price: bool = True) -> DataFrame:
-    """Rows (order_name, cand_move_id, product_id, refunded, quantity, price_unit) of a partial rule.
-
-    One invoice per order: the lowest qualifying move id.
-    """
-    R, N, I, O = F.col("R"), F.col("N"), F.col("I"), F.col("O")
-    payments = rule.endswith("_payments")
-    refunds = payment_refunds(ins) if payments else settlement_order_refunds(ins)
-    if "_individual_" in rule:
-        extra = (F.col("invoice_partner_display_name") != POLICY.public_name) if payments else None
-        pairs = _by_origin(refunds, ins.moves, extra).join(
-            _order_facts(ins.orders).select("order_name", "O"), "order_name")
-        amount_ok = near(I, O, tol)
-    else:
-        pairs = _by_id_text(refunds, ins)
-        amount_ok = far(I, O, tol)
-    gap_ok = (O - R > tol) & ((O - N > tol) if payments else F.lit(True))
-    pairs = without_credit_note(pairs.filter(gap_ok & amount_ok), ins.moves, origins=ins.credit_note_origins())
-    first_move = F.min(F.struct("cand_move_id", "invoice_name", "invoice_uuid", "inv_journal_id",
-                                "inv_partner_id", "inv_team_id"))
-    per_order = (pairs.groupBy("order_name").agg(first_move.alias("_m"), F.max("R").alias("R"))
-                 .select("order_name", "R", "_m.*"))
-    if payments:
-        m = refund_sku_matches(ins).filter(F.col("whole_units"))
-        rows = per_order.join(m, "order_name").select(
-            *HEAD, "product_id", F.col("refunded").alias("refunded"), F.col("qty_refunded").alias("quantity"))
+    """Rows per (order, refunded product) of a partial rule: refunded, quantity, price_unit."""
+    per_order = partial_pairs(rule, ins, tol)
+    if rule.endswith("_payments"):
+        m = (refund_sku_matches(ins).filter(F.col("whole_units"))
+             .select("order_name", "product_id", F.col("refunded").alias("_sku_refunded"),
+                     F.col("qty_refunded").alias("quantity")))
+        rows = (per_order.drop("R").join(m, "order_name")
+                .withColumnRenamed("_sku_refunded", "refunded"))
     else:
-        sp = single_product_orders(ins.lines)
+        lines = ins.lines.join(per_order.select("order_name"), "order_name", "left_semi")
+        sp = single_product_orders(lines)
         qty = F.round(F.col("R").cast("double") / F.col("unit_price"), 2)
         rows = (per_order.join(sp, "order_name")
                 .withColumn("quantity", F.when(F.col("unit_price") != 0, qty).cast("decimal(20,2)"))
                 .filter(whole_units(F.col("quantity")))
-                .select(*HEAD, "product_id", F.col("R").alias("refunded"), "quantity"))
+                .withColumnRenamed("R", "refunded").drop("unit_price", "product_qty"))
     if rule == "credit_partial_individual_payments":
         if per_unit_price:
             price = F.round(F.col("refunded").cast("decimal(20,2)")
@@ -231,11 +248,12 @@ def partial_candidates(rule: str, ins: CreditInputs, tol=POLICY.tolerance,
             price = F.round(F.col("refunded").cast("decimal(20,2)") / F.lit(POLICY.vat_factor), 6)
         rows = rows.withColumn("price_unit", price.cast("decimal(18,6)"))
     else:
-        fp = first_line_price(ins.lines)
+        lines = ins.lines.join(rows.select("order_name"), "order_name", "left_semi")
+        fp = first_line_price(lines)
         rows = (rows.join(fp, ["order_name", "product_id"], "left")
                 .withColumn("price_unit", F.col("line_price_unit").cast("decimal(18,6)")).drop("line_price_unit"))
-    return rows.select(*HEAD, "product_id", F.col("refunded").cast("decimal(28,2)"),
-                       F.col("quantity").cast("decimal(20,2)"), "price_unit")
+    return (rows.withColumn("refunded", F.col("refunded").cast("decimal(28,2)"))
+            .withColumn("quantity", F.col("quantity").cast("decimal(20,2)")))
 
 
 def refund_sku_matches(ins: CreditInputs) -> DataFrame:
@@ -254,7 +272,7 @@ def _refund_sku_matches(ins: CreditInputs) -> DataFrame:
     pack_sku = sku.filter(F.col("level") == "pack")
     by_pack = (o.join(pack_sku, o.yuju_pack_id == pack_sku.ref_key)
                .select("order_name", "sku_id", "refunded")
-               .join(by_order.select("order_name").distinct(), "order_name", "left_anti"))
+               .join(by_order.select("order_name"), "order_name", "left_anti"))
     refunds = by_order.unionByName(by_pack)
     refunded_lines = ins.lines.join(refunds.select("order_name"), "order_name", "left_semi")
     prices = sku_unit_prices(refunded_lines, ins.products)
@@ -267,39 +285,31 @@ def _refund_sku_matches(ins: CreditInputs) -> DataFrame:
 
 # ---------------------------------------------------------------- recheck
 
-def credit_eligibility(candidates: DataFrame, moves: DataFrame, live_origins: DataFrame | None = None,
-                       recheck_exists: bool = True) -> DataFrame:
+def _outcome(exists: Column, in_origin: Column, live: Column, ok: str = "created") -> Column:
+    return (F.when(~exists, "no_invoice").when(~in_origin, "not_in_origin")
+            .when(live, "has_credit_note").otherwise(ok))
+
+
+def credit_eligibility(candidates: DataFrame, moves: DataFrame, live_origins: DataFrame | None = None) -> DataFrame:
     """Recheck (order_name, move_id) candidates against the current moves; first match wins.
 
     no_invoice: the move is gone; not_in_origin: the order is not an item of its
     origin; has_credit_note: a live refund names the order; else eligible.
-    recheck_exists may be off when the candidates were just drawn from these
-    same moves, so the move cannot be missing.
     """
-    c = candidates
-    if recheck_exists:
-        m = moves.select(F.col("id").alias("_mid"))
-        c = c.join(m, c.move_id == m._mid, "left").withColumn("_exists", F.col("_mid").isNotNull()).drop("_mid")
-    else:
-        c = c.withColumn("_exists", F.lit(True))
-    c = flag_origin_membership(c, moves, "move_id", "order_name", "_in_origin")
+    m = moves.select(F.col("id").alias("_mid"))
+    c = candidates.join(m, candidates.move_id == m._mid, "left").withColumn("_exists", F.col("_mid").isNotNull())
+    c = flag_origin_membership(c.drop("_mid"), moves, "move_id", "order_name", "_in_origin")
     live = (live_origins if live_origins is not None else live_refund_origins(moves)).withColumn("_live", F.lit(True))
     c = c.join(live, c.order_name == live.rf_origin, "left").drop("rf_origin")
-    outcome = (F.when(~F.col("_exists"), "no_invoice")
-               .when(~F.col("_in_origin"), "not_in_origin")
-               .when(F.coalesce(F.col("_live"), F.lit(False)), "has_credit_note")
-               .otherwise("eligible"))
+    outcome = _outcome(F.col("_exists"), F.col("_in_origin"), F.coalesce(F.col("_live"), F.lit(False)), "eligible")
     return c.withColumn("outcome", outcome).drop("_exists", "_in_origin", "_live")
 
 
 # ---------------------------------------------------------------- notes
 
-def _invoice_header(moves: DataFrame) -> DataFrame:
-    return moves.select(F.col("id").alias("invoice_id"), F.col("name").alias("invoice_name"),
-                        F.col("l10n_mx_edi_cfdi_uuid").alias("invoice_uuid"),
-                        F.col("journal_id").alias("inv_journal_id"), F.col("partner_id").alias("inv_partner_id"),
-                        F.col("team_id").alias("inv_team_id"), F.col("amount_untaxed").alias("inv_untaxed"),
-                        F.col("amount_total").alias("inv_total"))
+def note_key(order_name: Column, invoice_id: Column) -> Column:
+    """Identity of a credit note: kind, order, source invoice and unit 0."""
+    return doc_key(F.lit("out_refund"), order_name, invoice_id, F.lit(0))
 
 
 def _note_fields(run_date: dt.date, created: Column) -> dict[str, Column]:
@@ -316,105 +326,95 @@ def _note_fields(run_date: dt.date, created: Column) -> dict[str, Column]:
     }
 
 
-def _notes_from(outcomes: DataFrame, rule: str, run_date: dt.date, kind_key: Column) -> DataFrame:
+def _notes_from(outcomes: DataFrame, rule: str, run_date: dt.date) -> DataFrame:
     created = outcomes.filter(F.col("outcome") == "created")
     return created.select(
-        kind_key.alias("doc_key"), F.lit(rule).alias("rule"), "order_name", "invoice_id", "invoice_name",
-        F.lit("out_refund").alias("move_type"), F.lit("draft").alias("state"), "note_date", "ref",
-        "payment_reference", "l10n_mx_edi_origin", "l10n_mx_edi_usage", "l10n_mx_edi_payment_method_id",
-        "journal_id", "partner_id", "team_id", F.col("invoice_id").alias("reversed_entry_id"),
-        F.col("amount_untaxed").cast("decimal(18,2)"), F.col("amount_total").cast("decimal(18,2)"),
-        F.lit(run_date).alias("run_date"))
+        note_key(F.col("order_name"), F.col("invoice_id")).alias("doc_key"), F.lit(rule).alias("rule"),
+        "order_name", "invoice_id", "invoice_name", F.lit("out_refund").alias("move_type"),
+        F.lit("draft").alias("state"), "note_date", "ref", "payment_reference", "l10n_mx_edi_origin",
+        "l10n_mx_edi_usage", "l10n_mx_edi_payment_method_id", "journal_id", "partner_id", "team_id",
+        F.col("invoice_id").alias("reversed_entry_id"), F.col("amount_untaxed").cast("decimal(18,2)"),
+        F.col("amount_total").cast("decimal(18,2)"), F.lit(run_date).alias("run_date"))
 
 
-def note_key(order_name: Column, invoice_id: Column) -> Column:
-    """Identity of a credit note: kind, order, source invoice and unit 0."""
-    return doc_key(F.lit("out_refund"), order_name, invoice_id, F.lit(0))
+def _summary(out: DataFrame, rule: str, total: Column) -> DataFrame:
+    return (out.groupBy("order_name").agg(F.max("outcome").alias("outcome"), total.alias("note_total"))
+            .withColumn("rule", F.lit(rule)))
 
 
 def reverse_invoices(rule: str, candidates: DataFrame, ins: CreditInputs,
                      move_lines: DataFrame | None = None) -> CreditRun:
     """Individual invoices: one draft note per posted invoice whose origin is the order."""
-    cand = candidates.dropDuplicates(["order_name"]).select("order_name", "refund_date")
-    live = ins.live_refund_origins().withColumn("_live", F.lit(True))
-    c = (cand.join(live, cand.order_name == live.rf_origin, "left")
-         .withColumn("live", F.coalesce(F.col("_live"), F.lit(False))).drop("rf_origin", "_live"))
-    posted = (ins.moves.filter((F.col("move_type") == "out_invoice") & (F.col("state") == "posted")
-                               & F.col("invoice_origin").isNotNull())
-              .select(F.col("invoice_origin").alias("_origin"), F.col("id").alias("invoice_id"), *_header_cols(),
-                      F.col("amount_total").alias("inv_total")))
-    j = c.join(posted, (c.order_name == posted._origin) & ~c.live, "left")
+    cand = candidates.groupBy("order_name").agg(F.max("refund_date").alias("refund_date"),
+                                                F.max("live").alias("live"))
+    posted = ins.moves.filter((F.col("move_type") == "out_invoice") & (F.col("state") == "posted")
+                              & F.col("invoice_origin").isNotNull())
+    posted = posted.select(F.col("invoice_origin").alias("_origin"), *_header(posted))
+    j = cand.join(posted, (cand.order_name == posted._origin) & ~cand.live, "left")
     outcome = (F.when(F.col("live"), "has_credit_note")
-               .when(F.col("invoice_id").isNull(), "no_invoice").otherwise("created"))
+               .when(F.col("cand_move_id").isNull(), "no_invoice").otherwise("created"))
     j = j.withColumn("outcome", outcome)
     created = F.col("outcome") == "created"
     fields = _note_fields(ins.run_date, created)
-    out = j.select(
-        "order_name", "outcome", F.when(created, F.col("invoice_id")).alias("invoice_id"),
+    out = ins.keep(j.select(
+        "order_name", "outcome", F.when(created, F.col("cand_move_id")).alias("invoice_id"),
         F.when(created, F.col("invoice_name")).alias("invoice_name"), "refund_date",
         *[v.alias(k) for k, v in fields.items()],
         F.when(created, F.col("inv_journal_id")).alias("journal_id"),
         F.when(created, F.col("inv_partner_id")).alias("partner_id"),
         F.when(created, F.col("inv_team_id")).alias("team_id"),
         F.when(created, F.col("inv_untaxed")).alias("amount_untaxed"),
-        F.when(created, F.col("inv_total")).alias("amount_total"))
-    out = ins.keep(out)
-    notes = _notes_from(out, rule, ins.run_date, note_key(F.col("order_name"), F.col("invoice_id")))
-    note_lines = _copy_invoice_lines(notes, move_lines)
-    summary = out.groupBy("order_name").agg(
-        F.first("outcome").alias("outcome"),
-        F.sum(F.when(created, F.col("amount_total"))).cast("decimal(28,2)").alias("note_total"))
-    return CreditRun(rule, out.select(FULL_COLUMNS), notes.select(NOTE_COLUMNS), note_lines,
-                     summary.withColumn("rule", F.lit(rule)))
+        F.when(created, F.col("inv_total")).alias("amount_total")))
+    notes = _notes_from(out, rule, ins.run_date)
+    summary = _summary(out, rule, F.sum(F.when(F.col("outcome") == "created", F.col("amount_total")))
+                       .cast("decimal(28,2)"))
+    return CreditRun(rule, out.select(FULL_COLUMNS), notes.select(NOTE_COLUMNS),
+                     _copy_invoice_lines(notes, move_lines), summary)
 
 
 def _copy_invoice_lines(notes: DataFrame, move_lines: DataFrame | None) -> DataFrame:
     """Lines of a reversal note: the reversed invoice's invoice lines, unchanged."""
     if move_lines is None:
-        return notes.select("doc_key").limit(0).select(
+        return notes.select(
             "doc_key", F.lit(None).cast("int").alias("sequence"), F.lit(None).cast("string").alias("name"),
             F.lit(None).cast("bigint").alias("product_id"), F.lit(None).cast("decimal(18,4)").alias("quantity"),
             F.lit(None).cast("decimal(18,6)").alias("price_unit"), F.lit(None).cast("decimal(5,2)").alias("discount"),
-            F.lit(None).cast("array<bigint>").alias("tax_ids"))
+            F.lit(None).cast("array<bigint>").alias("tax_ids")).filter(F.lit(False))
     ml = move_lines.filter(~F.col("exclude_from_invoice_tab")).select(
-        F.col("move_id"), "sequence", "name", "product_id", "quantity", "price_unit", "discount", "tax_ids")
+        "move_id", "sequence", "name", "product_id", "quantity", "price_unit", "discount", "tax_ids")
     n = notes.select("doc_key", "invoice_id")
     return n.join(ml, n.invoice_id == ml.move_id).select(NOTE_LINE_COLUMNS)
 
 
 def order_line_note(rule: str, candidates: DataFrame, ins: CreditInputs) -> CreditRun:
-    """Global invoices: one draft note per eligible order with its lines at ordered quantity."""
-    cand = candidates.withColumnRenamed("cand_move_id", "move_id")
-    checked = credit_eligibility(cand, ins.moves, ins.live_refund_origins(), recheck_exists=False)
-    checked = checked.withColumn("outcome", F.when(F.col("outcome") == "eligible", "created")
-                                 .otherwise(F.col("outcome")))
+    """Global invoices: one draft note per eligible order with its lines at ordered quantity.
+
+    The candidate's invoice comes from the same moves, so it always exists here.
+    """
+    c = candidates.withColumn("outcome", _outcome(F.lit(True), F.col("in_origin"), F.col("live")))
     created = F.col("outcome") == "created"
-    lines = _order_note_lines(checked.filter(created).select("order_name"), ins.lines)
+    lines = _order_note_lines(c.filter(created).select("order_name"), ins.lines)
     totals = lines.groupBy("order_name").agg(F.sum("untaxed").alias("_u"), F.sum("tax").alias("_t"))
-    j = checked.join(totals, "order_name", "left")
+    j = c.join(totals, "order_name", "left")
     untaxed = F.coalesce(F.col("_u"), F.lit(0)).cast("decimal(18,2)")
     total = (untaxed + F.coalesce(F.col("_t"), F.lit(0))).cast("decimal(18,2)")
     fields = _note_fields(ins.run_date, created)
-    out = j.select(
-        "order_name", "outcome", F.col("move_id").alias("invoice_id"), "invoice_name", "refund_date",
+    out = ins.keep(j.select(
+        "order_name", "outcome", F.col("cand_move_id").alias("invoice_id"), "invoice_name", "refund_date",
         *[v.alias(k) for k, v in fields.items()],
         F.when(created, F.col("inv_journal_id")).alias("journal_id"),
         F.when(created, F.col("inv_partner_id")).alias("partner_id"),
         F.when(created, F.col("order_team_id")).alias("team_id"),
         F.when(created, untaxed).alias("amount_untaxed"),
-        F.when(created, total).alias("amount_total"))
-    out = ins.keep(out)
-    notes = _notes_from(out, rule, ins.run_date, note_key(F.col("order_name"), F.col("invoice_id")))
-    keyed = lines.join(notes.select("doc_key", F.col("order_name").alias("_n")),
-                       lines.order_name == F.col("_n"))
+        F.when(created, total).alias("amount_total")))
+    notes = _notes_from(out, rule, ins.run_date)
+    keyed = lines.join(notes.select("doc_key", F.col("order_name").alias("_n")), lines.order_name == F.col("_n"))
     note_lines = keyed.select(
         "doc_key", "sequence", "name", "product_id", "quantity", "price_unit",
         F.lit(0).cast("decimal(5,2)").alias("discount"), F.col("tax_id").alias("tax_ids"))
-    summary = out.groupBy("order_name").agg(
-        F.first("outcome").alias("outcome"),
-        F.sum(F.when(created, F.col("amount_total"))).cast("decimal(28,2)").alias("note_total"))
-    return CreditRun(rule, out.select(FULL_COLUMNS), notes.select(NOTE_COLUMNS), note_lines,
-                     summary.withColumn("rule", F.lit(rule)))
+    summary = _summary(out, rule, F.sum(F.when(F.col("outcome") == "created", F.col("amount_total")))
+                       .cast("decimal(28,2)"))
+    return CreditRun(rule, out.select(FULL_COLUMNS), notes.select(NOTE_COLUMNS), note_lines, summary)
 
 
 def _order_note_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -428,41 +428,29 @@ def _order_note_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def partial_note(rule: str, rows: DataFrame, ins: CreditInputs) -> CreditRun:
     """One draft note per eligible order, one line per refunded product at the refunded quantity."""
-    per_order = rows.select("order_name", F.col("cand_move_id").alias("move_id")).distinct()
-    checked = credit_eligibility(per_order, ins.moves, ins.live_refund_origins(), recheck_exists=False).withColumn(
-        "outcome", F.when(F.col("outcome") == "eligible", "created").otherwise(F.col("outcome")))
-    j = rows.join(checked.drop("move_id"), "order_name")
+    j = rows.withColumn("outcome", _outcome(F.lit(True), F.col("in_origin"), F.col("live")))
     created = F.col("outcome") == "created"
+    w = Window.partitionBy("order_name")
     line_total = gross_line(F.col("quantity"), F.col("price_unit"))
-    line_untaxed_ = F.round(F.col("quantity") * F.col("price_unit"), 2)
-    totals = (j.filter(created).groupBy("order_name")
-              .agg(F.sum(line_total).cast("decimal(18,2)").alias("_note_total"),
-                   F.sum(line_untaxed_).cast("decimal(18,2)").alias("_note_untaxed")))
-    j = j.join(totals, "order_name", "left")
+    j = (j.withColumn("_note_total", F.sum(F.when(created, line_total)).over(w).cast("decimal(18,2)"))
+         .withColumn("_note_untaxed", F.sum(F.when(created, F.round(F.col("quantity") * F.col("price_unit"), 2)))
+                     .over(w).cast("decimal(18,2)")))
     fields = _note_fields(ins.run_date, created)
-    out = j.select(
+    out = ins.keep(j.select(
         "order_name", "product_id", "outcome", F.col("cand_move_id").alias("invoice_id"), "invoice_name",
-        "refunded", "quantity", "price_unit", fields["note_date"].alias("note_date"),
-        fields["ref"].alias("ref"), fields["l10n_mx_edi_origin"].alias("l10n_mx_edi_origin"),
+        "refunded", "quantity", "price_unit", *[v.alias(k) for k, v in fields.items()],
         F.when(created, F.col("_note_total")).alias("note_total"),
-        # header values kept for the stored note
-        fields["payment_reference"].alias("payment_reference"), fields["l10n_mx_edi_usage"].alias("l10n_mx_edi_usage"),
-        fields["l10n_mx_edi_payment_method_id"].alias("l10n_mx_edi_payment_method_id"),
         F.col("inv_journal_id").alias("journal_id"), F.col("inv_partner_id").alias("partner_id"),
         F.col("inv_team_id").alias("team_id"), F.col("_note_untaxed").alias("amount_untaxed"),
-        F.col("_note_total").alias("amount_total"))
-    out = ins.keep(out)
-    key = note_key(F.col("order_name"), F.col("invoice_id"))
-    notes = _notes_from(out.dropDuplicates(["order_name"]), rule, ins.run_date, key)
-    note_lines = (out.filter(created).select(
-        key.alias("doc_key"), F.lit(None).cast("int").alias("sequence"),
-        F.lit(None).cast("string").alias("name"), "product_id", F.col("quantity").cast("decimal(18,4)"),
-        "price_unit", F.lit(0).cast("decimal(5,2)").alias("discount"),
-        F.array(F.lit(POLICY.vat_tax_id).cast("bigint")).alias("tax_ids")))
-    summary = out.groupBy("order_name").agg(F.first("outcome").alias("outcome"),
-                                            F.max("note_total").cast("decimal(28,2)").alias("note_total"))
-    return CreditRun(rule, out.select(PARTIAL_COLUMNS), notes.select(NOTE_COLUMNS), note_lines,
-                     summary.withColumn("rule", F.lit(rule)))
+        F.col("_note_total").alias("amount_total")))
+    notes = _notes_from(out.dropDuplicates(["order_name"]), rule, ins.run_date)
+    note_lines = out.filter(F.col("outcome") == "created").select(
+        note_key(F.col("order_name"), F.col("invoice_id")).alias("doc_key"),
+        F.lit(None).cast("int").alias("sequence"), F.lit(None).cast("string").alias("name"), "product_id",
+        F.col("quantity").cast("decimal(18,4)"), "price_unit", F.lit(0).cast("decimal(5,2)").alias("discount"),
+        F.array(F.lit(POLICY.vat_tax_id).cast("bigint")).alias("tax_ids"))
+    summary = _summary(out, rule, F.max("note_total").cast("decimal(28,2)"))
+    return CreditRun(rule, out.select(PARTIAL_COLUMNS), notes.select(NOTE_COLUMNS), note_lines, summary)
 
 
 # ---------------------------------------------------------------- rules and runs
@@ -485,62 +473,73 @@ def candidate_orders(rule: str, ins: CreditInputs) -> DataFrame:
     return partial_candidates(rule, ins).select("order_name").distinct()
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Writes a small table to the session's shared folder and reads it back.
+
+    Cuts the lineage of a result that later plans reuse; a lost executor
+    cannot lose it, and each reuse scans a few files instead of re-planning.
+    """
+    return materialize_union([df], label)
+
+
+def materialize_union(parts: list[DataFrame], label: str) -> DataFrame:
+    """Writes each part, in turn, into one folder of the shared folder and reads the folder back.
+
+    Each part runs as its own moderate job. One plan unioning all of them
+    would be re-optimized after every one of its many stages, at a cost that
+    grows with the square of the plan's size.
+    """
+    from cuadra.session import new_work_path
+    spark = parts[0].sparkSession
+    path = new_work_path(spark, label)
+    for part in parts:
+        part.write.mode("append").parquet(path)
+    return spark.read.schema(parts[0].schema).parquet(path)
+
+
 @dataclass
 class DailyRun:
-    """One run of every rule. `outcomes` is one row per order; notes are built on demand."""
+    """One run of every rule: one outcome row per order, and the notes of the chosen rules."""
 
     outcomes: DataFrame
     runs: dict
+    _notes: DataFrame | None = None
+    _lines: DataFrame | None = None
 
     @property
     def notes(self) -> DataFrame:
-        chosen = self.outcomes.select("order_name", "rule")
-        notes = None
-        for rule in RULES:
-            n = self.runs[rule].notes.join(chosen, ["order_name", "rule"], "left_semi")
-            notes = n if notes is None else notes.unionByName(n)
-        return notes
+        if self._notes is None:
+            chosen = self.outcomes.select("order_name", "rule")
+            parts = [self.runs[r].notes.join(chosen, ["order_name", "rule"], "left_semi") for r in RULES]
+            self._notes = materialize_union(parts, "credit-notes")
+        return self._notes
 
     @property
     def note_lines(self) -> DataFrame:
-        lines = None
-        for rule in RULES:
-            ln = self.runs[rule].note_lines
-            lines = ln if lines is None else lines.unionByName(ln)
-        return lines.join(self.notes.select("doc_key"), "doc_key", "left_semi")
-
-
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Writes a small decision table to the session's shared folder and reads it back.
-
-    Cuts the lineage of a result that several later plans reuse; a lost
-    executor cannot lose it, and each reuse scans a few files instead of
-    re-planning every rule.
-    """
-    from cuadra.session import new_work_path
-    path = new_work_path(df.sparkSession, label)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+        if self._lines is None:
+            keys = self.notes.select("doc_key")
+            parts = [self.runs[r].note_lines.join(keys, "doc_key", "left_semi") for r in RULES]
+            self._lines = materialize_union(parts, "credit-note-lines")
+        return self._lines
 
 
-def daily_run(ins: CreditInputs, move_lines: DataFrame | None = None, keep: bool = True) -> DailyRun:
+def daily_run(ins: CreditInputs, move_lines: DataFrame | None = None) -> DailyRun:
     """All eight rules over one period; each order takes the first rule that finds it.
 
-    With keep, the per-order decision is written once to the shared folder, so
-    the stored notes and the outcome rows come from the same decision.
+    The per-order decision is written once to the shared folder, so the stored
+    notes and the outcome rows come from the same decision.
     """
     runs = {rule: run_rule(rule, ins, move_lines) for rule in RULES}
     summaries = None
     for priority, rule in enumerate(RULES):
-        s = runs[rule].summary.withColumn("priority", F.lit(priority))
+        s = runs[rule].summary.select("order_name", "rule", "outcome", "note_total",
+                                      F.lit(priority).alias("priority"))
         summaries = s if summaries is None else summaries.unionByName(s)
     best = (summaries.groupBy("order_name")
             .agg(F.min(F.struct("priority", "rule", "outcome", "note_total")).alias("b"))
             .select("order_name", F.col("b.rule").alias("rule"), F.col("b.outcome").alias("outcome"),
                     F.col("b.note_total").alias("note_total")))
-    if keep:
-        best = materialize(best, "credit-decisions")
-    return DailyRun(best, runs)
+    return DailyRun(materialize(best, "credit-decisions"), runs)
 
 
 def document_messages(run: CreditRun, moves: DataFrame) -> DataFrame:
@@ -560,6 +559,5 @@ def preview_candidates(ins: CreditInputs, n: int = 50) -> DataFrame:
             .select("order_name", F.col("cand_move_id").alias("invoice_id"), "refund_date")
             .dropDuplicates(["order_name", "invoice_id"]))
     top = cand.orderBy("refund_date", "order_name", "invoice_id").limit(n)
-    from pyspark.sql import Window
     w = Window.orderBy("refund_date", "order_name", "invoice_id")
-    return top.select(F.row_number().over(w).alias("rank"), "order_name", "invoice_id", "refund_date")
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "order_name", "invoice_id", "refund_date")
