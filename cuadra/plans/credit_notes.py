@@ -98,9 +98,11 @@ class CreditInputs:
     _memo: dict = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_tables(cls, t: Tables, period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE):
+    def from_tables(cls, t: Tables, period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE,
+                    persist: bool = True):
+        """Inputs of one run. Use persist=False for a single rule, which reads each intermediate once."""
         return cls(t.sale_orders, t.moves, t.order_lines, t.products, t.payments, t.order_items, t.settlements,
-                   period, run_date)
+                   period, run_date, persist)
 
     def derived(self, key: str, build) -> DataFrame:
         if key not in self._memo:

@@ -27,8 +27,9 @@ from cuadra.streaming import fiscal_docs as fiscal_stream
 from cuadra.streaming import refunds as refund_stream
 
 
-def _ins(spark, root, period=DEFAULT_PERIOD, run_date=RUN_DATE) -> CreditInputs:
-    return CreditInputs.from_tables(Tables(spark, root), period, run_date)
+def _ins(spark, root, period=DEFAULT_PERIOD, run_date=RUN_DATE, persist=False) -> CreditInputs:
+    """Credit inputs; persist only when several rules share the intermediates."""
+    return CreditInputs.from_tables(Tables(spark, root), period, run_date, persist)
 
 
 # ---------------------------------------------------------------- refunds
@@ -139,7 +140,7 @@ def _rule(rule: str):
     def job(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD,
             run_date: dt.date = RUN_DATE) -> DataFrame:
         t = Tables(spark, root)
-        ins = CreditInputs.from_tables(t, period, run_date)
+        ins = CreditInputs.from_tables(t, period, run_date, persist=False)
         return credit_notes.run_rule(rule, ins, t.move_lines).outcomes
     job.__name__ = rule
     job.__doc__ = f"Outcome rows of the {rule} reconciliation and the notes it drafts."
@@ -223,7 +224,7 @@ def documents_upsert(spark: SparkSession, root: str, store_path: str | None = No
 
 
 def unmatched_refunds(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    return audits.unmatched_refunds(_ins(spark, root, period))
+    return audits.unmatched_refunds(_ins(spark, root, period, persist=True))
 
 
 def preview_candidates(spark: SparkSession, root: str, n: int = 50, period: Period = DEFAULT_PERIOD) -> DataFrame:
