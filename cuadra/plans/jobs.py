@@ -190,35 +190,37 @@ def credit_partial_global_settlements(spark, root, period=DEFAULT_PERIOD, run_da
 def credit_notes_daily_run(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD,
                            run_date: dt.date = RUN_DATE) -> DataFrame:
     """All eight rules over a period; each order gets at most one credit-note action."""
+    return _daily(spark, root, period, run_date).outcomes
+
+
+def _daily(spark, root, period, run_date) -> credit_notes.DailyRun:
     t = Tables(spark, root)
-    return credit_notes.daily_run(CreditInputs.from_tables(t, period, run_date), t.move_lines).outcomes
+    return credit_notes.daily_run(CreditInputs.from_tables(t, period, run_date), t.move_lines)
 
 
 def write_credit_notes(spark: SparkSession, root: str, store_path: str, period: Period = DEFAULT_PERIOD,
                        run_date: dt.date = RUN_DATE) -> DataFrame:
     """Daily run that stores the missing notes and their lines; returns the newly stored headers."""
-    t = Tables(spark, root)
-    run = credit_notes.daily_run(CreditInputs.from_tables(t, period, run_date), t.move_lines)
+    run = _daily(spark, root, period, run_date)
     return DocumentStore(spark, store_path).write(run.notes, run.note_lines)
 
 
 def resume_credit_notes(spark: SparkSession, root: str, store_path: str, period: Period = DEFAULT_PERIOD,
                         run_date: dt.date = RUN_DATE) -> DataFrame:
     """Reruns the daily run against a store: writes only missing notes and returns their order rows."""
-    new = write_credit_notes(spark, root, store_path, period, run_date)
-    t = Tables(spark, root)
-    daily = credit_notes.daily_run(CreditInputs.from_tables(t, period, run_date), t.move_lines).outcomes
-    return daily.join(new.select("order_name", "rule").distinct(), ["order_name", "rule"], "left_semi")
+    run = _daily(spark, root, period, run_date)
+    new = DocumentStore(spark, store_path).write(run.notes, run.note_lines)
+    return run.outcomes.join(new.select("order_name", "rule").distinct(), ["order_name", "rule"], "left_semi")
 
 
 def documents_upsert(spark: SparkSession, root: str, store_path: str | None = None,
                      period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Writes the daily run's notes twice into one store; returns the store, one row per order."""
-    store_path = store_path or new_work_path(spark, "documents")
-    write_credit_notes(spark, root, store_path, period, run_date)
-    write_credit_notes(spark, root, store_path, period, run_date)
-    stored = DocumentStore(spark, store_path).headers()
-    return (stored.groupBy("order_name", "rule", "run_date")
+    """Writes one daily run's notes twice into one store; returns the store, one row per order."""
+    store = DocumentStore(spark, store_path or new_work_path(spark, "documents"))
+    run = _daily(spark, root, period, run_date)
+    store.write(run.notes, run.note_lines)
+    store.write(run.notes, run.note_lines)
+    return (store.headers().groupBy("order_name", "rule", "run_date")
             .agg(F.sum("amount_total").cast("decimal(28,2)").alias("note_total"))
             .select("order_name", "rule", "note_total", "run_date"))
 
@@ -242,7 +244,7 @@ def link_documents(spark: SparkSession, root: str, period: Period = DEFAULT_PERI
                    run_date: dt.date = RUN_DATE) -> DataFrame:
     """Orders that got notes: new ids added to invoice_ids, invoice_count refreshed."""
     t = Tables(spark, root)
-    run = credit_notes.daily_run(CreditInputs.from_tables(t, period, run_date), t.move_lines)
+    run = _daily(spark, root, period, run_date)
     return link_new_documents(t.sale_orders, t.moves, run.notes).select("order_name", "old_count", "invoice_count")
 
 
