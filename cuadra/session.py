@@ -44,10 +44,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
-    """The cluster's shared folder for checkpoints and job stores (spark.checkpoint.dir)."""
+    """The cluster's shared folder for checkpoints and job stores (spark.checkpoint.dir).
+
+    In local mode, where this machine is the whole cluster, an unset folder is
+    replaced by a fresh temporary one; on a cluster it must be configured.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path and required:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        if spark.sparkContext.master.startswith("local"):
+            import tempfile
+            path = tempfile.mkdtemp(prefix="cuadra-local-")
+            spark.conf.set("spark.checkpoint.dir", path)
+        else:
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
     return path
 
 
