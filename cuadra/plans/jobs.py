@@ -488,3 +488,32 @@ def document_totals(spark: SparkSession, root: str) -> DataFrame:
     from cuadra.operators.totals import document_totals as _totals
     t = Tables(spark, root)
     return _totals(t.move_lines)
+
+
+def apply_corrections(spark: SparkSession, root: str, out_root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Runs the work-list corrections and writes their effects under out_root.
+
+    New snapshots `moves` (re-dated, re-termed, posted) and `order_lines`
+    (delivered quantities synced) are written beside the old ones, the lines'
+    before-images are appended to `qty_log`, and the outcome report goes to
+    `report` as CSV. Returns the report rows (job, key, outcome).
+    """
+    from cuadra.sources.sinks import append_audit, write_report_csv, write_snapshot
+    t = Tables(spark, root)
+    out = out_root.rstrip("/")
+    red = corrections.redate_drafts(t.worklists, t.moves, run_date).changes
+    term = corrections.set_payment_term(t.worklists, t.moves).changes
+    post = corrections.post_invoices(t.worklists, t.moves).changes
+    sync = corrections.sync_delivered(t.worklists, t.sale_orders, t.order_lines)
+    write_snapshot(corrections.apply_move_changes(t.moves, red, term, post), f"{out}/moves")
+    write_snapshot(corrections.updated_order_lines(t.order_lines, sync.changes), f"{out}/order_lines")
+    append_audit(sync.audit, f"{out}/qty_log")
+    report = (red.select(F.lit("redate_drafts").alias("job"), F.col("record_id").cast("string").alias("key"), "outcome")
+              .unionByName(term.select(F.lit("set_payment_term").alias("job"), F.col("record_id").cast("string")
+                                       .alias("key"), "outcome"))
+              .unionByName(post.select(F.lit("post_invoices").alias("job"), F.col("record_id").cast("string")
+                                       .alias("key"), "outcome"))
+              .unionByName(sync.unknown.select(F.lit("sync_delivered").alias("job"), F.col("so_name").alias("key"),
+                                               F.lit("not_found").alias("outcome"))))
+    write_report_csv(report, f"{out}/report")
+    return spark.read.option("header", "true").csv(f"{out}/report")
