@@ -172,7 +172,8 @@ def origin_pairs(ins: CreditInputs) -> DataFrame:
     """Refunded orders x moves whose origin is exactly the order's name."""
     def build():
         m = ins.moves.filter(F.col("invoice_origin").isNotNull())
-        m = m.select(F.col("invoice_origin").alias("_origin"), "invoice_partner_display_name", *_header(m))
+        m = m.select(F.col("invoice_origin").alias("_origin"), "invoice_partner_display_name", "move_type",
+                     F.col("state").alias("move_state"), *_header(m))
         f = refund_facts(ins)
         pairs = f.join(m, f.order_name == m._origin).drop("_origin").withColumn("in_origin", F.lit(True))
         return _with_live(pairs, ins)
@@ -346,12 +347,17 @@ def _summary(out: DataFrame, rule: str, total: Column) -> DataFrame:
 
 def reverse_invoices(rule: str, candidates: DataFrame, ins: CreditInputs,
                      move_lines: DataFrame | None = None) -> CreditRun:
-    """Individual invoices: one draft note per posted invoice whose origin is the order."""
+    """Individual invoices: one draft note per posted invoice whose origin is the order.
+
+    The posted invoices of a candidate are origin pairs of the same order and
+    source, so they come from the small pair table, not from another scan of moves.
+    """
+    source = "payments" if rule.endswith("_payments") else "settlements"
     cand = candidates.groupBy("order_name").agg(F.max("refund_date").alias("refund_date"),
                                                 F.max("live").alias("live"))
-    posted = ins.moves.filter((F.col("move_type") == "out_invoice") & (F.col("state") == "posted")
-                              & F.col("invoice_origin").isNotNull())
-    posted = posted.select(F.col("invoice_origin").alias("_origin"), *_header(posted))
+    posted = (origin_pairs(ins).filter((F.col("source") == source) & (F.col("move_type") == "out_invoice")
+                                       & (F.col("move_state") == "posted"))
+              .select(F.col("order_name").alias("_origin"), *HEADER))
     j = cand.join(posted, (cand.order_name == posted._origin) & ~cand.live, "left")
     outcome = (F.when(F.col("live"), "has_credit_note")
                .when(F.col("cand_move_id").isNull(), "no_invoice").otherwise("created"))
