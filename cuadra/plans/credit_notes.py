@@ -226,8 +226,11 @@ def partial_pairs(rule: str, ins: CreditInputs, tol=POLICY.tolerance) -> DataFra
 
 
 def partial_candidates(rule: str, ins: CreditInputs, tol=POLICY.tolerance,
-                       per_unit_price: bool = True) -> DataFrame:
-    """Rows per (order, refunded product) of a partial rule: refunded, quantity, price_unit."""
+                       per_unit_price: bool = True, priced: bool = True) -> DataFrame:
+    """Rows per (order, refunded product) of a partial rule: refunded, quantity, price_unit.
+
+    priced=False skips the unit price, for callers that only need which orders qualify.
+    """
     per_order = partial_pairs(rule, ins, tol)
     if rule.endswith("_payments"):
         m = (refund_sku_matches(ins).filter(F.col("whole_units"))
@@ -243,6 +246,8 @@ def partial_candidates(rule: str, ins: CreditInputs, tol=POLICY.tolerance,
                 .withColumn("quantity", F.when(F.col("unit_price") != 0, qty).cast("decimal(20,2)"))
                 .filter(whole_units(F.col("quantity")))
                 .withColumnRenamed("R", "refunded").drop("unit_price", "product_qty"))
+    if not priced:
+        return rows
     if rule == "credit_partial_individual_payments":
         if per_unit_price:
             price = F.round(F.col("refunded").cast("decimal(20,2)")
@@ -478,7 +483,7 @@ def run_rule(rule: str, ins: CreditInputs, move_lines: DataFrame | None = None,
 def candidate_orders(rule: str, ins: CreditInputs) -> DataFrame:
     if rule in FULL_RULES:
         return full_candidates(rule, ins).select("order_name").distinct()
-    return partial_candidates(rule, ins).select("order_name").distinct()
+    return partial_candidates(rule, ins, priced=False).select("order_name").distinct()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
