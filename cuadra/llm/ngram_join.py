@@ -43,7 +43,7 @@ class JoinRule:
     percent: int = 80
     size: int = 5
     frequent: int = 5000
-    block: int = 256
+    block: int = 512
 
 
 def prefix_length(n: np.ndarray, rule: JoinRule) -> np.ndarray:
@@ -97,15 +97,16 @@ def _nullable(function):
 def index_entries(profile: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
     """Rows (entry, n_sets, set_id): all sets under each index entry that holds more than one.
 
-    Entries with the same sets are kept once.
+    Entries with the same smallest set are merged, as near copies have most of their entries in common.
     """
-    tokens = profile.filter("n_shingles > 0").select("set_id", "n_shingles", F.explode("prefix").alias("token"))
-    tokens = tokens.repartition("token")
+    # Counting and looking up share one exchange: both need just these columns.
+    tokens = profile.filter("n_shingles > 0").select("set_id", F.explode("prefix").alias("token")).repartition("token")
+    sizes = profile.select("set_id", "n_shingles").distinct()
     shared = (tokens.groupBy("token").agg(F.count("*").alias("n_docs"), F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
               .filter("lo < hi").select("token", "n_docs"))
     # One document's own prefix bounds each list.
-    per_set = (tokens.join(shared, "token").groupBy("set_id", "n_shingles")
-               .agg(F.array_sort(F.collect_set(F.struct("n_docs", "token"))).alias("tokens"))
+    per_set = (tokens.join(shared, "token").groupBy("set_id")
+               .agg(F.array_sort(F.collect_set(F.struct("n_docs", "token"))).alias("tokens")).join(sizes, "set_id")
                .withColumn("reach", F.size("tokens") - least_shared(F.col("n_shingles"), rule) + 1)
                .filter("reach > 0"))
     often = F.filter("tokens", lambda t: t["n_docs"] > rule.frequent)
@@ -120,9 +121,9 @@ def index_entries(profile: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
                .select("set_id", F.explode(F.array_distinct(F.concat(
                    F.transform(rare, lambda t: t["token"]), pairs, single))).alias("entry")))
     entries = kept(entries, "index-entries")
-    groups = (entries.groupBy("entry").agg(F.count("*").alias("n_sets"), F.bit_xor(F.xxhash64("set_id")).alias("group"))
-              .filter("n_sets > 1").groupBy("n_sets", "group").agg(F.min("entry").alias("entry")))
-    return entries.join(groups.drop("group"), "entry")
+    groups = entries.groupBy("entry").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).filter("lo < hi")
+    merged = entries.join(groups, "entry").select(F.col("lo").alias("entry"), "set_id").distinct()
+    return merged.join(merged.groupBy("entry").agg(F.count("*").alias("n_sets")), "entry")
 
 
 def candidate_sets(docs: DataFrame, entries: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
