@@ -79,10 +79,8 @@ def with_curve(df: DataFrame, dims: list[str], bits: int = 4) -> DataFrame:
     cuts = df.agg(*[F.percentile_approx(n, shares, 10000).alias(f"c{i}") for i, n in enumerate(numbers)]).first()
     cell = F.lit(0)
     for i, number in enumerate(numbers):
-        level = F.lit(0)
-        for cut in sorted(set(cuts[i] or [])):
-            level = level + (number > cut).cast("int")
-        cell = cell * (1 << bits) + level
+        below = F.array(*[F.lit(cut) for cut in sorted(set(cuts[i] or []))]).cast("array<double>")
+        cell = cell * (1 << bits) + F.size(F.filter(below, lambda cut, number=number: cut < number))
     table = F.expr(f"array({','.join(map(str, curve_positions(len(dims), bits)))})")
     return df.withColumn("curve", F.get(table, cell))
 
