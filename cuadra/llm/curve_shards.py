@@ -70,6 +70,11 @@ def _numbers(df: DataFrame, dims: list[str]) -> list[Column]:
     return out
 
 
+def _level(number: Column, cuts: list[float]) -> Column:
+    """How many cuts lie below the number."""
+    return F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<double>"), lambda cut: cut < number))
+
+
 def with_curve(df: DataFrame, dims: list[str], bits: int = 4) -> DataFrame:
     """`df` with `curve`, the Hilbert index of each row's cell; up to 12 bits in all."""
     if not dims or len(dims) * bits > 12:
@@ -79,8 +84,7 @@ def with_curve(df: DataFrame, dims: list[str], bits: int = 4) -> DataFrame:
     cuts = df.agg(*[F.percentile_approx(n, shares, 10000).alias(f"c{i}") for i, n in enumerate(numbers)]).first()
     cell = F.lit(0)
     for i, number in enumerate(numbers):
-        below = F.array(*[F.lit(cut) for cut in sorted(set(cuts[i] or []))]).cast("array<double>")
-        cell = cell * (1 << bits) + F.size(F.filter(below, lambda cut, number=number: cut < number))
+        cell = cell * (1 << bits) + _level(number, sorted(set(cuts[i] or [])))
     table = F.expr(f"array({','.join(map(str, curve_positions(len(dims), bits)))})")
     return df.withColumn("curve", F.get(table, cell))
 
