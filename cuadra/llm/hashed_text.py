@@ -133,13 +133,16 @@ def sample_counts(docs: DataFrame, sample: DataFrame, grams: Grams) -> tuple[Cou
 
 
 class Adagrad:
-    """Steps that shrink with the gradients seen so far, for each parameter."""
+    """Steps that shrink with the gradients seen so far, for each parameter.
+
+    A higher `floor` damps parameters that few texts have touched.
+    """
 
     def __init__(self, rate: float):
         self.rate, self.seen = rate, {}
 
-    def step(self, name: str, value: np.ndarray, gradient: np.ndarray) -> None:
-        seen = self.seen.setdefault(name, np.full_like(value, 1e-12))
+    def step(self, name: str, value: np.ndarray, gradient: np.ndarray, floor: float = 1e-12) -> None:
+        seen = self.seen.setdefault(name, np.full_like(value, floor))
         seen += gradient * gradient
         value -= self.rate * gradient / np.sqrt(seen)
 

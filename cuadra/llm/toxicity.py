@@ -21,11 +21,11 @@ from cuadra.llm.hashed_text import Adagrad, Counts, Grams, labelled_sample, pass
 class ToxicityRule:
     """per_label: labelled documents of each label to learn from at most; threshold: least score to predict 1."""
 
-    per_label: int = 4000
+    per_label: int = 2500
     grams: Grams = Grams((3, 4, 5), 16, subwords=True)
     dims: int = 4
     epochs: int = 20
-    rate: float = 1.0
+    rate: float = 5.0
     threshold: float = 0.3
     seed: int = 5
 
@@ -65,7 +65,7 @@ def train(counts: Counts, labels: np.ndarray, share: float, rule: ToxicityRule =
         to_vectors = part.back(p @ softmax.T, n)
         steps.step("softmax", softmax, mean.T @ p)
         steps.step("bias", bias, p.sum(axis=0))
-        steps.step("vectors", vectors, to_vectors)
+        steps.step("vectors", vectors, to_vectors, floor=1e-6)  # what many texts share counts first
     weights = vectors @ (softmax[:, 1] - softmax[:, 0])
     return ToxicityModel(weights, float(bias[1] - bias[0] + odds), rule.grams)
 
