@@ -28,5 +28,9 @@ def line_tax(untaxed: Column, taxed: Column, rate=POLICY.vat_rate) -> Column:
 
 
 def gross_line(qty: Column, price: Column, factor=POLICY.vat_factor) -> Column:
-    """round(qty * price * 1.16, 2), the gross amount of a credit-note line."""
-    return F.round(qty * price * F.lit(factor), 2).cast("decimal(18,2)")
+    """round(qty * price * 1.16, 2), the gross amount of a credit-note line.
+
+    The factors are narrow enough for their exact product to be rounded just once.
+    """
+    exact = qty.cast("decimal(10,2)") * price.cast("decimal(18,6)") * F.lit(factor).cast("decimal(3,2)")
+    return F.round(exact, 2).cast("decimal(18,2)")

@@ -75,7 +75,7 @@ def flag_origin_membership(pairs: DataFrame, moves: DataFrame, move_col: str = "
 
     Only the moves referenced by `pairs` are exploded, once each.
     """
-    wanted = pairs.select(F.col(move_col).alias("wanted_id"))
+    wanted = pairs.select(F.col(move_col).alias("wanted_id")).distinct()
     referenced = moves.join(wanted, moves.id == wanted.wanted_id, "left_semi")
     members = origin_members(referenced).distinct().withColumn("_hit", F.lit(True))
     out = pairs.join(members, (pairs[move_col] == members.member_move_id)

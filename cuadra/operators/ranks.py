@@ -34,7 +34,3 @@ def grouped_rank(df: DataFrame, group_cols: list[str], order_cols: list[str], ou
     return (ranged.join(stats, ["_pid", *group_cols])
             .withColumn(out_col, F.col("_pos") - F.col("_first") + F.col("_before") + 1)
             .drop("_pid", "_pos", "_first", "_before"))
-
-
-def grouped_count(df: DataFrame, group_cols: list[str], out_col: str = "n") -> DataFrame:
-    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(out_col))

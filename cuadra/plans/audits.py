@@ -8,10 +8,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadra.functions.amounts import line_untaxed
 from cuadra.functions.predicates import contains_word
 from cuadra.functions.text import first_int, norm_uuid
 from cuadra.operators.links import public_moves, without_credit_note
 from cuadra.plans.credit_notes import RULES, CreditInputs, candidate_orders, payment_refunds, settlement_order_refunds
+from cuadra.policy import POLICY
 
 
 def reused_fiscal_uuids(moves: DataFrame) -> DataFrame:
@@ -94,3 +96,46 @@ def run_report(credit_outcomes: DataFrame, unit_outcomes: DataFrame, global_outc
     glob = global_outcomes.select(F.lit("invoice_global").alias("job"), "outcome")
     long = credit.unionByName(per_order).unionByName(glob)
     return long.groupBy("job", "outcome").agg(F.count(F.lit(1)).alias("n"))
+
+
+def billing_gaps(orders: DataFrame, lines: DataFrame, moves: DataFrame, move_lines: DataFrame) -> DataFrame:
+    """Lines of completed orders whose invoiced quantity differs from the delivered one, and what the gap is worth.
+
+    Only live customer invoices count; a refund doesn't undo a delivery.
+    """
+    live = moves.filter((F.col("move_type") == "out_invoice") & (F.col("state") != "cancel")).select(F.col("id").alias("move_id"))
+    invoiced = (move_lines.filter(~F.col("exclude_from_invoice_tab")).join(live, "move_id", "left_semi")
+                .select(F.explode(F.array_distinct("sale_line_ids")).alias("id"), "quantity")
+                .groupBy("id").agg(F.sum("quantity").alias("invoiced")))
+    done = orders.filter(F.col("state") == "done").select(F.col("id").alias("order_id"))
+    gap = F.col("delivered") - F.col("invoiced")
+    worth = line_untaxed(F.col("gap"), F.col("price_unit"), F.col("discount"))
+    return (lines.filter(F.col("product_id").isNotNull()).join(done, "order_id", "left_semi").join(invoiced, "id", "left")
+            .select(F.col("id").alias("line_id"), "order_name", "price_unit", "discount", F.col("qty_delivered").alias("delivered"),
+                    F.coalesce("invoiced", F.lit(0)).cast("decimal(28,4)").alias("invoiced"))
+            .withColumn("gap", gap.cast("decimal(28,4)")).filter("gap <> 0")
+            .select("line_id", "order_name", F.when(F.col("gap") > 0, "unbilled").otherwise("overbilled").alias("status"),
+                    "delivered", "invoiced", "gap", worth.cast("decimal(28,2)").alias("amount")))
+
+
+def refund_credit_balance(orders: DataFrame, moves: DataFrame, order_refunds: DataFrame, settled: DataFrame,
+                          tol=POLICY.tolerance) -> DataFrame:
+    """Orders with a marketplace refund or a live credit note, and whether the two agree.
+
+    order_refunds has order_name and refunded; settled, used where that has no row, has order_id and refunded.
+    """
+    notes = (moves.filter((F.col("move_type") == "out_refund") & (F.col("state") != "cancel")).groupBy("invoice_origin")
+             .agg(F.sum("amount_total").alias("credited"), F.count(F.lit(1)).alias("n_notes")))
+    direct = order_refunds.select(F.col("order_name").alias("name"), F.col("refunded").alias("_direct"), F.lit(True).alias("_has"))
+    other = settled.select(F.col("order_id").alias("channel_order_id"), F.col("refunded").alias("_settled"))
+    gap = F.col("refunded") - F.col("credited")
+    status = (F.when(F.col("n_notes") == 0, "uncredited").when(F.col("refunded").isNull(), "unrefunded")
+              .when(gap > F.lit(tol), "under_credited").when(-gap > F.lit(tol), "over_credited").otherwise("balanced"))
+    return (orders.select("name", "channel_order_id").join(direct, "name", "left").join(other, "channel_order_id", "left")
+            .join(notes, F.col("name") == F.col("invoice_origin"), "left")
+            .select(F.col("name").alias("order_name"),
+                    F.when(F.col("_has"), F.col("_direct")).otherwise(F.col("_settled")).cast("decimal(28,2)").alias("refunded"),
+                    F.coalesce("credited", F.lit(0)).cast("decimal(28,2)").alias("credited"),
+                    F.coalesce("n_notes", F.lit(0)).alias("n_notes"))
+            .filter("refunded is not null or n_notes > 0")
+            .select("order_name", status.alias("status"), "refunded", "credited", "n_notes"))

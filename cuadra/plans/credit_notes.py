@@ -424,7 +424,7 @@ def order_line_note(rule: str, candidates: DataFrame, ins: CreditInputs) -> Cred
     keyed = lines.join(notes.select("doc_key", F.col("order_name").alias("_n")), lines.order_name == F.col("_n"))
     note_lines = keyed.select(
         "doc_key", "sequence", "name", "product_id", "quantity", "price_unit",
-        F.lit(0).cast("decimal(5,2)").alias("discount"), F.col("tax_id").alias("tax_ids"))
+        F.lit(0).cast("decimal(5,2)").alias("discount"), F.slice("tax_id", 1, 1).alias("tax_ids"))
     summary = _summary(out, rule, F.sum(F.when(F.col("outcome") == "created", F.col("amount_total")))
                        .cast("decimal(28,2)"))
     return CreditRun(rule, out.select(FULL_COLUMNS), notes.select(NOTE_COLUMNS), note_lines, summary)
@@ -441,7 +441,8 @@ def _order_note_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def partial_note(rule: str, rows: DataFrame, ins: CreditInputs) -> CreditRun:
     """One draft note per eligible order, one line per refunded product at the refunded quantity."""
-    j = rows.withColumn("outcome", _outcome(F.lit(True), F.col("in_origin"), F.col("live")))
+    teams = ins.orders.select(F.col("name").alias("order_name"), F.col("team_id").alias("order_team_id"))
+    j = rows.join(teams, "order_name", "left").withColumn("outcome", _outcome(F.lit(True), F.col("in_origin"), F.col("live")))
     created = F.col("outcome") == "created"
     w = Window.partitionBy("order_name")
     line_total = gross_line(F.col("quantity"), F.col("price_unit"))
@@ -454,14 +455,17 @@ def partial_note(rule: str, rows: DataFrame, ins: CreditInputs) -> CreditRun:
         "refunded", "quantity", "price_unit", *[v.alias(k) for k, v in fields.items()],
         F.when(created, F.col("_note_total")).alias("note_total"),
         F.col("inv_journal_id").alias("journal_id"), F.col("inv_partner_id").alias("partner_id"),
-        F.col("inv_team_id").alias("team_id"), F.col("_note_untaxed").alias("amount_untaxed"),
+        F.col("order_team_id").alias("team_id"), F.col("_note_untaxed").alias("amount_untaxed"),
         F.col("_note_total").alias("amount_total")))
     notes = _notes_from(out.dropDuplicates(["order_name"]), rule, ins.run_date)
-    note_lines = out.filter(F.col("outcome") == "created").select(
+    # Name and first tax come from the order's first line with the product.
+    sold = (ins.lines.filter(F.col("product_id").isNotNull()).groupBy("order_name", "product_id")
+            .agg(F.min(F.struct("sequence", "id", "name", "tax_id")).alias("_line")))
+    note_lines = out.filter(F.col("outcome") == "created").join(sold, ["order_name", "product_id"], "left").select(
         note_key(F.col("order_name"), F.col("invoice_id")).alias("doc_key"),
-        F.lit(None).cast("int").alias("sequence"), F.lit(None).cast("string").alias("name"), "product_id",
+        "_line.sequence", "_line.name", "product_id",
         F.col("quantity").cast("decimal(18,4)"), "price_unit", F.lit(0).cast("decimal(5,2)").alias("discount"),
-        F.array(F.lit(POLICY.vat_tax_id).cast("bigint")).alias("tax_ids"))
+        F.slice("_line.tax_id", 1, 1).alias("tax_ids"))
     summary = _summary(out, rule, F.max("note_total").cast("decimal(28,2)"))
     return CreditRun(rule, out.select(PARTIAL_COLUMNS), notes.select(NOTE_COLUMNS), note_lines, summary)
 

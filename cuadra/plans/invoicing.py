@@ -7,6 +7,7 @@ the marketplace orders: each created invoice carries one of them. Results are
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,8 @@ from cuadra.functions.amounts import line_tax, line_untaxed
 from cuadra.functions.predicates import has_tax
 from cuadra.functions.text import doc_key, norm_uuid
 from cuadra.operators.fiscal import first_fiscal_doc, match_fiscal_docs, scoped_orders
-from cuadra.operators.ranks import grouped_rank
 from cuadra.operators.units import explode_units, pair_units_with_docs
-from cuadra.policy import POLICY
+from cuadra.policy import POLICY, RUN_DATE
 
 UNIT_COLUMNS = ["order_name", "unit_no", "order_line_id", "product_id", "outcome", "uuid", "invoice_date",
                 "price_unit"]
@@ -183,25 +183,18 @@ def invoice_per_sku(orders: DataFrame, lines: DataFrame, products: DataFrame | N
 
 # ---------------------------------------------------------------- global
 
-def invoice_global(keys: DataFrame, orders: DataFrame, lines: DataFrame,
-                   batch_size: int | None = POLICY.batch_size) -> InvoiceRun:
-    """Every eligible order of a work list billed in a draft global invoice to the public.
+def invoice_global(keys: DataFrame, orders: DataFrame, lines: DataFrame, sheet: str = "global_invoice",
+                   run_date: dt.date = RUN_DATE) -> InvoiceRun:
+    """Every eligible order of a work list billed in one draft global invoice to the public.
 
     keys holds distinct so_name values. The origin text lists the included names
-    sorted and joined by ', '. With batch_size, included orders are cut into
-    consecutive batches of that many names, one invoice each, so no origin
-    text grows without bound; one batch covers a work list up to that size.
+    sorted and joined by ', '. The invoice is identified by its sheet and run date.
     """
     checked = invoice_eligibility(keys, orders)
     checked = checked.withColumn("outcome", F.when(F.col("outcome") == "eligible", "included")
                                  .otherwise(F.col("outcome")))
     included = checked.filter(F.col("outcome") == "included").select(F.col("so_name").alias("order_name"))
-    if batch_size:
-        ranked = grouped_rank(included.withColumn("_g", F.lit(0)), ["_g"], ["order_name"], "_r").drop("_g")
-        included = ranked.withColumn("batch_no", F.floor((F.col("_r") - 1) / batch_size) + 1).drop("_r")
-    else:
-        included = included.withColumn("batch_no", F.lit(1).cast("bigint"))
-    key = doc_key(F.lit("out_invoice_global"), F.col("batch_no"), F.lit(0), F.lit(0))
+    key = doc_key(F.lit("out_invoice_global"), F.lit(sheet), F.lit(run_date), F.lit(0))
     ol = lines.filter(F.col("product_id").isNotNull()).join(included, "order_name")
     inv_lines = _lines_out(ol, F.col("qty_delivered"), key)
     totals = inv_lines.groupBy("order_name").agg(F.sum("untaxed").alias("_u"), F.sum("tax").alias("_t"))
@@ -211,10 +204,14 @@ def invoice_global(keys: DataFrame, orders: DataFrame, lines: DataFrame,
     outcomes = j.select("so_name", "outcome", F.when(inc, untaxed).alias("untaxed"),
                         F.when(inc, (untaxed + F.coalesce(F.col("_t"), F.lit(0))).cast("decimal(28,2)"))
                         .alias("total"))
-    headers = (included.groupBy("batch_no")
-               .agg(F.array_join(F.array_sort(F.collect_list("order_name")), POLICY.origin_separator)
-                    .alias("invoice_origin"), F.count(F.lit(1)).alias("n_orders"))
-               .select(key.alias("doc_key"), "batch_no", "invoice_origin", "n_orders",
+    # Names are joined within each range of the order first, then the few range texts one after another.
+    ranges = (included.repartitionByRange("order_name").groupBy(F.spark_partition_id().alias("_range"))
+              .agg(F.min("order_name").alias("_first"), F.count(F.lit(1)).alias("_n"),
+                   F.array_join(F.array_sort(F.collect_list("order_name")), POLICY.origin_separator).alias("_names")))
+    headers = (ranges.agg(F.array_sort(F.collect_list(F.struct("_first", "_names"))).alias("_parts"),
+                          F.sum("_n").alias("n_orders")).filter("n_orders > 0")
+               .select(key.alias("doc_key"), F.array_join("_parts._names", POLICY.origin_separator).alias("invoice_origin"),
+                       "n_orders", F.lit(run_date).alias("invoice_date"),
                        F.lit("out_invoice").alias("move_type"), F.lit("draft").alias("state"),
                        F.lit(POLICY.public_partner_id).cast("bigint").alias("partner_id"),
                        F.lit(POLICY.public_name).alias("invoice_partner_display_name")))

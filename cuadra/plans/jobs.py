@@ -360,11 +360,36 @@ def invoice_per_sku(spark: SparkSession, root: str, word: str | None = None) ->
     return invoicing.invoice_per_sku(t.sale_orders, t.order_lines, t.products, word).outcomes
 
 
-def invoice_global(spark: SparkSession, root: str, sheet: str = "global_invoice",
-                   batch_size: int | None = POLICY.batch_size) -> DataFrame:
+def invoice_global(spark: SparkSession, root: str, sheet: str = "global_invoice") -> DataFrame:
     t = Tables(spark, root)
     keys = wl.worklist_keys(t.worklists, sheet, "so_name")
-    return invoicing.invoice_global(keys, t.sale_orders, t.order_lines, batch_size).outcomes
+    return invoicing.invoice_global(keys, t.sale_orders, t.order_lines, sheet).outcomes
+
+
+def write_global_invoice(spark: SparkSession, root: str, store_path: str, sheet: str = "global_invoice",
+                         run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Stores a work list's global invoice and its lines once per run date; returns the header if it is new."""
+    t = Tables(spark, root)
+    keys = wl.worklist_keys(t.worklists, sheet, "so_name")
+    run = invoicing.invoice_global(keys, t.sale_orders, t.order_lines, sheet, run_date)
+    return DocumentStore(spark, store_path).write(run.invoices.withColumn("run_date", F.lit(run_date)), run.invoice_lines)
+
+
+def billing_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return audits.billing_gaps(t.sale_orders, t.order_lines, t.moves, t.move_lines)
+
+
+def refund_credit_balance(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    t = Tables(spark, root)
+    return audits.refund_credit_balance(t.sale_orders, t.moves, attach_refunds(spark, root, period),
+                                        settlement_refunds(spark, root, period))
+
+
+def validate_pickings(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    listed = t.picking_worklist.withColumn("sheet", F.lit("validate_pickings"))
+    return corrections.validate_pickings(listed, t.pickings).changes
 
 
 def stamp_invoices(spark: SparkSession, root: str, word: str = "walmart") -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,27 +43,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
-    """The cluster's shared folder for checkpoints and job stores (spark.checkpoint.dir).
-
-    In local mode, where this machine is the whole cluster, an unset folder is
-    replaced by a fresh temporary one; on a cluster it must be configured.
-    """
+    """The cluster's shared folder for checkpoints and job stores: spark.checkpoint.dir, else the warehouse."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path and required:
-        if spark.sparkContext.master.startswith("local"):
-            import tempfile
-            path = tempfile.mkdtemp(prefix="cuadra-local-")
-            spark.conf.set("spark.checkpoint.dir", path)
-        else:
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
-    return path
+    return path or (spark.conf.get("spark.sql.warehouse.dir") if required else None)
 
 
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder, for one run's store or checkpoint."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/cuadra-{label}-{uuid.uuid4().hex}"
-
-
-def env_partitions(default: int = 8) -> int:
-    return int(os.environ.get("CUADRA_SHUFFLE_PARTITIONS", default))

@@ -43,7 +43,10 @@ class DocumentStore:
     def lines(self) -> DataFrame | None:
         if not path_exists(self.spark, self.lines_path):
             return None
-        return self.spark.read.parquet(self.lines_path)
+        # Lines of a write that stopped before its headers were stored don't count.
+        stored = self.headers()
+        lines = self.spark.read.parquet(self.lines_path)
+        return lines.limit(0) if stored is None else lines.join(stored.select("doc_key", "write_id"), ["doc_key", "write_id"], "left_semi")
 
     def missing(self, headers: DataFrame) -> DataFrame:
         """Headers whose doc_key is not stored yet."""
@@ -61,10 +64,12 @@ class DocumentStore:
         new = self.missing(headers)
         if run_date_col not in new.columns:
             raise ValueError("headers need a run date column")
-        staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
+        write_id = uuid.uuid4().hex
+        new = new.withColumn("write_id", F.lit(write_id))
+        staged = f"{self.path}/_staged/{write_id}"
         new.write.mode("errorifexists").parquet(staged)
         staged_df = self.spark.read.parquet(staged)
-        (lines.join(staged_df.select("doc_key", run_date_col), "doc_key")
+        (lines.join(staged_df.select("doc_key", run_date_col, "write_id"), "doc_key")
          .write.mode("append").partitionBy(run_date_col).parquet(self.lines_path))
         staged_df.write.mode("append").partitionBy(run_date_col).parquet(self.headers_path)
         return staged_df
@@ -83,7 +88,3 @@ def append_audit(rows: DataFrame, path: str) -> None:
 def write_report_csv(outcomes: DataFrame, path: str) -> None:
     """The long outcome table as CSV with a header."""
     outcomes.write.mode("overwrite").option("header", "true").csv(path)
-
-
-def count_report(outcomes: DataFrame, job_col: str = "job", outcome_col: str = "outcome") -> DataFrame:
-    return outcomes.groupBy(job_col, outcome_col).agg(F.count(F.lit(1)).alias("n"))
