@@ -76,7 +76,10 @@ class Grams:
 
 @dataclass
 class Counts:
-    """Share of each bucket in each text: text i has the entries bounds[i]:bounds[i + 1]."""
+    """Share of each bucket in each text: text i has the entries bounds[i]:bounds[i + 1].
+
+    Two bytes hold a bucket, and two its share in thousandths.
+    """
 
     bucket: np.ndarray
     share: np.ndarray
@@ -86,7 +89,7 @@ class Counts:
         sizes = np.diff(self.bounds)[texts]
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         at = np.arange(bounds[-1]) + np.repeat(self.bounds[texts] - bounds[:-1], sizes)
-        return Counts(self.bucket[at], self.share[at], bounds)
+        return Counts(self.bucket[at], self.share[at].astype(np.float32) / 1000, bounds)
 
     def times(self, table: np.ndarray) -> np.ndarray:
         """Weighted mean of the table's rows for each text."""
@@ -112,6 +115,8 @@ def labelled_sample(labels: DataFrame, label: str, per_label: int) -> DataFrame:
 
 def sample_counts(docs: DataFrame, sample: DataFrame, grams: Grams) -> tuple[Counts, np.ndarray]:
     """N-gram shares and labels of the sampled documents, on the driver; `sample` is small by its own bound."""
+    if grams.bits > 16:
+        raise ValueError("up to 16 bits are supported")
 
     def count(batches):
         for batch in batches:
@@ -119,17 +124,18 @@ def sample_counts(docs: DataFrame, sample: DataFrame, grams: Grams) -> tuple[Cou
             for text, label in zip(encoded(batch["text"]), batch["label"]):
                 bucket, n = np.unique(grams.buckets([text])[0], return_counts=True)
                 if len(bucket):
-                    rows.append((label, bucket.astype("<i4").tobytes(), (n / n.sum()).astype("<f4").tobytes()))
+                    rows.append((label, bucket.astype("<u2").tobytes(), (1000 * n / n.sum()).astype("<f2").tobytes()))
             yield pd.DataFrame(rows, columns=["label", "bucket", "share"])
 
     rows = (docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
             .select("text", "label").mapInPandas(count, "label int, bucket binary, share binary")
             .toPandas().sort_values(["label", "bucket", "share"]))
     if rows.empty:
-        return Counts(np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(1, np.int64)), np.zeros(0, np.int64)
-    bounds = np.concatenate([[0], np.cumsum([len(b) // 4 for b in rows["bucket"]])])
-    return (Counts(np.frombuffer(b"".join(rows["bucket"]), dtype="<i4"), np.frombuffer(b"".join(rows["share"]), dtype="<f4"), bounds),
-            rows["label"].to_numpy(dtype=np.int64))
+        return Counts(np.zeros(0, np.uint16), np.zeros(0, np.float16), np.zeros(1, np.int64)), np.zeros(0, np.int64)
+    bounds = np.concatenate([[0], np.cumsum([len(b) // 2 for b in rows["bucket"]])])
+    bucket = np.frombuffer(b"".join(rows.pop("bucket")), dtype="<u2")
+    share = np.frombuffer(b"".join(rows.pop("share")), dtype="<f2")
+    return Counts(bucket, share, bounds), rows["label"].to_numpy(dtype=np.int64)
 
 
 class Adagrad:
