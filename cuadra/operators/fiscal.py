@@ -49,6 +49,28 @@ def match_fiscal_docs_via(docs: DataFrame, xref: DataFrame, bridge: DataFrame |
     return j.groupBy("uuid").agg(best.alias("b")).select("uuid", "b.order_name", "b.fecha")
 
 
+def trace_fiscal_docs(docs: DataFrame, orders: DataFrame, xref: DataFrame) -> DataFrame:
+    """The sale order of each issued document, and the route its folio took to it.
+
+    Routes in order of preference: the folio is the order's reference; a cross-reference row
+    gives the order for it; another row gives it as the folio of a marketplace order that has
+    an order. Each folio is reduced to its best order before the documents are joined.
+    """
+    names = orders.select(F.col("name").alias("order_name"))
+    known = xref.select("marketplace_order_id", "order_name").distinct().join(names, "order_name", "left_semi")
+    folios = xref.select("marketplace_order_id", F.col("serie").alias("folio")).filter("folio is not null").distinct()
+    routes = (orders.select(F.col("channel_order_reference").alias("folio"), F.lit(0).alias("_route"),
+                            F.col("name").alias("order_name"))
+              .unionByName(known.select(F.col("marketplace_order_id").alias("folio"), F.lit(1).alias("_route"), "order_name"))
+              .unionByName(folios.join(known, "marketplace_order_id").select("folio", F.lit(2).alias("_route"), "order_name")))
+    best = routes.filter("folio is not null").groupBy("folio").agg(F.min(F.struct("_route", "order_name")).alias("_to"))
+    issued = docs.select(norm_uuid("uuid").alias("uuid"), "folio", "fecha").filter("uuid <> ''")
+    found = F.struct(F.coalesce("_to._route", F.lit(3)).alias("route"), "fecha", F.col("_to.order_name").alias("order_name"))
+    return (issued.join(best, "folio", "left").groupBy("uuid").agg(F.min(found).alias("_m"))
+            .select("uuid", F.element_at(F.array(*map(F.lit, ("folio", "xref", "bridge", "none"))), F.col("_m.route") + 1)
+                    .alias("route"), "_m.order_name", "_m.fecha"))
+
+
 def fiscal_docs_per_order(matches: DataFrame) -> DataFrame:
     """Per order: its docs as an array of (uuid, fecha) sorted by fecha then uuid."""
     docs = F.array_sort(F.collect_list(F.struct("fecha", "uuid")))

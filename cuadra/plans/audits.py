@@ -24,6 +24,22 @@ def reused_fiscal_uuids(moves: DataFrame) -> DataFrame:
             .filter(F.col("n_moves") >= 2))
 
 
+def reconcile_fiscal_docs(docs: DataFrame, moves: DataFrame, tol=POLICY.tolerance) -> DataFrame:
+    """Issued fiscal documents against posted invoices and credit notes, one row per UUID of either side."""
+    issued = (docs.select(norm_uuid("uuid").alias("uuid"), "total", "estatus").filter("uuid <> ''").groupBy("uuid")
+              .agg(F.max("total").alias("issued_total"),
+                   F.coalesce(F.max(F.col("estatus") == "Cancelado"), F.lit(False)).alias("_cancelled")))
+    booked = (moves.filter(F.col("move_type").isin("out_invoice", "out_refund") & (F.col("state") == "posted"))
+              .select(norm_uuid("l10n_mx_edi_cfdi_uuid").alias("uuid"), "amount_total").filter("uuid <> ''").groupBy("uuid")
+              .agg(F.sum("amount_total").cast("decimal(28,2)").alias("booked_total"), F.count(F.lit(1)).alias("_n")))
+    n = F.coalesce("_n", F.lit(0))
+    status = (F.when(F.col("_cancelled").isNull(), "not_issued").when(F.col("_cancelled") & (n > 0), "cancelled_but_booked")
+              .when(F.col("_cancelled"), "ok").when(n == 0, "not_booked")
+              .when(F.abs(F.col("issued_total") - F.col("booked_total")) > F.lit(tol), "amount_differs").otherwise("ok"))
+    return issued.join(booked, "uuid", "full").select("uuid", status.alias("status"), "issued_total", "booked_total",
+                                                      n.alias("n_moves"))
+
+
 def over_credited_invoices(moves: DataFrame, tol=1) -> DataFrame:
     """Invoices whose live credit notes add up to more than the invoice plus the tolerance."""
     notes = moves.filter((F.col("move_type") == "out_refund") & (F.col("state") != "cancel")

@@ -21,7 +21,7 @@ from cuadra.plans.credit_notes import CreditInputs
 from cuadra.policy import DEFAULT_PERIOD, POLICY, RUN_DATE, Period
 from cuadra.session import new_work_path
 from cuadra.sources import ingest, worklists as wl
-from cuadra.sources.sinks import DocumentStore
+from cuadra.sources.sinks import DocumentStore, append_audit, write_report_csv, write_snapshot
 from cuadra.sources.tables import Tables
 from cuadra.streaming import fiscal_docs as fiscal_stream
 from cuadra.streaming import refunds as refund_stream
@@ -269,6 +269,16 @@ def over_credited_invoices(spark: SparkSession, root: str) -> DataFrame:
     return audits.over_credited_invoices(Tables(spark, root).moves)
 
 
+def reconcile_fiscal_docs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return audits.reconcile_fiscal_docs(t.fiscal_docs, t.moves)
+
+
+def trace_fiscal_docs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fiscal.trace_fiscal_docs(t.fiscal_docs, t.sale_orders, t.order_xref)
+
+
 def reused_fiscal_uuids(spark: SparkSession, root: str) -> DataFrame:
     return audits.reused_fiscal_uuids(Tables(spark, root).moves)
 
@@ -414,7 +424,6 @@ def run_report(spark: SparkSession, root: str, csv_path: str | None = None,
     glob = invoicing.invoice_global(keys, t.sale_orders, t.order_lines).outcomes
     report = audits.run_report(daily, units, glob)
     if csv_path:
-        from cuadra.sources.sinks import write_report_csv
         write_report_csv(report, csv_path)
     return report
 
@@ -460,6 +469,36 @@ def apply_move_changes(spark: SparkSession, root: str, run_date: dt.date = RUN_D
         "id", "state", "invoice_date", "invoice_payment_term_id")
 
 
+def apply_edi_repair(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Writes the fiscal status table and the moves anew after the repair, and the invoices without an attachment.
+
+    Returns the new status table; old_id is NULL on the rows that the repair added.
+    """
+    t = Tables(spark, root)
+    out = (out_root or new_work_path(spark, "edi-repair")).rstrip("/")
+    changes = corrections.repair_edi(t.worklists, t.moves, t.attachments).changes
+    repaired = corrections.with_legacy_edi(changes, t.edi_docs)
+    top = t.edi_docs.agg(F.max("id").alias("m")).first()["m"] or 0
+    # A repair adds one row per move, so the move's id keeps the new ids apart.
+    rows = corrections.repaired_edi_docs(t.edi_docs, repaired).withColumns(
+        {"old_id": F.col("id"), "id": F.coalesce("id", F.col("move_id") + F.lit(top))})
+    written = write_snapshot(rows, f"{out}/edi_docs")
+    write_snapshot(corrections.repaired_moves(t.moves, repaired), f"{out}/moves")
+    write_report_csv(changes.filter(F.col("outcome") == "no_attachment").select("record_id", "outcome"), f"{out}/report")
+    return written.select("old_id", "move_id", "edi_format_id", "attachment_id", "state")
+
+
+def apply_journal_redating(spark: SparkSession, root: str, out_root: str | None = None,
+                           new_date: dt.date = dt.date(2024, 6, 28)) -> DataFrame:
+    """Writes the journal and the moves anew after the re-dating; returns each account's monthly totals before and after."""
+    t = Tables(spark, root)
+    out = (out_root or new_work_path(spark, "journal")).rstrip("/")
+    listed = corrections.redate_journal(t.worklists, t.moves, t.move_lines, new_date).audit
+    lines = write_snapshot(corrections.redated_lines(t.move_lines, listed), f"{out}/move_lines")
+    write_snapshot(corrections.redated_moves(t.moves, listed), f"{out}/moves")
+    return corrections.monthly_totals(lines)
+
+
 def split_worklist_batches(spark: SparkSession, root: str, batch_size: int = POLICY.batch_size) -> DataFrame:
     return wl.split_worklist_batches(Tables(spark, root).worklists, batch_size)
 
@@ -523,7 +562,6 @@ def apply_corrections(spark: SparkSession, root: str, out_root: str, run_date: d
     before-images are appended to `qty_log`, and the outcome report goes to
     `report` as CSV. Returns the report rows (job, key, outcome).
     """
-    from cuadra.sources.sinks import append_audit, write_report_csv, write_snapshot
     t = Tables(spark, root)
     out = out_root.rstrip("/")
     red = corrections.redate_drafts(t.worklists, t.moves, run_date).changes

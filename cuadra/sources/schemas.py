@@ -50,6 +50,7 @@ SCHEMAS: dict[str, str] = {
     "attachments": (
         "id bigint, name string, res_model string, res_id bigint, mimetype string, datas binary, "
         "create_date timestamp_ntz"),
+    "order_xref": "marketplace_order_id string, order_name string, serie string",
     "worklists": "sheet string, row_num int, so_name string, record_id bigint",
     # Tables the jobs write and later read back.
     "edi_docs": "id bigint, move_id bigint, edi_format_id bigint, edi_format_name string, attachment_id bigint, state string",

@@ -86,5 +86,5 @@ def append_audit(rows: DataFrame, path: str) -> None:
 
 
 def write_report_csv(outcomes: DataFrame, path: str) -> None:
-    """The long outcome table as CSV with a header."""
-    outcomes.write.mode("overwrite").option("header", "true").csv(path)
+    """The long outcome table as CSV with a header, in a new folder."""
+    outcomes.write.mode("errorifexists").option("header", "true").csv(path)
