@@ -21,13 +21,20 @@ def explode_units(lines: DataFrame) -> DataFrame:
     counted = unit_count(lines).filter(F.col("n_units") > 0)
     return counted.select(F.col("id").alias("line_id"),
                           F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n_units"))).alias("unit_no"),
-                          "order_name", "product_id", "sequence", "price_unit") \
+                          "order_name", "product_id", "sequence", "price_unit", "discount", "tax_id") \
         .withColumn("unit_no", F.col("unit_no").cast("int"))
 
 
-def pair_units_with_docs(units: DataFrame, matches: DataFrame) -> DataFrame:
-    """The order's k-th unit (by sequence, line id, unit) gets its k-th doc (by fecha, uuid)."""
+def pair_units_with_docs(units: DataFrame, matches: DataFrame, billed: DataFrame | None = None) -> DataFrame:
+    """The order's k-th unit (by sequence, line id, unit) gets its k-th doc (by fecha, uuid).
+
+    With billed units (line_id, unit_no), only the others are paired; they keep their number k.
+    """
     u = units.join(matches.select("order_name").distinct(), "order_name", "left_semi")
     u = grouped_rank(u, ["order_name"], ["sequence", "line_id", "unit_no"], "k")
     d = grouped_rank(matches.select("order_name", "uuid", "fecha"), ["order_name"], ["fecha", "uuid"], "k")
-    return u.join(d, ["order_name", "k"], "left").withColumn("k", F.col("k").cast("int"))
+    if billed is None:
+        return u.join(d, ["order_name", "k"], "left").withColumn("k", F.col("k").cast("int"))
+    u = grouped_rank(u.join(billed, ["line_id", "unit_no"], "left_anti"), ["order_name"], ["k"], "_place")
+    return (u.join(d.withColumnRenamed("k", "_place"), ["order_name", "_place"], "left").drop("_place")
+            .withColumn("k", F.col("k").cast("int")))

@@ -56,7 +56,7 @@ def _invoice_header(orders: DataFrame) -> DataFrame:
         "payment_term_id", "reference", "transaction_ids")
 
 
-def _lines_out(lines: DataFrame, qty: Column, key: Column) -> DataFrame:
+def _lines_out(lines: DataFrame, qty: Column, key: Column, *more: str) -> DataFrame:
     """Invoice lines copied from order lines: first tax only, linked back to the order line."""
     untaxed = line_untaxed(qty, F.col("price_unit"), F.col("discount"))
     first_tax = F.slice(F.coalesce(F.col("tax_id"), F.array().cast("array<bigint>")), 1, 1)
@@ -65,21 +65,28 @@ def _lines_out(lines: DataFrame, qty: Column, key: Column) -> DataFrame:
         F.col("product_uom").alias("product_uom_id"), qty.cast("decimal(18,4)").alias("quantity"),
         "price_unit", "discount", "analytic_tag_ids", first_tax.alias("tax_ids"),
         F.array(F.col("id")).alias("sale_line_ids"), untaxed.alias("untaxed"),
-        line_tax(untaxed, has_tax("tax_id")).alias("tax"))
+        line_tax(untaxed, has_tax("tax_id")).alias("tax"), *more)
 
 
 # ---------------------------------------------------------------- per unit
 
 def invoice_per_unit(orders: DataFrame, lines: DataFrame, docs: DataFrame, word: str = "walmart",
-                     guard_invoiced: bool = True) -> InvoiceRun:
+                     guard_invoiced: bool = True, billed: DataFrame | None = None) -> InvoiceRun:
     """One invoice of quantity 1 per delivered unit, each with its own fiscal document.
 
+    billed holds stored unit invoices (order_line_id, line_unit, uuid); neither their units
+    nor their documents are used again.
+
     Requests are scoped orders with at least one matched document; a rejected
     request gives one row with unit_no 0. Units beyond the documents get
     outcome no_fiscal_doc and no invoice.
     """
     scoped = scoped_orders(orders, word)
     matches = match_fiscal_docs(docs, scoped)
+    billed_units = None
+    if billed is not None:
+        matches = matches.join(billed.select("uuid"), "uuid", "left_anti")
+        billed_units = billed.select(F.col("order_line_id").alias("line_id"), F.col("line_unit").alias("unit_no"))
     requests = scoped.join(matches.select("order_name").distinct(), scoped.name == F.col("order_name"),
                            "left_semi")
     checked = requests.select(F.col("name").alias("order_name"), order_guard(requests, guard_invoiced)
@@ -92,25 +99,26 @@ def invoice_per_unit(orders: DataFrame, lines: DataFrame, docs: DataFrame, word:
     eligible = checked.filter(F.col("guard") == "eligible").select("order_name")
     units = explode_units(lines.join(eligible, "order_name", "left_semi"))
     eligible_matches = matches.join(eligible, "order_name", "left_semi")
-    paired = pair_units_with_docs(units, eligible_matches)
+    paired = pair_units_with_docs(units, eligible_matches, billed_units)
     invoiced = F.col("uuid").isNotNull()
     unit_rows = paired.select(
         "order_name", F.col("k").alias("unit_no"), F.col("line_id").alias("order_line_id"), "product_id",
         F.when(invoiced, "invoiced").otherwise("no_fiscal_doc").alias("outcome"), "uuid",
-        F.to_date("fecha").alias("invoice_date"), "price_unit")
-    outcomes = unit_rows.unionByName(rejected)
+        F.to_date("fecha").alias("invoice_date"), "price_unit", F.col("unit_no").alias("line_unit"), "discount", "tax_id")
+    outcomes = unit_rows.unionByName(rejected, allowMissingColumns=True)
     done = outcomes.filter(F.col("outcome") == "invoiced")
-    key = doc_key(F.lit("out_invoice"), F.col("order_name"), F.col("order_line_id"), F.col("unit_no"))
-    headers = (done.join(_invoice_header(orders), "order_name")
-               .select(key.alias("doc_key"), "*")
-               .withColumn("move_type", F.lit("out_invoice"))
-               .withColumn("invoice_origin", F.col("order_name"))
-               .withColumn("journal_id", F.lit(POLICY.default_journal_id))
-               .withColumn("l10n_mx_edi_cfdi_uuid", F.upper("uuid")))
+    key = doc_key(F.lit("out_invoice"), F.col("order_name"), F.col("order_line_id"), F.col("line_unit"))
+    untaxed = line_untaxed(F.lit(1), F.col("price_unit"), F.col("discount"))
+    headers = (done.join(_invoice_header(orders).drop("payment_term_id"), "order_name")
+               .select(key.alias("doc_key"), "*", F.lit("out_invoice").alias("move_type"), F.col("order_name").alias("invoice_origin"),
+                       F.lit(POLICY.default_journal_id).alias("journal_id"), F.col("uuid").alias("l10n_mx_edi_cfdi_uuid"),
+                       F.lit(POLICY.immediate_term_id).cast("bigint").alias("payment_term_id"), untaxed.alias("amount_untaxed"),
+                       (untaxed + line_tax(untaxed, has_tax("tax_id"))).alias("amount_total"))
+               .drop("discount", "tax_id"))
     ol = lines.select("id", "sequence", "display_type", "name", F.col("product_id").alias("line_product_id"),
                       "product_uom", F.col("price_unit").alias("line_price_unit"), "discount", "analytic_tag_ids",
                       "tax_id")
-    unit_lines = (done.select("order_name", "order_line_id", "unit_no").join(ol, F.col("order_line_id") == ol.id)
+    unit_lines = (done.select("order_name", "order_line_id", "line_unit").join(ol, F.col("order_line_id") == ol.id)
                   .withColumnRenamed("line_product_id", "product_id")
                   .withColumnRenamed("line_price_unit", "price_unit"))
     inv_lines = _lines_out(unit_lines, F.lit(1), key)
@@ -142,7 +150,8 @@ def invoice_per_order(orders: DataFrame, lines: DataFrame, docs: DataFrame, word
                         F.when(created, total).alias("amount_total"),
                         F.when(created, F.col("payment_term_id")).alias("payment_term_id"))
     headers = (outcomes.filter(created).join(_invoice_header(orders).drop("payment_term_id"), "order_name")
-               .select(key.alias("doc_key"), "*"))
+               .select(key.alias("doc_key"), "*", F.lit("out_invoice").alias("move_type"), F.col("order_name").alias("invoice_origin"),
+                       F.lit(POLICY.default_journal_id).alias("journal_id"), F.col("uuid").alias("l10n_mx_edi_cfdi_uuid")))
     return InvoiceRun(outcomes, headers, inv_lines)
 
 
@@ -181,8 +190,36 @@ def invoice_per_sku(orders: DataFrame, lines: DataFrame, products: DataFrame | N
     return InvoiceRun(outcomes.drop("doc_key"), headers, lines_created)
 
 
+def bill_orders_per_sku(orders: DataFrame, lines: DataFrame) -> InvoiceRun:
+    """Every order as a request: one invoice per product of a billable order, one outcome row for any other.
+
+    Lines belong to the order whose id they carry.
+    """
+    guard = order_guard(orders)
+    requests = orders.select(F.col("id").alias("order_id"), F.col("name").alias("order_name"), guard.alias("_guard"))
+    key = doc_key(F.lit("out_invoice_sku"), F.col("order_id"), F.col("product_id"), F.lit(0))
+    eligible = requests.filter(F.col("_guard") == "eligible").select("order_id")
+    billed = lines.filter(F.col("product_id").isNotNull()).join(eligible, "order_id", "left_semi")
+    inv_lines = _lines_out(billed, F.col("product_qty"), key, "order_id")
+    skus = inv_lines.groupBy("order_id", "product_id").agg(
+        F.sum("quantity").cast("decimal(28,4)").alias("quantity"), F.sum("untaxed").cast("decimal(28,2)").alias("amount_untaxed"),
+        F.sum(F.col("untaxed") + F.col("tax")).cast("decimal(28,2)").alias("amount_total"))
+    outcome = (F.when(F.col("_guard") != "eligible", F.col("_guard")).when(F.col("product_id").isNull(), "no_product")
+               .otherwise("invoiced"))
+    outcomes = requests.join(skus, "order_id", "left").select(
+        "order_id", "product_id", "order_name", outcome.alias("outcome"), "quantity", "amount_untaxed", "amount_total")
+    headers = outcomes.filter(F.col("outcome") == "invoiced").drop("outcome").join(
+        _invoice_header(orders).drop("order_name"), "order_id").select(key.alias("doc_key"), "*", F.lit("draft").alias("state"))
+    return InvoiceRun(outcomes, headers, inv_lines)
+
+
 # ---------------------------------------------------------------- global
 
+def global_key(sheet: str, run_date: dt.date) -> Column:
+    """Identity of the global invoice of a sheet and run date."""
+    return doc_key(F.lit("out_invoice_global"), F.lit(sheet), F.lit(run_date), F.lit(0))
+
+
 def invoice_global(keys: DataFrame, orders: DataFrame, lines: DataFrame, sheet: str = "global_invoice",
                    run_date: dt.date = RUN_DATE) -> InvoiceRun:
     """Every eligible order of a work list billed in one draft global invoice to the public.
@@ -194,7 +231,7 @@ def invoice_global(keys: DataFrame, orders: DataFrame, lines: DataFrame, sheet:
     checked = checked.withColumn("outcome", F.when(F.col("outcome") == "eligible", "included")
                                  .otherwise(F.col("outcome")))
     included = checked.filter(F.col("outcome") == "included").select(F.col("so_name").alias("order_name"))
-    key = doc_key(F.lit("out_invoice_global"), F.lit(sheet), F.lit(run_date), F.lit(0))
+    key = global_key(sheet, run_date)
     ol = lines.filter(F.col("product_id").isNotNull()).join(included, "order_name")
     inv_lines = _lines_out(ol, F.col("qty_delivered"), key)
     totals = inv_lines.groupBy("order_name").agg(F.sum("untaxed").alias("_u"), F.sum("tax").alias("_t"))
@@ -220,30 +257,38 @@ def invoice_global(keys: DataFrame, orders: DataFrame, lines: DataFrame, sheet:
 
 # ---------------------------------------------------------------- stamping
 
-def stamp_invoices(invoiced: DataFrame, files: DataFrame) -> DataFrame:
-    """Attach '<UUID>.xml' to each invoiced unit and mark it stamped.
+def stamped(invoices: DataFrame, files: DataFrame) -> DataFrame:
+    """Invoices with a fiscal uuid become posted and sent where their fiscal file exists; the others stay drafts.
 
-    A file belongs to a UUID when its last path part is the upper-cased UUID
-    plus '.xml'. The earliest modification_time, then smallest path, wins; the
-    bytes are joined last, only for winners.
+    A file belongs to a UUID when its last path part is the upper-cased UUID plus '.xml'.
+    The earliest modification_time, then smallest path, wins. No file content is read here.
     """
-    inv = invoiced.select("order_name", "unit_no", "uuid", "invoice_date",
-                          F.concat(F.upper(norm_uuid("uuid")), F.lit(".xml")).alias("_fname"))
-    listing = files.select("path", "modification_time", "length",
-                           F.regexp_extract("path", r"([^/]*)$", 1).alias("_base"))
-    wanted = listing.join(inv.select("_fname").distinct(), listing._base == F.col("_fname"), "left_semi")
-    best = (wanted.groupBy("_base").agg(F.min(F.struct("modification_time", "path", "length")).alias("b"))
-            .select(F.col("_base").alias("_fb"), F.col("b.path").alias("_path"), F.col("b.length").alias("_len")))
-    j = inv.join(best, inv._fname == best._fb, "left")
-    content = files.select(F.col("path").alias("_cp"), "content")
-    j = j.join(content, j._path == content._cp, "left")
-    ok = F.col("_path").isNotNull()
-    return j.select(
-        "order_name", "unit_no", "uuid", F.when(ok, "stamped").otherwise("no_file").alias("outcome"),
-        F.when(ok, F.col("_fname")).alias("attachment_name"), F.when(ok, F.col("_len")).alias("attachment_length"),
-        F.when(ok, F.col("content")).alias("content"),
-        F.when(ok, F.lit(POLICY.edi_format_id).cast("bigint")).alias("edi_format_id"),
-        F.when(ok, F.lit("sent")).alias("edi_state"),
-        F.when(ok, F.lit("posted")).otherwise(F.lit("draft")).alias("state"),
-        F.upper(norm_uuid("uuid")).alias("narration"),
+    inv = invoices.withColumn("narration", norm_uuid("uuid")).withColumn("_file", F.concat("narration", F.lit(".xml")))
+    best = (files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("_file"), "modification_time", "path", "length")
+            .join(inv.select("_file"), "_file", "left_semi")
+            .groupBy("_file").agg(F.min(F.struct("modification_time", "path", "length")).alias("_best")))
+    ok = F.col("_best").isNotNull()
+    return (inv.join(best, "_file", "left")
+            .withColumns({"attachment_name": F.when(ok, F.col("_file")), "attachment_path": F.col("_best.path"),
+                          "attachment_length": F.col("_best.length"),
+                          "edi_format_id": F.when(ok, F.lit(POLICY.edi_format_id).cast("bigint")),
+                          "edi_state": F.when(ok, "sent"), "state": F.when(ok, "posted").otherwise("draft")})
+            .drop("_file", "_best"))
+
+
+def attachments(invoices: DataFrame, files: DataFrame) -> DataFrame:
+    """The content of the stamped invoices' files: doc_key, name, content."""
+    return (invoices.select("doc_key", F.col("attachment_name").alias("name"), F.col("attachment_path").alias("path"))
+            .join(files.select("path", "content"), "path").select("doc_key", "name", "content"))
+
+
+def stamp_invoices(invoiced: DataFrame, files: DataFrame) -> DataFrame:
+    """The fiscal file and status of each invoiced unit, with the file's content."""
+    inv = stamped(invoiced.select("order_name", "unit_no", "uuid", "invoice_date"), files)
+    # Files are reduced to the chosen ones before they meet the invoices without any.
+    content = files.select(F.col("path").alias("attachment_path"), "content").join(
+        inv.select("attachment_path").filter("attachment_path is not null"), "attachment_path", "left_semi")
+    return inv.join(content, "attachment_path", "left").select(
+        "order_name", "unit_no", "uuid", F.when(F.col("attachment_path").isNotNull(), "stamped").otherwise("no_file").alias("outcome"),
+        "attachment_name", "attachment_length", "content", "edi_format_id", "edi_state", "state", "narration",
         F.lit(POLICY.immediate_term_id).cast("bigint").alias("payment_term_id"), "invoice_date")

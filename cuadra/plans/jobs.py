@@ -12,11 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.functions.text import first_int, int_list
 from cuadra.operators import fiscal, links, prices, refunds
 from cuadra.operators.units import explode_units as _explode_units
 from cuadra.operators.units import pair_units_with_docs as _pair_units
-from cuadra.plans import audits, corrections, credit_notes, invoicing
+from cuadra.plans import audits, billing, corrections, credit_notes, invoicing
 from cuadra.plans.credit_notes import CreditInputs
 from cuadra.policy import DEFAULT_PERIOD, POLICY, RUN_DATE, Period
 from cuadra.session import new_work_path
@@ -202,14 +201,14 @@ def write_credit_notes(spark: SparkSession, root: str, store_path: str, period:
                        run_date: dt.date = RUN_DATE) -> DataFrame:
     """Daily run that stores the missing notes and their lines; returns the newly stored headers."""
     run = _daily(spark, root, period, run_date)
-    return DocumentStore(spark, store_path).write(run.notes, run.note_lines)
+    return billing.store_notes(DocumentStore(spark, store_path), run.notes, run.note_lines, Tables(spark, root).moves)
 
 
 def resume_credit_notes(spark: SparkSession, root: str, store_path: str, period: Period = DEFAULT_PERIOD,
                         run_date: dt.date = RUN_DATE) -> DataFrame:
     """Reruns the daily run against a store: writes only missing notes and returns their order rows."""
     run = _daily(spark, root, period, run_date)
-    new = DocumentStore(spark, store_path).write(run.notes, run.note_lines)
+    new = billing.store_notes(DocumentStore(spark, store_path), run.notes, run.note_lines, Tables(spark, root).moves)
     return run.outcomes.join(new.select("order_name", "rule").distinct(), ["order_name", "rule"], "left_semi")
 
 
@@ -218,8 +217,8 @@ def documents_upsert(spark: SparkSession, root: str, store_path: str | None = No
     """Writes one daily run's notes twice into one store; returns the store, one row per order."""
     store = DocumentStore(spark, store_path or new_work_path(spark, "documents"))
     run = _daily(spark, root, period, run_date)
-    store.write(run.notes, run.note_lines)
-    store.write(run.notes, run.note_lines)
+    for _ in range(2):
+        billing.store_notes(store, run.notes, run.note_lines, Tables(spark, root).moves)
     return (store.headers().groupBy("order_name", "rule", "run_date")
             .agg(F.sum("amount_total").cast("decimal(28,2)").alias("note_total"))
             .select("order_name", "rule", "note_total", "run_date"))
@@ -240,29 +239,32 @@ def document_messages(spark: SparkSession, root: str, period: Period = DEFAULT_P
     return credit_notes.document_messages(run, ins.moves)
 
 
-def link_documents(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD,
+def link_documents(spark: SparkSession, root: str, store_path: str | None = None, period: Period = DEFAULT_PERIOD,
                    run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Orders that got notes: new ids added to invoice_ids, invoice_count refreshed."""
+    """Stores a daily run's notes and writes the sale orders anew with the notes' ids; returns the changed orders."""
     t = Tables(spark, root)
+    path = (store_path or new_work_path(spark, "linked")).rstrip("/")
+    store = DocumentStore(spark, f"{path}/credit_notes")
     run = _daily(spark, root, period, run_date)
-    return link_new_documents(t.sale_orders, t.moves, run.notes).select("order_name", "old_count", "invoice_count")
-
-
-def link_new_documents(orders: DataFrame, moves: DataFrame, notes: DataFrame) -> DataFrame:
-    """New ids: above every move id, in doc_key order, ranked without a single-task window."""
-    from cuadra.operators.ranks import grouped_rank
-    top = moves.agg(F.max("id").alias("m")).first()["m"] or 0
-    ranked = grouped_rank(notes.select("doc_key", "order_name").withColumn("_g", F.lit(0)), ["_g"], ["doc_key"],
-                          "_r")
-    new_ids = ranked.select("order_name", (F.col("_r") + F.lit(top)).alias("new_id"))
-    per_order = new_ids.groupBy("order_name").agg(F.collect_set("new_id").alias("new_ids"))
-    o = orders.select(F.col("name").alias("order_name"), "invoice_ids")
-    j = per_order.join(o, "order_name")
-    old = F.array_distinct(F.coalesce(int_list("invoice_ids"), F.array().cast("array<bigint>")))
-    merged = F.array_union(old, F.col("new_ids"))
-    return j.select("order_name", F.size(old).cast("int").alias("old_count"),
-                    F.size(merged).cast("int").alias("invoice_count"),
-                    F.concat(F.lit("["), F.array_join(merged, ", "), F.lit("]")).alias("invoice_ids"))
+    billing.store_notes(store, run.notes, run.note_lines, t.moves)
+    links = store.headers().select("order_name", F.col("id").alias("document_id"), F.lit("note").alias("kind"))
+    return billing.write_links(t.sale_orders, links, path).select("order_name", "old_count", "invoice_count")
+
+
+def invoicing_daily_run(spark: SparkSession, root: str, store_path: str | None = None,
+                        run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Stores a night's invoices per unit, per order and for the work list; returns one row per stored invoice."""
+    t = Tables(spark, root)
+    store = DocumentStore(spark, store_path or new_work_path(spark, "invoices"))
+    billing.daily_invoices(t, store, run_date, billing.last_id(t.moves, store))
+    return billing.stored_invoices(store)
+
+
+def billing_cycle(spark: SparkSession, root: str, store_path: str | None = None, period: Period = DEFAULT_PERIOD,
+                  run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Stores a night's invoices and credit notes and links them to their orders; returns the orders that got any."""
+    t = Tables(spark, root)
+    return billing.billing_cycle(t, (store_path or new_work_path(spark, "billing")).rstrip("/"), period, run_date)
 
 
 def over_credited_invoices(spark: SparkSession, root: str) -> DataFrame:
@@ -346,11 +348,11 @@ def invoice_per_unit_unguarded(spark: SparkSession, root: str, word: str = "walm
 
 def write_unit_invoices(spark: SparkSession, root: str, store_path: str, word: str = "walmart",
                         run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Per-unit invoicing that stores only invoices missing from the store; returns the new ones."""
+    """Per-unit invoicing of the units missing from the store, with documents it doesn't use yet; returns the new ones."""
     t = Tables(spark, root)
-    run = invoicing.invoice_per_unit(t.sale_orders, t.order_lines, t.fiscal_docs, word)
-    headers = run.invoices.withColumn("run_date", F.lit(run_date))
-    return DocumentStore(spark, store_path).write(headers, run.invoice_lines)
+    store = DocumentStore(spark, store_path)
+    run = invoicing.invoice_per_unit(t.sale_orders, t.order_lines, t.fiscal_docs, word, billed=store.headers())
+    return billing.store_invoices(store, run.invoices, run.invoice_lines, t, run_date)
 
 
 def resume_unit_invoices(spark: SparkSession, root: str, store_path: str, word: str = "walmart",
@@ -370,6 +372,18 @@ def invoice_per_sku(spark: SparkSession, root: str, word: str | None = None) ->
     return invoicing.invoice_per_sku(t.sale_orders, t.order_lines, t.products, word).outcomes
 
 
+def invoice_per_sku_outcomes(spark: SparkSession, root: str, store_path: str | None = None,
+                             run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Stores one draft invoice per order and SKU with its lines, and a report; returns the outcome of every order."""
+    t = Tables(spark, root)
+    store = DocumentStore(spark, store_path or new_work_path(spark, "sku-invoices"))
+    run = invoicing.bill_orders_per_sku(t.sale_orders, t.order_lines)
+    store.write(run.invoices.withColumn("run_date", F.lit(run_date)), run.invoice_lines.drop("order_id"),
+                ids_above=billing.last_id(t.moves, store))
+    billing.write_run_report(run.outcomes.select("order_name", "outcome").distinct(), store.path, run_date)
+    return run.outcomes
+
+
 def invoice_global(spark: SparkSession, root: str, sheet: str = "global_invoice") -> DataFrame:
     t = Tables(spark, root)
     keys = wl.worklist_keys(t.worklists, sheet, "so_name")

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.operators.ranks import grouped_rank
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -41,12 +43,21 @@ class DocumentStore:
         return self.spark.read.parquet(self.headers_path)
 
     def lines(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.lines_path):
+        return self.part("lines")
+
+    def part(self, name: str) -> DataFrame | None:
+        """A table of the documents' parts, such as their lines."""
+        if not path_exists(self.spark, f"{self.path}/{name}"):
             return None
-        # Lines of a write that stopped before its headers were stored don't count.
+        # Parts of a write that stopped before its headers were stored don't count.
+        stored = self.headers()
+        rows = self.spark.read.parquet(f"{self.path}/{name}")
+        return rows.limit(0) if stored is None else rows.join(stored.select("doc_key", "write_id"), ["doc_key", "write_id"], "left_semi")
+
+    def top_id(self) -> int:
+        """The largest id of a stored document, 0 without any."""
         stored = self.headers()
-        lines = self.spark.read.parquet(self.lines_path)
-        return lines.limit(0) if stored is None else lines.join(stored.select("doc_key", "write_id"), ["doc_key", "write_id"], "left_semi")
+        return 0 if stored is None else stored.agg(F.max("id").alias("m")).first()["m"] or 0
 
     def missing(self, headers: DataFrame) -> DataFrame:
         """Headers whose doc_key is not stored yet."""
@@ -55,22 +66,28 @@ class DocumentStore:
             return headers
         return headers.join(stored.select("doc_key"), "doc_key", "left_anti")
 
-    def write(self, headers: DataFrame, lines: DataFrame, run_date_col: str = "run_date") -> DataFrame:
+    def write(self, headers: DataFrame, lines: DataFrame, run_date_col: str = "run_date",
+              ids_above: int | None = None, **parts: DataFrame) -> DataFrame:
         """Appends only new documents; returns the headers that were new.
 
-        The new headers are written first and read back, so their lines are
-        chosen from exactly what was stored.
+        The new headers are staged first and read back, so their lines and other parts
+        are chosen from exactly what is stored. Parts name their document by doc_key.
+        With `ids_above`, new documents are numbered from there on, and their parts
+        carry the number as document_id.
         """
         new = self.missing(headers)
         if run_date_col not in new.columns:
             raise ValueError("headers need a run date column")
         write_id = uuid.uuid4().hex
         new = new.withColumn("write_id", F.lit(write_id))
+        if ids_above is not None:
+            new = grouped_rank(new, [], ["doc_key"], "id").withColumn("id", F.col("id") + F.lit(ids_above))
         staged = f"{self.path}/_staged/{write_id}"
         new.write.mode("errorifexists").parquet(staged)
         staged_df = self.spark.read.parquet(staged)
-        (lines.join(staged_df.select("doc_key", run_date_col, "write_id"), "doc_key")
-         .write.mode("append").partitionBy(run_date_col).parquet(self.lines_path))
+        keys = staged_df.select("doc_key", run_date_col, "write_id", *([] if ids_above is None else [F.col("id").alias("document_id")]))
+        for name, rows in {"lines": lines, **parts}.items():
+            rows.join(keys, "doc_key").write.mode("append").partitionBy(run_date_col).parquet(f"{self.path}/{name}")
         staged_df.write.mode("append").partitionBy(run_date_col).parquet(self.headers_path)
         return staged_df
 
