@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.llm.tables import kept
+
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -134,7 +136,9 @@ def write_archives(pages: DataFrame, path: str, rule: ArchiveRule = ArchiveRule(
     """
     payloads = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce("html", F.lit("")).alias("html"))
     payloads = payloads.withColumn("digest", F.sha1(F.encode("html", "UTF-8")))
-    holders = payloads.groupBy("digest").agg(F.max("page_id").alias("holder"))
+    # Kept apart from its grouping, this table lets Spark split the pages of a payload that very many share.
+    repeated = payloads.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("holder"))
+    holders = kept(repeated.filter("first < holder").select("digest", "holder"), "repeated-payloads")
     refers = (F.octet_length("html") >= rule.least_repeated) & (F.col("page_id") < F.col("holder"))
 
     def write(batches):
@@ -144,7 +148,7 @@ def write_archives(pages: DataFrame, path: str, rule: ArchiveRule = ArchiveRule(
                 record(None if i is pd.NA else int(i), url, html.encode("utf-8", "surrogatepass"), None if r is pd.NA else int(r))
                 for i, url, html, r in zip(ids, batch["url"], batch["html"], refers_to)]})
 
-    members = (payloads.join(holders, "digest").select("page_id", "url", "html", F.when(refers, F.col("holder")).alias("refers_to"))
+    members = (payloads.join(holders, "digest", "left").select("page_id", "url", "html", F.when(refers, F.col("holder")).alias("refers_to"))
                .mapInPandas(write, "member binary"))
     # The writer copies a text's bytes as they are, so members reach any storage that Spark can write to.
     (members.select(F.col("member").cast("string").alias("value")).write
