@@ -22,10 +22,6 @@ def in_period(c: Column | str, period: Period) -> Column:
     return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
 
 
-def date_in_period(c: Column | str, period: Period) -> Column:
-    return _col(c).between(F.lit(period.start), F.lit(period.end))
-
-
 def near(a: Column, b: Column, tol=POLICY.tolerance) -> Column:
     """|a - b| < tol."""
     return F.abs(a - b) < F.lit(tol)

@@ -9,10 +9,11 @@ are one row per (partition, group), far smaller than the data.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadra.sources.shared import materialize
+
 
 def grouped_rank(df: DataFrame, group_cols: list[str], order_cols: list[str], out_col: str = "rank",
                  num_partitions: int | None = None) -> DataFrame:
@@ -21,13 +22,11 @@ def grouped_rank(df: DataFrame, group_cols: list[str], order_cols: list[str], ou
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(group_cols) + list(order_cols)
     # Both uses below must see the same range boundaries and row positions, so the
-    # positioned rows are kept once (memory, spilling to disk) rather than trusting
-    # the planner to share one exchange. A lost block is rebuilt from the same
-    # shuffle output, and the total order makes its positions identical.
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    # positioned rows are written once.
+    ranged = materialize(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33)),
+                         "ranked-rows")
     stats = ranged.groupBy("_pid", *group_cols).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")

@@ -71,6 +71,15 @@ def pack_level(pairs: DataFrame) -> DataFrame:
     return pairs.filter(F.col("pack_id").isNotNull() & (F.col("pack_id") != NO_PACK))
 
 
+def both_levels(pairs: DataFrame) -> DataFrame:
+    """Pairs with `level` (order or pack) and `ref_key`, its id, in place of the two ids."""
+    single = F.col("pack_id") == NO_PACK
+    return (pairs.filter(F.col("pack_id").isNotNull())
+            .withColumn("level", F.when(single, "order").otherwise("pack"))
+            .withColumn("ref_key", F.when(single, F.col("order_id")).otherwise(F.col("pack_id")))
+            .drop("order_id", "pack_id"))
+
+
 def refunds_by_order(payments: DataFrame, items: DataFrame, period: Period) -> DataFrame:
     """Refund totals per marketplace order that is not in a pack."""
     return _roll_up(order_level(refund_pairs(payments, items, period)), ["order_id"])
@@ -83,12 +92,8 @@ def refunds_by_pack(payments: DataFrame, items: DataFrame, period: Period) -> Da
 
 def refunds_by_sku(payments: DataFrame, items: DataFrame, period: Period) -> DataFrame:
     """Refund totals per order or pack and SKU, with the refund to unit-price ratio."""
-    pairs = refund_pairs(payments, items, period)
-    by_order = (order_level(pairs).withColumn("level", F.lit("order"))
-                .withColumnRenamed("order_id", "ref_key").drop("pack_id"))
-    by_pack = (pack_level(pairs).withColumn("level", F.lit("pack"))
-               .withColumnRenamed("pack_id", "ref_key").drop("order_id"))
-    rolled = _roll_up(by_order.unionByName(by_pack), ["level", "ref_key", "sku_id"], with_price=True)
+    pairs = both_levels(refund_pairs(payments, items, period))
+    rolled = _roll_up(pairs, ["level", "ref_key", "sku_id"], with_price=True)
     ratio = F.try_divide(F.col("refunded").cast("double"), F.col("unit_price_sum").cast("double"))
     ratio = F.when(F.col("unit_price_sum") != 0, ratio)
     return (rolled.withColumn("ratio", ratio)
@@ -114,22 +119,21 @@ def settlement_refunds(settlements: DataFrame, period: Period) -> DataFrame:
             .agg(F.sum("refund").cast(SUM).alias("refunded"), F.max("day").alias("refund_date")))
 
 
-def attach_refunds(orders: DataFrame, by_order: DataFrame, by_pack: DataFrame,
-                   carry: list[str] | None = None) -> DataFrame:
+def attach_refunds(orders: DataFrame, totals: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Sale orders with an order-level or pack-level refund; the order level wins.
 
-    Values are taken whole from the winning level, never mixed. `carry` names
-    extra order columns to keep on each row.
+    `totals` has one row per level and ref_key. Values are taken whole from the
+    winning level, never mixed. `carry` names extra order columns to keep on each row.
     """
     carry = list(carry or [])
-    o = by_order.select(F.col("order_id").alias("o_key"), F.col("refunded").alias("o_refunded"),
-                        F.col("shipping").alias("o_shipping"), F.col("last_refund").alias("o_last"))
-    p = by_pack.select(F.col("pack_id").alias("p_key"), F.col("refunded").alias("p_refunded"),
-                       F.col("shipping").alias("p_shipping"), F.col("last_refund").alias("p_last"))
+    # Level and id make one text key. A filter on the level would give each join its own scan and
+    # aggregation of the totals; this way both read the same exchange.
+    keyed = totals.select(F.concat("level", F.lit(":"), "ref_key").alias("key"), "refunded", "shipping", "last_refund")
+    o, p = (keyed.select(*[F.col(c).alias(f"{side}_{c}") for c in keyed.columns]) for side in "op")
     so = (orders.select(F.col("name").alias("order_name"), "channel_order_id", "yuju_pack_id", *carry)
           .filter(F.col("channel_order_id").isNotNull() | F.col("yuju_pack_id").isNotNull()))
-    joined = (so.join(o, so.channel_order_id == o.o_key, "left")
-              .join(p, so.yuju_pack_id == p.p_key, "left")
+    joined = (so.join(o, F.concat(F.lit("order:"), so.channel_order_id) == o.o_key, "left")
+              .join(p, F.concat(F.lit("pack:"), so.yuju_pack_id) == p.p_key, "left")
               .filter(F.col("o_key").isNotNull() | F.col("p_key").isNotNull()))
     is_order = F.col("o_key").isNotNull()
     refunded = F.when(is_order, F.col("o_refunded")).otherwise(F.col("p_refunded"))
@@ -140,17 +144,15 @@ def attach_refunds(orders: DataFrame, by_order: DataFrame, by_pack: DataFrame,
         refunded.cast(SUM).alias("refunded"),
         shipping.cast(SUM).alias("shipping"),
         (refunded - shipping).cast(SUM).alias("net"),
-        F.when(is_order, F.col("o_last")).otherwise(F.col("p_last")).alias("last_refund"),
+        F.when(is_order, F.col("o_last_refund")).otherwise(F.col("p_last_refund")).alias("last_refund"),
         *carry)
 
 
 def marketplace_refunds(orders: DataFrame, payments: DataFrame, items: DataFrame, period: Period,
                         carry: list[str] | None = None) -> DataFrame:
     """attach_refunds over the period's payment refunds."""
-    pairs = refund_pairs(payments, items, period)
-    by_order = _roll_up(order_level(pairs), ["order_id"])
-    by_pack = _roll_up(pack_level(pairs), ["pack_id"])
-    return attach_refunds(orders, by_order, by_pack, carry)
+    totals = _roll_up(both_levels(refund_pairs(payments, items, period)), ["level", "ref_key"])
+    return attach_refunds(orders, totals, carry)
 
 
 def refunds_by_status(payments: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cuadra.functions.text import int_list, norm_uuid
 from cuadra.plans import credit_notes, invoicing
 from cuadra.policy import Period
+from cuadra.sources.shared import materialize
 from cuadra.sources.sinks import DocumentStore, write_report_csv, write_snapshot
 from cuadra.sources.tables import Tables
 from cuadra.sources.worklists import worklist_keys
@@ -30,7 +31,7 @@ def store_invoices(store: DocumentStore, invoices: DataFrame, lines: DataFrame,
                    ids_above: int | None = None, **parts: DataFrame) -> DataFrame:
     """Stores the missing invoices with their lines, fiscal files and fiscal status rows, and returns them."""
     # Lines, files and status rows all start from these headers, so they are computed once.
-    headers = credit_notes.materialize(invoicing.stamped(invoices, t.fiscal_files).withColumn("run_date", F.lit(run_date)), "new-invoices")
+    headers = materialize(invoicing.stamped(invoices, t.fiscal_files).withColumn("run_date", F.lit(run_date)), "new-invoices")
     sent = headers.filter("edi_state is not null").select("doc_key", "edi_format_id", F.col("edi_state").alias("state"))
     return store.write(headers, lines, ids_above=last_id(t.moves, store) if ids_above is None else ids_above,
                        attachments=invoicing.attachments(headers, t.fiscal_files), edi_docs=sent, **parts)
@@ -50,10 +51,10 @@ def daily_invoices(t: Tables, store: DocumentStore, run_date: dt.date, ids_above
         orders = _unbilled(orders, linked)
 
     units = invoicing.invoice_per_unit(unit_orders, t.order_lines, docs, billed=billed)
-    unit_headers = credit_notes.materialize(units.invoices.withColumn("kind", F.lit("unit")), "unit-invoices")
+    unit_headers = materialize(units.invoices.withColumn("kind", F.lit("unit")), "unit-invoices")
     rest = _unbilled(orders, unit_headers)
     per_order = invoicing.invoice_per_order(rest, t.order_lines, _unused(docs, unit_headers))
-    order_headers = credit_notes.materialize(per_order.invoices.withColumn("kind", F.lit("order")), "order-invoices")
+    order_headers = materialize(per_order.invoices.withColumn("kind", F.lit("order")), "order-invoices")
     listed = invoicing.invoice_global(worklist_keys(t.worklists, sheet, "so_name"), _unbilled(rest, order_headers),
                                       t.order_lines, sheet, run_date)
     included = listed.outcomes.filter(F.col("outcome") == "included")

@@ -9,8 +9,7 @@ Every refunded order is paired once with the moves that may have billed it:
 Both pair tables carry the refund (R), its net of shipping (N), the order
 total (O), the invoice total (I), the invoice header, and the recheck flags
 (is the order an item of the invoice's origin; does a live refund name the
-order). They are built once, kept in executor memory with spill to disk, and
-every rule is a filter over one of them:
+order). They are built once, and every rule is a filter over one of them:
 
 | rule | pairs | source | amount test |
 |---|---|---|---|
@@ -32,7 +31,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +42,7 @@ from cuadra.operators.links import (credit_note_origins, flag_origin_membership,
 from cuadra.operators.prices import first_line_price, single_product_orders, sku_unit_prices
 from cuadra.operators.refunds import marketplace_refunds, refunds_by_sku, settlement_refunds
 from cuadra.policy import DEFAULT_PERIOD, POLICY, RUN_DATE, Period
+from cuadra.sources.shared import materialize, materialize_union
 from cuadra.sources.tables import Tables
 
 FULL_RULES = ("credit_full_individual_payments", "credit_full_global_payments",
@@ -91,9 +90,9 @@ class CreditInputs:
     settlements: DataFrame
     period: Period = DEFAULT_PERIOD
     run_date: dt.date = RUN_DATE
-    # Keep the shared intermediates (refund facts, pair tables, SKU matches) in
-    # executor memory with spill to disk: they hold one row per refunded order,
-    # small next to the inputs, and every rule reads them.
+    # Write the shared intermediates (refund facts, pair tables, SKU matches) to the
+    # shared folder once: they hold one row per refunded order, small next to the
+    # inputs, and every rule reads them.
     persist: bool = True
     _memo: dict = field(default_factory=dict, repr=False)
 
@@ -106,11 +105,11 @@ class CreditInputs:
 
     def derived(self, key: str, build) -> DataFrame:
         if key not in self._memo:
-            self._memo[key] = self.keep(build())
+            self._memo[key] = self.keep(build(), key)
         return self._memo[key]
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+    def keep(self, df: DataFrame, label: str) -> DataFrame:
+        return materialize(df, label.replace("_", "-")) if self.persist else df
 
     def credit_note_origins(self) -> DataFrame:
         return self.derived("cn_origins", lambda: credit_note_origins(self.moves))
@@ -274,14 +273,12 @@ def refund_sku_matches(ins: CreditInputs) -> DataFrame:
 
 def _refund_sku_matches(ins: CreditInputs) -> DataFrame:
     sku = refunds_by_sku(ins.payments, ins.items, ins.period).select("level", "ref_key", "sku_id", "refunded")
-    o = ins.orders.select(F.col("name").alias("order_name"), "channel_order_id", "yuju_pack_id")
-    by_order = (o.join(sku.filter(F.col("level") == "order"), o.channel_order_id == sku.ref_key)
-                .select("order_name", "sku_id", "refunded"))
-    pack_sku = sku.filter(F.col("level") == "pack")
-    by_pack = (o.join(pack_sku, o.yuju_pack_id == pack_sku.ref_key)
-               .select("order_name", "sku_id", "refunded")
-               .join(by_order.select("order_name"), "order_name", "left_anti"))
-    refunds = by_order.unionByName(by_pack)
+    keys = F.array(F.struct(F.lit("order").alias("level"), F.col("channel_order_id").alias("ref_key")),
+                   F.struct(F.lit("pack").alias("level"), F.col("yuju_pack_id").alias("ref_key")))
+    o = ins.orders.select(F.col("name").alias("order_name"), F.inline(keys))
+    winner = F.min("level").over(Window.partitionBy("order_name"))  # "order" sorts before "pack"
+    refunds = (o.join(sku, ["level", "ref_key"]).withColumn("_winner", winner)
+               .filter(F.col("level") == F.col("_winner")).select("order_name", "sku_id", "refunded"))
     refunded_lines = ins.lines.join(refunds.select("order_name"), "order_name", "left_semi")
     prices = sku_unit_prices(refunded_lines, ins.products)
     j = refunds.join(prices, (refunds.order_name == prices.order_name) & (refunds.sku_id == prices.default_code))
@@ -377,7 +374,7 @@ def reverse_invoices(rule: str, candidates: DataFrame, ins: CreditInputs,
         F.when(created, F.col("inv_partner_id")).alias("partner_id"),
         F.when(created, F.col("inv_team_id")).alias("team_id"),
         F.when(created, F.col("inv_untaxed")).alias("amount_untaxed"),
-        F.when(created, F.col("inv_total")).alias("amount_total")))
+        F.when(created, F.col("inv_total")).alias("amount_total")), rule)
     notes = _notes_from(out, rule, ins.run_date)
     summary = _summary(out, rule, F.sum(F.when(F.col("outcome") == "created", F.col("amount_total")))
                        .cast("decimal(28,2)"))
@@ -419,7 +416,7 @@ def order_line_note(rule: str, candidates: DataFrame, ins: CreditInputs) -> Cred
         F.when(created, F.col("inv_partner_id")).alias("partner_id"),
         F.when(created, F.col("order_team_id")).alias("team_id"),
         F.when(created, untaxed).alias("amount_untaxed"),
-        F.when(created, total).alias("amount_total")))
+        F.when(created, total).alias("amount_total")), rule)
     notes = _notes_from(out, rule, ins.run_date)
     keyed = lines.join(notes.select("doc_key", F.col("order_name").alias("_n")), lines.order_name == F.col("_n"))
     note_lines = keyed.select(
@@ -456,7 +453,7 @@ def partial_note(rule: str, rows: DataFrame, ins: CreditInputs) -> CreditRun:
         F.when(created, F.col("_note_total")).alias("note_total"),
         F.col("inv_journal_id").alias("journal_id"), F.col("inv_partner_id").alias("partner_id"),
         F.col("order_team_id").alias("team_id"), F.col("_note_untaxed").alias("amount_untaxed"),
-        F.col("_note_total").alias("amount_total")))
+        F.col("_note_total").alias("amount_total")), rule)
     notes = _notes_from(out.dropDuplicates(["order_name"]), rule, ins.run_date)
     # Name and first tax come from the order's first line with the product.
     sold = (ins.lines.filter(F.col("product_id").isNotNull()).groupBy("order_name", "product_id")
@@ -490,30 +487,6 @@ def candidate_orders(rule: str, ins: CreditInputs) -> DataFrame:
     return partial_candidates(rule, ins, priced=False).select("order_name").distinct()
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Writes a small table to the session's shared folder and reads it back.
-
-    Cuts the lineage of a result that later plans reuse; a lost executor
-    cannot lose it, and each reuse scans a few files instead of re-planning.
-    """
-    return materialize_union([df], label)
-
-
-def materialize_union(parts: list[DataFrame], label: str) -> DataFrame:
-    """Writes each part, in turn, into one folder of the shared folder and reads the folder back.
-
-    Each part runs as its own moderate job. One plan unioning all of them
-    would be re-optimized after every one of its many stages, at a cost that
-    grows with the square of the plan's size.
-    """
-    from cuadra.session import new_work_path
-    spark = parts[0].sparkSession
-    path = new_work_path(spark, label)
-    for part in parts:
-        part.write.mode("append").parquet(path)
-    return spark.read.schema(parts[0].schema).parquet(path)
-
-
 @dataclass
 class DailyRun:
     """One run of every rule: one outcome row per order, and the notes of the chosen rules."""

@@ -524,24 +524,35 @@ def worklist_unknown_keys(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_settlements(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_settlements(Tables(spark, root).settlements).valid
+def ingest_settlements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores valid settlement rows by month and rejected ones with their reason; returns the valid rows."""
+    typed = ingest.ingest_settlements(Tables(spark, root).settlements)
+    return ingest.stored(typed, out or new_work_path(spark, "settlements"), {"month": F.date_format("fecha_date", "yyyy-MM")})
 
 
-def ingest_payments(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_payments(Tables(spark, root).payments).valid
+def ingest_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores valid payments by day and rejected ones with their reason; returns the valid rows."""
+    typed = ingest.ingest_payments(Tables(spark, root).payments)
+    return ingest.stored(typed, out or new_work_path(spark, "payments"), {"pay_day": F.col("pay_day")})
 
 
-def ingest_order_items(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_order_items(Tables(spark, root).order_items).valid
+def ingest_order_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores all items with their checks, and those without an order or SKU once more by themselves; returns all."""
+    typed = ingest.ingest_order_items(Tables(spark, root).order_items)
+    return ingest.stored(typed, out or new_work_path(spark, "order-items"))
 
 
 def ingest_sale_orders(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_sale_orders(Tables(spark, root).sale_orders).valid
 
 
-def ingest_fiscal_files(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_fiscal_files(Tables(spark, root).fiscal_files)[0]
+def ingest_fiscal_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One file per fiscal UUID; files that aren't fiscal and UUIDs with several files are reported as CSV."""
+    files, skipped, repeated = ingest.ingest_fiscal_files(Tables(spark, root).fiscal_files)
+    out = (out or new_work_path(spark, "fiscal-files")).rstrip("/")
+    write_report_csv(skipped, f"{out}/skipped")
+    write_report_csv(repeated, f"{out}/repeated")
+    return files
 
 
 # ---------------------------------------------------------------- streams

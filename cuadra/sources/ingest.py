@@ -1,14 +1,14 @@
 """Typing and validation of raw marketplace and ERP rows before any reconciliation.
 
 Each function returns the valid rows and, where rows can be rejected, the
-quarantined rows with a reason; `write_*` helpers store them partitioned.
+quarantined rows with a reason; `stored` writes both.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.functions.text import first_int, id_text_ok, int_list, parse_dmy, strip_ws
@@ -75,11 +75,14 @@ def ingest_fiscal_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
     return fiscal_files_by_uuid(files)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).partitionBy(partition_col).parquet(path)
+def stored(ing: Ingested, path: str, folders: dict[str, Column] | None = None) -> DataFrame:
+    """Writes the rows to `path`/valid and `path`/quarantine, both new, and returns the valid ones read back.
 
-
-def write_settlements(ing: Ingested, valid_path: str, quarantine_path: str) -> None:
-    """Valid rows partitioned by month of fecha_date; quarantined rows with their reason."""
-    write_partitioned(ing.valid.withColumn("month", F.date_format("fecha_date", "yyyy-MM")), valid_path, "month")
-    ing.quarantine.write.mode("overwrite").parquet(quarantine_path)
+    `folders` names the column, and its value, that parts the valid rows into folders.
+    """
+    path = path.rstrip("/")
+    # Rows of one folder meet in few tasks, so it gets few files; large folders are split again.
+    rows = ing.valid.withColumns(folders).hint("rebalance", *folders) if folders else ing.valid
+    rows.write.partitionBy(*(folders or {})).parquet(f"{path}/valid")
+    ing.quarantine.write.parquet(f"{path}/quarantine")
+    return ing.valid.sparkSession.read.schema(rows.schema).parquet(f"{path}/valid").select(ing.valid.columns)
