@@ -3,8 +3,9 @@
 A document's set holds its distinct five-word shingles. Candidates come from
 token-combination prefixes:
 
-1. Of each set, in hash order, an extended prefix is kept. Two sets that are
-   similar enough share at least `least_shared` tokens (shingles) in it.
+1. Of each set, in hash order, an extended prefix is kept. Two different sets that
+   are similar enough share at least `least_shared` tokens (shingles) in it, always
+   two or more.
 2. Tokens are counted over all documents. Those of a single text can't match, so
    a document with too few shared tokens has no partner and drops out.
 3. The rest are ordered from rare to frequent. Rare tokens are indexed singly,
@@ -35,7 +36,7 @@ FILTER_BITS = 1 << 23
 
 @dataclass(frozen=True)
 class JoinRule:
-    """percent: the least Jaccard similarity; size: words in a shingle.
+    """percent: the least Jaccard similarity, 80 or more; size: words in a shingle.
 
     frequent: documents from which on a token is indexed in pairs; block: documents compared at once.
     """
@@ -47,13 +48,13 @@ class JoinRule:
 
 
 def prefix_length(n: np.ndarray, rule: JoinRule) -> np.ndarray:
-    """Tokens of a set of n to keep: similar sets share a tenth of the smaller one within them."""
-    return np.minimum(n, n - (n * rule.percent + 99) // 100 + np.maximum(1, n // 10))
+    """Tokens of a set of n to keep: similar sets share a tenth of the smaller one within them, and two at least."""
+    return np.minimum(n, n - (n * rule.percent + 99) // 100 + np.maximum(2, n // 10))
 
 
 def least_shared(n: Column, rule: JoinRule) -> Column:
     """Kept tokens that a set of n shares with any similar one, which may be smaller."""
-    return F.greatest(F.lit(1), F.floor(F.ceil(n * rule.percent / 100) / 10)).cast("int")
+    return F.greatest(F.lit(2), F.floor(F.ceil(n * rule.percent / 100) / 10)).cast("int")
 
 
 def set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -116,10 +117,9 @@ def index_entries(profile: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
     span = F.when(F.col("n_shingles") >= 80, 9).otherwise(F.size("often"))
     pairs = F.flatten(F.transform("often", lambda t, i: F.transform(
         F.slice("often", i + 2, F.col("span")), lambda u: F.xxhash64(t["token"], u["token"]))))
-    single = F.when(F.size("often") == 1, F.transform("often", lambda t: t["token"])).otherwise(F.array().cast("array<long>"))
     entries = (per_set.withColumn("often", often).withColumn("span", span)
                .select("set_id", F.explode(F.array_distinct(F.concat(
-                   F.transform(rare, lambda t: t["token"]), pairs, single))).alias("entry")))
+                   F.transform(rare, lambda t: t["token"]), pairs))).alias("entry")))
     entries = kept(entries, "index-entries")
     groups = entries.groupBy("entry").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).filter("lo < hi")
     merged = entries.join(groups, "entry").select(F.col("lo").alias("entry"), "set_id").distinct()

@@ -56,7 +56,8 @@ def brute_components(texts, ids):
 
 @pytest.mark.parametrize("rule", [ngram_join.JoinRule(), ngram_join.JoinRule(frequent=1, block=2)])
 def test_near_duplicates_equal_brute_force(spark, rule):
-    texts = ODD + family(1, 60, 8) + family(2, 150, 6) + [" ".join(prose(9, 60)) + " " + " ".join(prose(k, 40)) for k in range(20, 26)]
+    short = [text for n in range(8, 32) for text in family(100 + n, n, 4) + [" ".join(prose(100 + n, n))]]
+    texts = ODD + short + family(1, 60, 8) + family(2, 150, 6) + [" ".join(prose(9, 60)) + " " + " ".join(prose(k, 40)) for k in range(20, 26)]
     ids = random.Random(3).sample(range(1000), len(texts))
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(table(spark, texts, ids), rule).collect()}
     want = brute_components(texts, ids)
