@@ -1,11 +1,13 @@
-"""License notices in documents: exact phrases, and lines that hold most of a license template.
+"""License notices in documents: exact phrases, and passages that hold most of a license template.
 
-The second part is an exact set-similarity join between lines and templates. All
+The second part is an exact set-similarity join between passages and templates.
+Passages are all lines, and all runs of about a template's length, which also find
+notices that are wrapped over several lines. All
 template words are counted over the whole corpus and ordered from rare to
-frequent. A line that holds enough of a template must contain one of the
+frequent. A passage that holds enough of a template must contain one of the
 template's rarest words (prefix filter), have enough template words at all
-(length filter), and still be able to reach the threshold from the place where the
-two first meet (position filter); what remains is counted exactly.
+(length filter) and, for lines, still be able to reach the threshold from the place
+where the two first meet (position filter); what remains is counted exactly.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ TEMPLATES = {
 
 @dataclass(frozen=True)
 class Notices:
-    """phrases and templates: text to label; containment: least share of a template's words within one line."""
+    """phrases and templates: text to label; containment: least share of a template's words within a passage."""
 
     phrases: Mapping[str, str]
     templates: Mapping[str, str]
@@ -91,11 +93,34 @@ class TemplateJoin:
         self.rank[np.lexsort((vocabulary, counts))] = np.arange(len(vocabulary))
         self.sets = [np.unique(self.rank[np.searchsorted(vocabulary, t)]) for t in templates]
         self.needed = [max(1, int(np.ceil(containment * len(s) - 1e-9))) for s in self.sets]
+        # A run may hold as many other words as the template may lack.
+        self.runs = [int(np.ceil(len(t) / containment - 1e-9)) for t in templates]
 
     def matches(self, w: Words) -> list[tuple[int, int, float]]:
-        """Text, template and containment of every line that holds enough of a template."""
+        """Text, template and containment of every line and every run that holds enough of a template."""
         place, known = _known(w.hashes, self.vocabulary)
         at = np.flatnonzero(known)
+        return self._lines(w, place, at) + self._runs(w, self.rank[place[at]], at)
+
+    def _runs(self, w: Words, ranks: np.ndarray, at: np.ndarray) -> list[tuple[int, int, float]]:
+        found = []
+        for k, (tokens, needed, length) in enumerate(zip(self.sets, self.needed, self.runs)):
+            own = np.isin(ranks, tokens)
+            starts, held = at[own], ranks[own]
+            text = np.searchsorted(w.bounds, starts, side="right") - 1
+            ends = np.minimum(starts + length, w.bounds[text + 1])
+            last = np.searchsorted(starts, ends)
+            rare = np.concatenate([[0], np.cumsum(np.isin(held, tokens[:len(tokens) - needed + 1]))])
+            maybe = np.flatnonzero((last - np.arange(len(starts)) >= needed) & (rare[last] > rare[:-1]))
+            common = np.zeros(len(maybe), dtype=np.int64)
+            for token in tokens if len(maybe) else ():
+                places = starts[held == token]
+                common += np.searchsorted(places, ends[maybe]) > np.searchsorted(places, starts[maybe])
+            enough = common >= needed
+            found += [(t, k, c / len(tokens)) for t, c in set(zip(text[maybe[enough]].tolist(), common[enough].tolist()))]
+        return found
+
+    def _lines(self, w: Words, place: np.ndarray, at: np.ndarray) -> list[tuple[int, int, float]]:
         line = np.searchsorted(np.flatnonzero(w.buffer == 10), w.starts[at])
         text = np.searchsorted(w.bounds, at, side="right") - 1
         # A line is told apart by its text and number; its template words are distinct and in order.

@@ -112,6 +112,14 @@ def test_mixture_passes_shortages_to_siblings_first(spark):
     assert {(r.domain, r.source): r.quota for r in mixture.leaf_quotas(leaves, scarce).collect()} == {("a", "x"): 10, ("a", "y"): 0, ("b", "x"): 390}
 
 
+def test_license_scan_finds_wrapped_notices(spark):
+    texts = ["# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License",
+             "x\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided",
+             "Redistribution and use in source and binary forms\n" + "\n".join(prose(1, 40)) + "\nwith or without modification, are permitted"]
+    rows = {r.doc_id: (r.labels, r.score) for r in license_scan.license_scan(table(spark, texts)).collect()}
+    assert rows == {0: ("gpl", 1), 1: ("bsd", 1), 2: ("", 0)}
+
+
 def test_mixture_repeats_short_sources(spark):
     docs = table(spark, [" ".join(prose(k, 10)) for k in range(90)] + [None, ""])
     rows = mixture.mixed(docs, mixture.Mixture(("source",), {("src0",): 4.0}, budget=900, epochs=3), mixture.word_tokens()).collect()
