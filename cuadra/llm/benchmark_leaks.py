@@ -1,11 +1,11 @@
-"""Documents that repeat benchmark items, found by fingerprints of item-sized windows.
-
-Every window of a document that is as long as an item's opening gets a 64-bit
-SimHash of its words. Items are indexed by four 16-bit blocks of their own
-fingerprints and all codes one bit away: two fingerprints up to seven bits apart
-agree in a block up to one bit, so every window within that radius is found. Each
-find is then checked exactly: the five-word shingles of the item and of the
-document's passage of the same length are compared with their counts as weights.
+"""Documents that repeat benchmark items, found by shingles that every similar passage shares.
+
+A passage that is similar enough to an item lacks at most a fifth of the item's
+five-word shingles. So each item is indexed by a few more than that, those that
+are rarest among the items, and any similar passage holds at least one of them,
+wherever it was changed. The shared shingle's place in the item tells where the
+passage begins. Each find is then checked exactly: the shingles of the item and of
+the document's passage of the same length are compared with their counts as weights.
 """
 
 from __future__ import annotations
@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from cuadra.llm.tables import whole_text
 from cuadra.llm.words import PUNCTUATION, Words, chunks, encoded, shingles, words
 
-# A count of up to 127 fits beside a carry bit in a byte.
-LONGEST_WINDOW = 127
-RADIUS = 7
-# Texts are searched in portions whose running counts fit a processor's cache.
+# Bits of a hash that the filter before the search for indexed shingles looks at.
+FILTER_BITS = 22
+# Texts are searched in portions whose arrays fit a processor's cache.
 PORTION_BYTES = 1 << 17
 
 
@@ -40,102 +39,58 @@ class LeakRule:
     items_at_once: int = 50_000
 
 
-def bit_counts(hashes: np.ndarray) -> np.ndarray:
-    """Running counts of each hash bit, eight bits of a hash in the bytes of one number; shape (8, n + 1)."""
-    bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-    spread = np.ascontiguousarray(bits).view(np.uint64)[:, 0]
-    out = np.zeros((8, len(hashes) + 1), dtype=np.uint64)
-    octets = np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)
-    for k in range(8):
-        np.cumsum(spread[octets[:, k]], out=out[k, 1:])
-    return out
-
-
-def window_fingerprints(counts: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of every window of `length` words: a bit is set where most of its words have it set."""
-    out = np.zeros(counts.shape[1] - length, dtype=np.uint64)
-    octets = out.view(np.uint8).reshape(-1, 8)
-    for k in range(8):
-        total = counts[k, length:] - counts[k, :-length]  # byte-wise exact: no count exceeds the length
-        total += np.uint64(0x0101010101010101 * (128 - (length // 2 + 1)))
-        total &= np.uint64(0x8080808080808080)
-        total >>= np.uint64(7)
-        total *= np.uint64(0x0102040810204080)  # gathers the eight flags in the top byte
-        octets[:, k] = total.view(np.uint8)[7::8]
-    return out
-
-
-class FingerprintIndex:
-    """Finds all of some fingerprints within RADIUS bits of others."""
-
-    def __init__(self, prints: np.ndarray):
-        self.prints = prints
-        near = np.concatenate([[0], 1 << np.arange(16)]).astype(np.uint64)
-        self.blocks = []
-        for k in range(4):
-            own = (prints >> np.uint64(16 * k)) & np.uint64(0xFFFF)
-            codes = (own[:, None] ^ near).ravel().astype(np.int64)
-            order = np.argsort(codes, kind="stable")
-            bounds = np.searchsorted(codes[order], np.arange((1 << 16) + 1))
-            self.blocks.append((np.diff(bounds) > 0, bounds, order // len(near)))
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, print) by position, within RADIUS bits, the closest first."""
-        pairs = []
-        codes = queries.astype("<u8").view("<u2").reshape(-1, 4)
-        for k, (known, bounds, members) in enumerate(self.blocks):
-            hit = np.flatnonzero(known[codes[:, k]])
-            code = codes[hit, k].astype(np.int64)
-            n = bounds[code + 1] - bounds[code]
-            query = np.repeat(hit, n)
-            place = np.arange(len(query)) - np.repeat(np.cumsum(n) - n, n)
-            item = members[np.repeat(bounds[code], n) + place]
-            apart = np.bitwise_count(queries[query] ^ self.prints[item])
-            close = apart <= RADIUS
-            pairs.append(np.stack([apart[close], query[close], item[close]]))
-        _, query, item = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        return query, item
+class ShingleIndex:
+    """Finds the indexed shingles of items in texts; `size` is the number of words in each."""
+
+    def __init__(self, size: int, hashes: np.ndarray, items: np.ndarray, offsets: np.ndarray):
+        order = np.argsort(hashes, kind="stable")
+        self.size, self.hashes, self.items, self.offsets = size, hashes[order], items[order], offsets[order]
+        self.known = np.zeros(1 << FILTER_BITS, dtype=bool)
+        self.known[hashes >> np.uint64(64 - FILTER_BITS)] = True
+
+    def search(self, w: Words) -> np.ndarray:
+        """Distinct rows (text, item, first word) of the passages that the shared shingles point to."""
+        hashes, text = shingles(w, self.size)
+        hit = np.flatnonzero(self.known[hashes >> np.uint64(64 - FILTER_BITS)])
+        first = np.searchsorted(self.hashes, hashes[hit])
+        n = np.searchsorted(self.hashes, hashes[hit], side="right") - first
+        entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first, n)
+        hit = np.repeat(hit, n)
+        place = hit - np.searchsorted(text, text[hit]) + w.bounds[text[hit]]
+        return np.unique(np.stack([text[hit], self.items[entry], place - self.offsets[entry]], axis=1), axis=0)
 
 
 class Benchmark:
-    """Fingerprints and shingles of benchmark items, grouped by the length of the windows they are sought with."""
+    """Shingles of benchmark items, all for comparing and some for finding them."""
 
     def __init__(self, ids: list, texts: list[str], rule: LeakRule):
         self.rule, self.ids = rule, ids
         w = words(encoded(texts), PUNCTUATION)
         self.lengths = w.counts
-        self.shingles = [Counter(_passage(w.hashes[a:b], rule.size)) for a, b in zip(w.bounds[:-1], w.bounds[1:])]
-        self.groups = []
-        window, members = 0, []
-        for i in [*np.argsort(self.lengths, kind="stable").tolist(), None]:
-            # Items up to a quarter longer than the window share it and are sought by their opening.
-            if i is None or not window or (self.lengths[i] > window * 1.25 and window < LONGEST_WINDOW):
-                if members:
-                    prints = np.array([window_fingerprints(bit_counts(w.hashes[w.bounds[m]:w.bounds[m] + window]), window)[0] for m in members], dtype=np.uint64)
-                    self.groups.append((window, np.array(members), FingerprintIndex(prints)))
-                window, members = (0, []) if i is None else (min(int(self.lengths[i]), LONGEST_WINDOW), [])
-            if window:
-                members.append(i)
+        hashes, item = shingles(w, rule.size)
+        bounds = np.searchsorted(item, np.arange(len(texts) + 1))
+        self.shingles = [Counter(hashes[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])]
+        _, kind, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        order = np.lexsort((hashes, uses[kind], item))  # by item, the rarest first
+        total = np.diff(bounds)
+        indexed = total - np.ceil(rule.similarity * total - 1e-9).astype(np.int64) + 1
+        chosen = order[np.arange(len(order)) - bounds[item] < indexed[item]]
+        # An item with fewer words than a shingle is sought as a whole.
+        sizes = np.minimum(self.lengths, rule.size)[item[chosen]]
+        self.indexes = [ShingleIndex(int(size), hashes[own], item[own], own - bounds[item[own]])
+                        for size in np.unique(sizes) for own in [chosen[sizes == size]]]
 
     def finds(self, w: Words) -> list[tuple[int, int, int, float]]:
         """Text, item, first word and similarity of each item's best passage in each text."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        if not self.groups:
-            return []
-        counts = bit_counts(w.hashes)
-        for window, members, index in self.groups:
-            if len(w.hashes) < window:
-                continue
-            start, item = index.search(window_fingerprints(counts, window))
-            text = np.searchsorted(w.bounds, start, side="right") - 1
-            inside = start + window <= w.bounds[text + 1]
-            for s, t, i in zip(start[inside].tolist(), text[inside].tolist(), members[item[inside]].tolist()):
+        for index in self.indexes:
+            for t, i, s in index.search(w).tolist():
                 if best.get((t, i), (0.0, 0))[0] == 1.0:
                     continue
-                end = min(s + int(self.lengths[i]), int(w.bounds[t + 1]))
-                alike = weighted_jaccard(Counter(_passage(w.hashes[s:end], self.rule.size)), self.shingles[i])
-                if alike >= self.rule.similarity and (alike, -s) > best.get((t, i), (0.0, 0)):
-                    best[t, i] = (alike, -s)
+                start, end = max(s, int(w.bounds[t])), min(s + int(self.lengths[i]), int(w.bounds[t + 1]))
+                alike = weighted_jaccard(Counter(_passage(w.hashes[start:end], self.rule.size)), self.shingles[i])
+                if alike >= self.rule.similarity and (alike, -start) > best.get((t, i), (0.0, 0)):
+                    best[t, i] = (alike, -start)
         return [(t, i, -s - int(w.bounds[t]), alike) for (t, i), (alike, s) in best.items()]
 
 

@@ -81,6 +81,28 @@ def test_leaks_find_whole_and_edited_items(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in got}
 
 
+def test_leaks_find_every_similar_passage(spark):
+    items = {n: prose(n, n) for n in [3, *range(15, 130, 3), 400]}
+    texts, want = [], {}
+    for n, item in items.items():
+        few = (n - 4) // 9  # so many shingles may differ on either side at a similarity of 0.8
+        for kind in range(4):
+            changed, new = list(item), [f"new{k}" for k in range(few)]
+            if few > 0 and kind == 0:
+                changed[:few] = new
+            elif few > 0 and kind == 1:
+                changed[-few:] = new
+            elif few >= 5 and kind == 2:
+                changed[n // 2] = "new"
+            elif few >= 5 and kind == 3:
+                del changed[n // 3]
+            want[len(texts), n] = 20
+            texts.append(" ".join(prose(1000 + n, 20) + changed + prose(2000 + n, 30)))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.first_word for r in benchmark_leaks.leaks(table(spark, texts), benchmark).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) <= 1 for k in want)
+
+
 def test_license_scan_counts_phrases_and_templates(spark):
     texts = ODD + ["Under the MIT-License; under the mit license", "CC BY-NC", "apache license\nversion 2",
                    "a\nThis work is licensed under the GNU General Public License, version 3.\nb"]
