@@ -2,7 +2,9 @@
 
 Every 64-byte window of a text has an entropy. Windows whose entropy is rare in the
 corpus say most about a text; of each stretch of neighbouring windows the rarest
-wins, and windows that win often become features. Features are put into a chain of
+wins, and windows that win often become features. A short text has few such windows
+or none, so it also gives features of much shorter ones.
+Features are put into a chain of
 small Bloom filters, each with a bounded number of them. Two texts are as alike as
 the bits of their filters overlap beyond what chance gives.
 """
@@ -23,6 +25,8 @@ from cuadra.llm.words import chunks, coefficients, encoded, mix
 
 WINDOW = 64
 LEVELS = 1024
+# Bytes below which a text is short, bytes of the windows for it, and neighbouring ones of which one is chosen.
+SHORT_TEXT, SHORT_WINDOW, SHORT_STRETCH = 512, 8, 8
 FILTER_BITS, FILTER_FEATURES, HASHES = 2048, 160, 5
 # Texts are scanned in portions whose arrays fit a processor's cache.
 PORTION_BYTES = 1 << 17
@@ -86,6 +90,22 @@ def level_ranks(docs: DataFrame) -> np.ndarray:
     return ranks
 
 
+def short_features(text: bytes) -> np.ndarray:
+    """For a short text, of each stretch of short windows the one with the smallest hash.
+
+    Short texts with 15 bytes in a row in common share a feature. If only one of a text
+    and its edited copy is short, both still have the features of long windows, and
+    likeness goes by the smaller set.
+    """
+    buffer = np.frombuffer(text, dtype=np.uint8)
+    if not SHORT_WINDOW <= len(buffer) < SHORT_TEXT:
+        return np.zeros(0, dtype=np.uint64)
+    windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(buffer, SHORT_WINDOW)).view(np.uint64)[:, 0]
+    with np.errstate(over="ignore"):
+        hashes = mix(windows)
+    return np.unique(np.lib.stride_tricks.sliding_window_view(hashes, min(SHORT_STRETCH, len(hashes))).min(axis=1))
+
+
 def fingerprints(texts: list[bytes], ranks: np.ndarray, rule: FeatureRule = FeatureRule()) -> list[np.ndarray]:
     """Bloom filters of each text, shape (filters, bytes). A text too short for a feature is one as a whole."""
     out: list[np.ndarray] = []
@@ -111,7 +131,7 @@ def fingerprints(texts: list[bytes], ranks: np.ndarray, rule: FeatureRule = Feat
                 hashes = mix((mix(windows) * factors).sum(axis=1, dtype=np.uint64))
         cuts = np.searchsorted(places, bounds)
         for i, text in enumerate(texts[first:last]):
-            own = hashes[cuts[i]:cuts[i + 1]]
+            own = np.concatenate([short_features(text), hashes[cuts[i]:cuts[i + 1]]])
             if not len(own):
                 own = np.frombuffer(hashlib.sha1(text).digest()[:8], dtype=np.uint64)
             bits = np.zeros((-(-len(own) // FILTER_FEATURES), FILTER_BITS), dtype=np.uint8)

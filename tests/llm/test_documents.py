@@ -112,6 +112,14 @@ def test_license_scan_counts_phrases_and_templates(spark):
     assert [rows[i].n_words for i in range(len(ODD))] == [0, 0, 0, 1, 1, 1, 3, 4, 4]
 
 
+def test_license_scan_finds_wrapped_notices(spark):
+    texts = ["# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License",
+             "x\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided",
+             "Redistribution and use in source and binary forms\n" + "\n".join(prose(1, 40)) + "\nwith or without modification, are permitted"]
+    rows = {r.doc_id: (r.labels, r.score) for r in license_scan.license_scan(table(spark, texts)).collect()}
+    assert rows == {0: ("gpl", 1), 1: ("bsd", 1), 2: ("", 0)}
+
+
 def test_shards_are_even_runs_and_prune(spark):
     docs = table(spark, ODD + [" ".join(prose(k, 5 + k)) for k in range(200)])
     rows = curve_shards.curve_shards(docs, ["source", "lang", "n_chars"], 7).collect()
@@ -134,14 +142,6 @@ def test_mixture_passes_shortages_to_siblings_first(spark):
     assert {(r.domain, r.source): r.quota for r in mixture.leaf_quotas(leaves, scarce).collect()} == {("a", "x"): 10, ("a", "y"): 0, ("b", "x"): 390}
 
 
-def test_license_scan_finds_wrapped_notices(spark):
-    texts = ["# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License",
-             "x\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided",
-             "Redistribution and use in source and binary forms\n" + "\n".join(prose(1, 40)) + "\nwith or without modification, are permitted"]
-    rows = {r.doc_id: (r.labels, r.score) for r in license_scan.license_scan(table(spark, texts)).collect()}
-    assert rows == {0: ("gpl", 1), 1: ("bsd", 1), 2: ("", 0)}
-
-
 def test_mixture_repeats_short_sources(spark):
     docs = table(spark, [" ".join(prose(k, 10)) for k in range(90)] + [None, ""])
     rows = mixture.mixed(docs, mixture.Mixture(("source",), {("src0",): 4.0}, budget=900, epochs=3), mixture.word_tokens()).collect()
@@ -166,6 +166,13 @@ def test_fingerprints_recognise_edits(spark):
     assert all(rows[i].near_edited > 0.4 > 0.2 > rows[i].near_next for i in range(n + 1, n + 6))
 
 
+def test_fingerprints_recognise_edits_of_short_texts(spark):
+    texts = [" ".join(prose(k, 5 + k)) for k in range(100)]
+    rows = rare_features.fingerprint_edits(table(spark, texts)).filter("doc_id > 0").collect()
+    assert {r.n_chars // 100 for r in rows} >= set(range(6)) and all(r.near_edited > 0.25 for r in rows)
+    assert sum(r.near_next for r in rows) < 0.1 * len(rows)
+
+
 def test_section_tokens_add_up(spark):
     # A made-up rank file: all single bytes and a few merges.
     import base64
