@@ -105,7 +105,7 @@ class Counts:
 def labelled_sample(labels: DataFrame, label: str, per_label: int) -> DataFrame:
     """Up to `per_label` rows (doc_id, label) of each value of `label`, in an order set by a hash of doc_id."""
     rows = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label")).dropna()
-    values = [r.label for r in rows.select("label").distinct().orderBy("label").limit(16).collect()]
+    values = [r.label for r in rows.select("label").distinct().orderBy("label").collect()]
     parts = [rows.filter(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for v in values]
     out = rows.limit(0)
     for part in parts:

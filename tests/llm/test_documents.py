@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cuadra.llm import benchmark_leaks, curve_shards, license_scan, mixture, ngram_join, quality, rare_features, token_spans, toxicity
+from cuadra.llm import benchmark_leaks, curve_shards, hashed_text, license_scan, mixture, ngram_join, quality, rare_features, token_spans, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, entry string, shard string, tokens string, _n int"
 
@@ -200,3 +200,9 @@ def test_models_learn_from_labels(spark):
     assert all((k in kept) == (k % 5 != 0) for k in held)
     assert quality.graded(docs, ratings.limit(0)).filter("accepted").count() == docs.count()
     assert docs.select(F.count("*")).first()[0] == toxicity.toxicity(docs, labels.limit(0)).count()
+
+
+def test_every_grade_is_learnt_from(spark):
+    labels = spark.createDataFrame([(k, k % 20) for k in range(100)], "doc_id long, grade int")
+    sample = hashed_text.labelled_sample(labels, "grade", 3)
+    assert collections.Counter(r.label for r in sample.collect()) == {grade: 3 for grade in range(20)}
