@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.llm import (benchmark_leaks, curve_shards, license_scan, mixture, ngram_join, quality, rare_features,
-                        token_spans, toxicity, web_archives)
+from cuadra.llm import (benchmark_leaks, curve_shards, license_scan, mixture, ngram_join, page_text, quality, rare_features,
+                        token_alignment, token_spans, toxicity, web_archives, whitening)
 from cuadra.llm.tables import table, whole_text
 from cuadra.session import new_work_path
 
@@ -22,7 +22,7 @@ DOMAIN_WEIGHTS = {("crawl",): 1.0, ("collected",): 3.0}
 
 
 def tokenizer_ranks(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:
-    """A tokenizer's rank file, by default from the folder that TOKENIZER_DIR names."""
+    """A tokenizer's file, by default from the folder that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
@@ -101,3 +101,19 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, and how far they recognise an edited copy."""
     return rare_features.fingerprint_edits(table(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 widest components of all embeddings, uncorrelated and of equal spread."""
+    return whitening.whitened(table(spark, folder, "embeddings"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.page_texts(table(spark, folder, "pages"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how steadily their tokens pair."""
+    return token_alignment.aligned_tokens(table(spark, folder, "documents"), tokenizer_ranks(name="byte_bpe_50k.json"),
+                                          tokenizer_ranks(name="piece_bpe_32k.model"))
