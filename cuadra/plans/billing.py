@@ -27,6 +27,14 @@ def store_notes(store: DocumentStore, notes: DataFrame, lines: DataFrame, moves:
     return store.write(notes, lines, ids_above=last_id(moves, store, *others))
 
 
+def store_and_link(t: Tables, notes: DataFrame, lines: DataFrame, path: str, run_date: dt.date | None = None) -> DataFrame:
+    """Stores credit notes under `path` and writes the sale orders anew with the ids of all its notes; returns the changed orders."""
+    store = DocumentStore(t.spark, f"{path}/credit_notes")
+    store_notes(store, notes, lines, t.moves)
+    links = store.headers().select("order_name", F.col("id").alias("document_id"), F.lit("note").alias("kind"))
+    return write_links(t.sale_orders, links, path, run_date)
+
+
 def store_invoices(store: DocumentStore, invoices: DataFrame, lines: DataFrame, t: Tables, run_date: dt.date,
                    ids_above: int | None = None, **parts: DataFrame) -> DataFrame:
     """Stores the missing invoices with their lines, fiscal files and fiscal status rows, and returns them."""
@@ -58,8 +66,8 @@ def daily_invoices(t: Tables, store: DocumentStore, run_date: dt.date, ids_above
     listed = invoicing.invoice_global(worklist_keys(t.worklists, sheet, "so_name"), _unbilled(rest, order_headers),
                                       t.order_lines, sheet, run_date)
     included = listed.outcomes.filter(F.col("outcome") == "included")
-    global_orders = included.select(invoicing.global_key(sheet, run_date).alias("doc_key"), F.lit("global").alias("kind"),
-                                    F.col("so_name").alias("order_name"), "untaxed", "total")
+    global_orders = listed.orders.join(included.withColumnRenamed("so_name", "order_name"), "order_name").select(
+        "doc_key", F.lit("global").alias("kind"), "order_name", "untaxed", "total")
     amounts = global_orders.groupBy("doc_key").agg(F.sum("untaxed").alias("amount_untaxed"), F.sum("total").alias("amount_total"))
     global_header = listed.invoices.withColumn("kind", F.lit("global")).join(amounts, "doc_key")
 
@@ -80,6 +88,15 @@ def daily_invoices(t: Tables, store: DocumentStore, run_date: dt.date, ids_above
     write_run_report(report, store.path, run_date)
 
 
+def store_global_invoice(t: Tables, store: DocumentStore, sheet: str, run_date: dt.date) -> DataFrame:
+    """Stores one invoice for the listed orders that the store hasn't billed yet; returns the outcome of every listed key."""
+    keys, stored = worklist_keys(t.worklists, sheet, "so_name"), store.part("orders")
+    run = invoicing.invoice_global(keys, t.sale_orders, t.order_lines, sheet, run_date)
+    new = run if stored is None else invoicing.invoice_global(keys, _unbilled(t.sale_orders, stored), t.order_lines, sheet, run_date)
+    store.write(new.invoices.withColumn("run_date", F.lit(run_date)), new.invoice_lines, ids_above=last_id(t.moves, store), orders=new.orders)
+    return run.outcomes
+
+
 def _unbilled(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     """Orders, those of the given invoices marked as invoiced and out of reach of fiscal documents."""
     hit = invoices.select(F.col("order_name").alias("_billed")).distinct()

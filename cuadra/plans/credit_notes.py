@@ -105,11 +105,12 @@ class CreditInputs:
 
     def derived(self, key: str, build) -> DataFrame:
         if key not in self._memo:
-            self._memo[key] = self.keep(build(), key)
+            self._memo[key] = self.keep(build(), key) if self.persist else build()
         return self._memo[key]
 
     def keep(self, df: DataFrame, label: str) -> DataFrame:
-        return materialize(df, label.replace("_", "-")) if self.persist else df
+        """A rule's result, written once: its outcome rows, notes and lines all start from it."""
+        return materialize(df, label.replace("_", "-"))
 
     def credit_note_origins(self) -> DataFrame:
         return self.derived("cn_origins", lambda: credit_note_origins(self.moves))
@@ -418,6 +419,7 @@ def order_line_note(rule: str, candidates: DataFrame, ins: CreditInputs) -> Cred
         F.when(created, untaxed).alias("amount_untaxed"),
         F.when(created, total).alias("amount_total")), rule)
     notes = _notes_from(out, rule, ins.run_date)
+    lines = _order_note_lines(notes.select("order_name"), ins.lines)
     keyed = lines.join(notes.select("doc_key", F.col("order_name").alias("_n")), lines.order_name == F.col("_n"))
     note_lines = keyed.select(
         "doc_key", "sequence", "name", "product_id", "quantity", "price_unit",

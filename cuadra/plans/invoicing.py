@@ -19,6 +19,7 @@ from cuadra.functions.text import doc_key, norm_uuid
 from cuadra.operators.fiscal import first_fiscal_doc, match_fiscal_docs, scoped_orders
 from cuadra.operators.units import explode_units, pair_units_with_docs
 from cuadra.policy import POLICY, RUN_DATE
+from cuadra.sources.shared import materialize
 
 UNIT_COLUMNS = ["order_name", "unit_no", "order_line_id", "product_id", "outcome", "uuid", "invoice_date",
                 "price_unit"]
@@ -29,6 +30,7 @@ class InvoiceRun:
     outcomes: DataFrame
     invoices: DataFrame
     invoice_lines: DataFrame
+    orders: DataFrame | None = None  # doc_key and order_name, where an invoice has several orders
 
 
 def order_guard(orders: DataFrame, guard_invoiced: bool = True) -> Column:
@@ -105,7 +107,8 @@ def invoice_per_unit(orders: DataFrame, lines: DataFrame, docs: DataFrame, word:
         "order_name", F.col("k").alias("unit_no"), F.col("line_id").alias("order_line_id"), "product_id",
         F.when(invoiced, "invoiced").otherwise("no_fiscal_doc").alias("outcome"), "uuid",
         F.to_date("fecha").alias("invoice_date"), "price_unit", F.col("unit_no").alias("line_unit"), "discount", "tax_id")
-    outcomes = unit_rows.unionByName(rejected, allowMissingColumns=True)
+    # Invoices, lines and outcome rows all start here, so it is computed once.
+    outcomes = materialize(unit_rows.unionByName(rejected, allowMissingColumns=True), "unit-outcomes")
     done = outcomes.filter(F.col("outcome") == "invoiced")
     key = doc_key(F.lit("out_invoice"), F.col("order_name"), F.col("order_line_id"), F.col("line_unit"))
     untaxed = line_untaxed(F.lit(1), F.col("price_unit"), F.col("discount"))
@@ -215,23 +218,21 @@ def bill_orders_per_sku(orders: DataFrame, lines: DataFrame) -> InvoiceRun:
 
 # ---------------------------------------------------------------- global
 
-def global_key(sheet: str, run_date: dt.date) -> Column:
-    """Identity of the global invoice of a sheet and run date."""
-    return doc_key(F.lit("out_invoice_global"), F.lit(sheet), F.lit(run_date), F.lit(0))
-
-
 def invoice_global(keys: DataFrame, orders: DataFrame, lines: DataFrame, sheet: str = "global_invoice",
                    run_date: dt.date = RUN_DATE) -> InvoiceRun:
     """Every eligible order of a work list billed in one draft global invoice to the public.
 
     keys holds distinct so_name values. The origin text lists the included names
-    sorted and joined by ', '. The invoice is identified by its sheet and run date.
+    sorted and joined by ', '. The invoice is identified by its sheet, run date and
+    orders, so a later list of the same day gets an invoice of its own.
     """
     checked = invoice_eligibility(keys, orders)
     checked = checked.withColumn("outcome", F.when(F.col("outcome") == "eligible", "included")
                                  .otherwise(F.col("outcome")))
     included = checked.filter(F.col("outcome") == "included").select(F.col("so_name").alias("order_name"))
-    key = global_key(sheet, run_date)
+    included = materialize(included, "global-orders")
+    members = included.agg(F.count("*"), F.bit_xor(F.xxhash64("order_name"))).first()
+    key = doc_key(F.lit("out_invoice_global"), F.lit(sheet), F.lit(run_date), F.lit(f"{members[0]}-{members[1]}"))
     ol = lines.filter(F.col("product_id").isNotNull()).join(included, "order_name")
     inv_lines = _lines_out(ol, F.col("qty_delivered"), key)
     totals = inv_lines.groupBy("order_name").agg(F.sum("untaxed").alias("_u"), F.sum("tax").alias("_t"))
@@ -252,7 +253,7 @@ def invoice_global(keys: DataFrame, orders: DataFrame, lines: DataFrame, sheet:
                        F.lit("out_invoice").alias("move_type"), F.lit("draft").alias("state"),
                        F.lit(POLICY.public_partner_id).cast("bigint").alias("partner_id"),
                        F.lit(POLICY.public_name).alias("invoice_partner_display_name")))
-    return InvoiceRun(outcomes, headers, inv_lines)
+    return InvoiceRun(outcomes, headers, inv_lines, included.select(key.alias("doc_key"), "order_name"))
 
 
 # ---------------------------------------------------------------- stamping

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from cuadra.operators import fiscal, links, prices, refunds
 from cuadra.operators.units import explode_units as _explode_units
 from cuadra.operators.units import pair_units_with_docs as _pair_units
-from cuadra.plans import audits, billing, corrections, credit_notes, invoicing
+from cuadra.plans import audits, billing, corrections, credit_notes, invoicing, releases
 from cuadra.plans.credit_notes import CreditInputs
 from cuadra.policy import DEFAULT_PERIOD, POLICY, RUN_DATE, Period
 from cuadra.session import new_work_path
 from cuadra.sources import ingest, worklists as wl
-from cuadra.sources.sinks import DocumentStore, append_audit, write_report_csv, write_snapshot
+from cuadra.sources.shared import materialize
+from cuadra.sources.sinks import AuditLog, DocumentStore, write_report_csv
 from cuadra.sources.tables import Tables
+from cuadra.sources.versions import TableVersions, with_new_ids
 from cuadra.streaming import fiscal_docs as fiscal_stream
 from cuadra.streaming import refunds as refund_stream
 
@@ -135,61 +137,72 @@ def credit_eligibility(spark: SparkSession, root: str, period: Period = DEFAULT_
         "order_name", "move_id", "outcome")
 
 
-def _rule(rule: str):
-    def job(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD,
-            run_date: dt.date = RUN_DATE) -> DataFrame:
-        t = Tables(spark, root)
-        ins = CreditInputs.from_tables(t, period, run_date, persist=False)
-        return credit_notes.run_rule(rule, ins, t.move_lines).outcomes
-    job.__name__ = rule
-    job.__doc__ = f"Outcome rows of the {rule} reconciliation and the notes it drafts."
-    return job
+def _credit(rule: str, spark: SparkSession, root: str, period: Period, run_date: dt.date, store_path: str | None) -> DataFrame:
+    """Stores the notes that one rule drafts, links them to their orders and writes a report; returns the rule's outcome rows."""
+    t = Tables(spark, root)
+    run = credit_notes.run_rule(rule, CreditInputs.from_tables(t, period, run_date, persist=False), t.move_lines)
+    path = (store_path or new_work_path(spark, rule.replace("_", "-"))).rstrip("/")
+    billing.store_and_link(t, run.notes, run.note_lines, path, run_date)
+    billing.write_run_report(run.outcomes.select("order_name", "outcome").distinct(), path, run_date)
+    return run.outcomes
 
 
-def credit_full_individual_payments(spark, root, period=DEFAULT_PERIOD, run_date=RUN_DATE):
+def credit_full_individual_payments(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE,
+                                    store_path: str | None = None) -> DataFrame:
     """Fully refunded marketplace orders billed on their own invoice: reverse each posted invoice."""
-    return _rule("credit_full_individual_payments")(spark, root, period, run_date)
+    return _credit("credit_full_individual_payments", spark, root, period, run_date, store_path)
 
 
-def credit_full_global_payments(spark, root, period=DEFAULT_PERIOD, run_date=RUN_DATE):
+def credit_full_global_payments(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE,
+                                store_path: str | None = None) -> DataFrame:
     """Fully refunded marketplace orders inside a public global invoice: credit the order's lines."""
-    return _rule("credit_full_global_payments")(spark, root, period, run_date)
+    return _credit("credit_full_global_payments", spark, root, period, run_date, store_path)
 
 
-def credit_full_individual_settlements(spark, root, period=DEFAULT_PERIOD, run_date=RUN_DATE):
+def credit_full_individual_settlements(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE,
+                                       store_path: str | None = None) -> DataFrame:
     """Fully refunded settlement-channel orders on their own invoice."""
-    return _rule("credit_full_individual_settlements")(spark, root, period, run_date)
+    return _credit("credit_full_individual_settlements", spark, root, period, run_date, store_path)
 
 
-def credit_full_global_settlements(spark, root, period=DEFAULT_PERIOD, run_date=RUN_DATE):
+def credit_full_global_settlements(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE,
+                                   store_path: str | None = None) -> DataFrame:
     """Fully refunded settlement-channel orders inside a public global invoice."""
-    return _rule("credit_full_global_settlements")(spark, root, period, run_date)
+    return _credit("credit_full_global_settlements", spark, root, period, run_date, store_path)
 
 
-def credit_partial_individual_payments(spark, root, period=DEFAULT_PERIOD, run_date=RUN_DATE):
+def credit_partial_individual_payments(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE,
+                                       store_path: str | None = None) -> DataFrame:
     """Marketplace orders refunded by whole units of a SKU, billed individually."""
-    return _rule("credit_partial_individual_payments")(spark, root, period, run_date)
+    return _credit("credit_partial_individual_payments", spark, root, period, run_date, store_path)
 
 
-def credit_partial_global_payments(spark, root, period=DEFAULT_PERIOD, run_date=RUN_DATE):
+def credit_partial_global_payments(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE,
+                                   store_path: str | None = None) -> DataFrame:
     """Marketplace orders refunded by whole units of a SKU, billed in a global invoice."""
-    return _rule("credit_partial_global_payments")(spark, root, period, run_date)
+    return _credit("credit_partial_global_payments", spark, root, period, run_date, store_path)
 
 
-def credit_partial_individual_settlements(spark, root, period=DEFAULT_PERIOD, run_date=RUN_DATE):
+def credit_partial_individual_settlements(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE,
+                                          store_path: str | None = None) -> DataFrame:
     """Single-product settlement-channel orders refunded by whole units, billed individually."""
-    return _rule("credit_partial_individual_settlements")(spark, root, period, run_date)
+    return _credit("credit_partial_individual_settlements", spark, root, period, run_date, store_path)
 
 
-def credit_partial_global_settlements(spark, root, period=DEFAULT_PERIOD, run_date=RUN_DATE):
+def credit_partial_global_settlements(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE,
+                                      store_path: str | None = None) -> DataFrame:
     """Single-product settlement-channel orders refunded by whole units, billed globally."""
-    return _rule("credit_partial_global_settlements")(spark, root, period, run_date)
+    return _credit("credit_partial_global_settlements", spark, root, period, run_date, store_path)
 
 
-def credit_notes_daily_run(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD,
-                           run_date: dt.date = RUN_DATE) -> DataFrame:
-    """All eight rules over a period; each order gets at most one credit-note action."""
-    return _daily(spark, root, period, run_date).outcomes
+def credit_notes_daily_run(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE,
+                           store_path: str | None = None) -> DataFrame:
+    """All eight rules over a period, with at most one credit-note action per order; stores the notes and a report."""
+    path = (store_path or new_work_path(spark, "credit-run")).rstrip("/")
+    run = _daily(spark, root, period, run_date)
+    billing.store_notes(DocumentStore(spark, f"{path}/credit_notes"), run.notes, run.note_lines, Tables(spark, root).moves)
+    billing.write_run_report(run.outcomes.groupBy("rule", "outcome").count(), path, run_date)
+    return run.outcomes
 
 
 def _daily(spark, root, period, run_date) -> credit_notes.DailyRun:
@@ -242,13 +255,9 @@ def document_messages(spark: SparkSession, root: str, period: Period = DEFAULT_P
 def link_documents(spark: SparkSession, root: str, store_path: str | None = None, period: Period = DEFAULT_PERIOD,
                    run_date: dt.date = RUN_DATE) -> DataFrame:
     """Stores a daily run's notes and writes the sale orders anew with the notes' ids; returns the changed orders."""
-    t = Tables(spark, root)
     path = (store_path or new_work_path(spark, "linked")).rstrip("/")
-    store = DocumentStore(spark, f"{path}/credit_notes")
     run = _daily(spark, root, period, run_date)
-    billing.store_notes(store, run.notes, run.note_lines, t.moves)
-    links = store.headers().select("order_name", F.col("id").alias("document_id"), F.lit("note").alias("kind"))
-    return billing.write_links(t.sale_orders, links, path).select("order_name", "old_count", "invoice_count")
+    return billing.store_and_link(Tables(spark, root), run.notes, run.note_lines, path).select("order_name", "old_count", "invoice_count")
 
 
 def invoicing_daily_run(spark: SparkSession, root: str, store_path: str | None = None,
@@ -335,15 +344,27 @@ def invoice_eligibility(spark: SparkSession, root: str, sheet: str = "global_inv
     return invoicing.invoice_eligibility(keys, t.sale_orders).select("so_name", "outcome")
 
 
-def invoice_per_unit(spark: SparkSession, root: str, word: str = "walmart") -> DataFrame:
+def _store(t: Tables, run: invoicing.InvoiceRun, path: str | None, run_date: dt.date) -> DataFrame:
+    """Stores a run's invoices, stamped where their fiscal file exists, and its report; returns the outcome rows."""
+    store = DocumentStore(t.spark, path or new_work_path(t.spark, "invoices"))
+    billing.store_invoices(store, run.invoices, run.invoice_lines, t, run_date)
+    billing.write_run_report(run.outcomes, store.path, run_date)
+    return run.outcomes
+
+
+def invoice_per_unit(spark: SparkSession, root: str, word: str = "walmart", store_path: str | None = None,
+                     run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Stores one invoice per delivered unit that has a fiscal document; returns the outcome of every unit and rejected order."""
     t = Tables(spark, root)
-    return invoicing.invoice_per_unit(t.sale_orders, t.order_lines, t.fiscal_docs, word).outcomes
+    return _store(t, invoicing.invoice_per_unit(t.sale_orders, t.order_lines, t.fiscal_docs, word), store_path, run_date)
 
 
-def invoice_per_unit_unguarded(spark: SparkSession, root: str, word: str = "walmart") -> DataFrame:
+def invoice_per_unit_unguarded(spark: SparkSession, root: str, word: str = "walmart", store_path: str | None = None,
+                               run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The same for orders that may have been invoiced before."""
     t = Tables(spark, root)
-    return invoicing.invoice_per_unit(t.sale_orders, t.order_lines, t.fiscal_docs, word,
-                                      guard_invoiced=False).outcomes
+    run = invoicing.invoice_per_unit(t.sale_orders, t.order_lines, t.fiscal_docs, word, guard_invoiced=False)
+    return _store(t, run, store_path, run_date)
 
 
 def write_unit_invoices(spark: SparkSession, root: str, store_path: str, word: str = "walmart",
@@ -362,9 +383,11 @@ def resume_unit_invoices(spark: SparkSession, root: str, store_path: str, word:
     return new.select(*invoicing.UNIT_COLUMNS)
 
 
-def invoice_per_order(spark: SparkSession, root: str, word: str = "linio") -> DataFrame:
+def invoice_per_order(spark: SparkSession, root: str, word: str = "linio", store_path: str | None = None,
+                      run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Stores one invoice per order that has a fiscal document; returns the outcome of every such order."""
     t = Tables(spark, root)
-    return invoicing.invoice_per_order(t.sale_orders, t.order_lines, t.fiscal_docs, word).outcomes
+    return _store(t, invoicing.invoice_per_order(t.sale_orders, t.order_lines, t.fiscal_docs, word), store_path, run_date)
 
 
 def invoice_per_sku(spark: SparkSession, root: str, word: str | None = None) -> DataFrame:
@@ -384,19 +407,21 @@ def invoice_per_sku_outcomes(spark: SparkSession, root: str, store_path: str | N
     return run.outcomes
 
 
-def invoice_global(spark: SparkSession, root: str, sheet: str = "global_invoice") -> DataFrame:
+def invoice_global(spark: SparkSession, root: str, sheet: str = "global_invoice", store_path: str | None = None,
+                   run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Stores one draft invoice for the work list's orders that no global invoice of the store covers; returns all keys' outcomes."""
     t = Tables(spark, root)
-    keys = wl.worklist_keys(t.worklists, sheet, "so_name")
-    return invoicing.invoice_global(keys, t.sale_orders, t.order_lines, sheet).outcomes
+    store = DocumentStore(spark, store_path or new_work_path(spark, "global-invoice"))
+    outcomes = billing.store_global_invoice(t, store, sheet, run_date)
+    billing.write_run_report(outcomes, store.path, run_date)
+    return outcomes
 
 
 def write_global_invoice(spark: SparkSession, root: str, store_path: str, sheet: str = "global_invoice",
                          run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Stores a work list's global invoice and its lines once per run date; returns the header if it is new."""
-    t = Tables(spark, root)
-    keys = wl.worklist_keys(t.worklists, sheet, "so_name")
-    run = invoicing.invoice_global(keys, t.sale_orders, t.order_lines, sheet, run_date)
-    return DocumentStore(spark, store_path).write(run.invoices.withColumn("run_date", F.lit(run_date)), run.invoice_lines)
+    """Stores a work list's global invoice; returns the headers of this run date."""
+    invoice_global(spark, root, sheet, store_path, run_date)
+    return DocumentStore(spark, store_path).headers().filter(F.col("run_date") == run_date)
 
 
 def billing_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -444,73 +469,107 @@ def run_report(spark: SparkSession, root: str, csv_path: str | None = None,
 
 # ---------------------------------------------------------------- corrections
 
-def sync_delivered(spark: SparkSession, root: str) -> DataFrame:
+def _publish(t: Tables, label: str, out: str | None, changes: dict[str, DataFrame], outcomes: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Publishes the changed tables as one new version under `out`, with the outcomes as CSV; returns the new tables."""
+    versions = TableVersions(t.spark, out or new_work_path(t.spark, label))
+    tables = releases.publish(t, versions, changes)
+    if outcomes is not None:
+        write_report_csv(outcomes, f"{versions.path}/reports/{versions.latest()}")
+    return tables
+
+
+def sync_delivered(spark: SparkSession, root: str, out: str | None = None, run_id: str = str(RUN_DATE)) -> DataFrame:
+    """Publishes order_lines with the listed orders' lines delivered in full, and logs their old values once per run id."""
     t = Tables(spark, root)
-    return corrections.sync_delivered(t.worklists, t.sale_orders, t.order_lines).changes
+    out = (out or new_work_path(spark, "delivered")).rstrip("/")
+    c = corrections.sync_delivered(t.worklists, t.sale_orders, t.order_lines)
+    AuditLog(spark, f"{out}/order_line_log").append(c.audit, run_id)
+    _publish(t, "delivered", out, {"order_lines": corrections.line_updates(c.changes)}, c.unknown)
+    return c.changes
 
 
-def redate_drafts(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def redate_drafts(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE, out: str | None = None) -> DataFrame:
+    """Publishes moves with the listed drafts on the run date; returns every listed record's outcome."""
     t = Tables(spark, root)
-    return corrections.redate_drafts(t.worklists, t.moves, run_date).changes
+    rows = corrections.redate_drafts(t.worklists, t.moves, run_date).changes
+    new = corrections.move_updates(rows, "redated", invoice_date="new_date", invoice_payment_term_id="new_term")
+    _publish(t, "redated", out, {"moves": new}, rows)
+    return rows
 
 
-def set_payment_term(spark: SparkSession, root: str) -> DataFrame:
+def set_payment_term(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publishes moves with immediate payment on the listed ones; returns every listed record's outcome."""
     t = Tables(spark, root)
-    return corrections.set_payment_term(t.worklists, t.moves).changes
+    rows = corrections.set_payment_term(t.worklists, t.moves).changes
+    _publish(t, "terms", out, {"moves": corrections.move_updates(rows, "updated", invoice_payment_term_id="new_term")})
+    return rows
 
 
-def post_invoices(spark: SparkSession, root: str) -> DataFrame:
+def post_invoices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publishes moves with the listed drafts posted; returns every listed record's outcome."""
     t = Tables(spark, root)
-    return corrections.post_invoices(t.worklists, t.moves).changes
+    rows = corrections.post_invoices(t.worklists, t.moves).changes
+    _publish(t, "posted", out, {"moves": corrections.move_updates(rows, "posted", state="new_state")})
+    return rows
 
 
-def repair_edi(spark: SparkSession, root: str) -> DataFrame:
+def repair_edi(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publishes the repair of listed invoices' fiscal status; returns every listed record's outcome."""
     t = Tables(spark, root)
-    return corrections.repair_edi(t.worklists, t.moves, t.attachments).changes
+    rows = corrections.repair_edi(t.worklists, t.moves, t.attachments).changes
+    _publish(t, "edi", out, {"edi_docs": with_new_ids(corrections.edi_changes(t.edi_docs, rows), t.edi_docs, "move_id"),
+                             "moves": corrections.repair_updates(rows)})
+    return rows
 
 
-def redate_journal(spark: SparkSession, root: str, new_date: dt.date = dt.date(2024, 6, 28)) -> DataFrame:
+def redate_journal(spark: SparkSession, root: str, new_date: dt.date = dt.date(2024, 6, 28), out: str | None = None) -> DataFrame:
+    """Publishes the journal and the moves with the listed invoices re-dated; returns each journal line's old and new dates."""
     t = Tables(spark, root)
-    return corrections.redate_journal(t.worklists, t.moves, t.move_lines, new_date).changes
+    c = corrections.redate_journal(t.worklists, t.moves, t.move_lines, new_date)
+    _publish(t, "journal", out, {"move_lines": corrections.journal_updates(c.changes), "moves": corrections.header_updates(c.audit)})
+    return c.changes
 
 
-def apply_move_changes(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def apply_move_changes(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE, out: str | None = None) -> DataFrame:
+    """Publishes moves after re-dating, payment terms and posting; returns what these may have changed of every move."""
     t = Tables(spark, root)
     r = corrections.redate_drafts(t.worklists, t.moves, run_date).changes
     s = corrections.set_payment_term(t.worklists, t.moves).changes
     p = corrections.post_invoices(t.worklists, t.moves).changes
-    return corrections.apply_move_changes(t.moves, r, s, p).select(
-        "id", "state", "invoice_date", "invoice_payment_term_id")
+    new = _publish(t, "moves", out, {"moves": corrections.work_list_updates(r, s, p)})["moves"]
+    return new.select("id", "state", "invoice_date", "invoice_payment_term_id")
 
 
-def apply_edi_repair(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Writes the fiscal status table and the moves anew after the repair, and the invoices without an attachment.
+def apply_edi_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publishes the fiscal status table and the moves after the repair, and reports the invoices without an attachment.
 
     Returns the new status table; old_id is NULL on the rows that the repair added.
     """
     t = Tables(spark, root)
-    out = (out_root or new_work_path(spark, "edi-repair")).rstrip("/")
-    changes = corrections.repair_edi(t.worklists, t.moves, t.attachments).changes
-    repaired = corrections.with_legacy_edi(changes, t.edi_docs)
-    top = t.edi_docs.agg(F.max("id").alias("m")).first()["m"] or 0
-    # A repair adds one row per move, so the move's id keeps the new ids apart.
-    rows = corrections.repaired_edi_docs(t.edi_docs, repaired).withColumns(
-        {"old_id": F.col("id"), "id": F.coalesce("id", F.col("move_id") + F.lit(top))})
-    written = write_snapshot(rows, f"{out}/edi_docs")
-    write_snapshot(corrections.repaired_moves(t.moves, repaired), f"{out}/moves")
-    write_report_csv(changes.filter(F.col("outcome") == "no_attachment").select("record_id", "outcome"), f"{out}/report")
-    return written.select("old_id", "move_id", "edi_format_id", "attachment_id", "state")
+    rows = corrections.repair_edi(t.worklists, t.moves, t.attachments).changes
+    repaired = corrections.with_legacy_edi(rows, t.edi_docs)
+    changes = materialize(with_new_ids(corrections.edi_changes(t.edi_docs, repaired), t.edi_docs, "move_id"), "edi-changes")
+    new = _publish(t, "edi-repair", out, {"edi_docs": changes, "moves": corrections.repair_updates(repaired)},
+                   rows.filter(F.col("outcome") == "no_attachment").select("record_id", "outcome"))["edi_docs"]
+    added = changes.filter(F.col("op") == "insert").select(F.col("id").alias("_added"))
+    return new.join(added, new.id == added._added, "left").select(
+        F.when(F.col("_added").isNull(), F.col("id")).alias("old_id"), "move_id", "edi_format_id", "attachment_id", "state")
 
 
-def apply_journal_redating(spark: SparkSession, root: str, out_root: str | None = None,
+def apply_journal_redating(spark: SparkSession, root: str, out: str | None = None,
                            new_date: dt.date = dt.date(2024, 6, 28)) -> DataFrame:
-    """Writes the journal and the moves anew after the re-dating; returns each account's monthly totals before and after."""
+    """Publishes the journal and the moves after the re-dating; returns each account's monthly totals before and after."""
     t = Tables(spark, root)
-    out = (out_root or new_work_path(spark, "journal")).rstrip("/")
-    listed = corrections.redate_journal(t.worklists, t.moves, t.move_lines, new_date).audit
-    lines = write_snapshot(corrections.redated_lines(t.move_lines, listed), f"{out}/move_lines")
-    write_snapshot(corrections.redated_moves(t.moves, listed), f"{out}/moves")
-    return corrections.monthly_totals(lines)
+    c = corrections.redate_journal(t.worklists, t.moves, t.move_lines, new_date)
+    new = _publish(t, "journal", out, {"move_lines": corrections.journal_updates(c.changes), "moves": corrections.header_updates(c.audit)})
+    return corrections.monthly_totals(t.move_lines, new["move_lines"])
+
+
+def release_corrections(spark: SparkSession, root: str, out: str | None = None, run_date: dt.date = RUN_DATE,
+                        new_date: dt.date = dt.date(2024, 6, 28), run_id: str = str(RUN_DATE)) -> DataFrame:
+    """Publishes all work-list corrections of four tables as one version; returns every record that differs from before."""
+    versions = TableVersions(spark, out or new_work_path(spark, "release"))
+    return releases.correct_all(Tables(spark, root), versions, run_date, new_date, run_id)
 
 
 def split_worklist_batches(spark: SparkSession, root: str, batch_size: int = POLICY.batch_size) -> DataFrame:
@@ -577,31 +636,3 @@ def document_totals(spark: SparkSession, root: str) -> DataFrame:
     from cuadra.operators.totals import document_totals as _totals
     t = Tables(spark, root)
     return _totals(t.move_lines)
-
-
-def apply_corrections(spark: SparkSession, root: str, out_root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Runs the work-list corrections and writes their effects under out_root.
-
-    New snapshots `moves` (re-dated, re-termed, posted) and `order_lines`
-    (delivered quantities synced) are written beside the old ones, the lines'
-    before-images are appended to `qty_log`, and the outcome report goes to
-    `report` as CSV. Returns the report rows (job, key, outcome).
-    """
-    t = Tables(spark, root)
-    out = out_root.rstrip("/")
-    red = corrections.redate_drafts(t.worklists, t.moves, run_date).changes
-    term = corrections.set_payment_term(t.worklists, t.moves).changes
-    post = corrections.post_invoices(t.worklists, t.moves).changes
-    sync = corrections.sync_delivered(t.worklists, t.sale_orders, t.order_lines)
-    write_snapshot(corrections.apply_move_changes(t.moves, red, term, post), f"{out}/moves")
-    write_snapshot(corrections.updated_order_lines(t.order_lines, sync.changes), f"{out}/order_lines")
-    append_audit(sync.audit, f"{out}/qty_log")
-    report = (red.select(F.lit("redate_drafts").alias("job"), F.col("record_id").cast("string").alias("key"), "outcome")
-              .unionByName(term.select(F.lit("set_payment_term").alias("job"), F.col("record_id").cast("string")
-                                       .alias("key"), "outcome"))
-              .unionByName(post.select(F.lit("post_invoices").alias("job"), F.col("record_id").cast("string")
-                                       .alias("key"), "outcome"))
-              .unionByName(sync.unknown.select(F.lit("sync_delivered").alias("job"), F.col("so_name").alias("key"),
-                                               F.lit("not_found").alias("outcome"))))
-    write_report_csv(report, f"{out}/report")
-    return spark.read.option("header", "true").csv(f"{out}/report")

@@ -6,90 +6,85 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cuadra.operators.ranks import grouped_rank
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from cuadra.sources.commits import CommitLog, create_once, path_exists, read_text
+from cuadra.sources.shared import materialize
 
 
 class DocumentStore:
-    """Headers and lines of created documents under one folder, partitioned by run date.
+    """Headers and lines of created documents under one folder, partitioned by write and run date.
 
-    A document is identified by `doc_key` (kind, order, source and unit hashed),
-    so writing the same output twice, or resuming a stopped run, adds nothing
-    that is already stored.
+    A document is identified by `doc_key` (kind, order, source and unit hashed), so writing
+    the same output twice, or resuming a stopped run, adds nothing that is already stored.
+
+    Each write gets folders of its own, and counts from the moment when a commit names it.
+    Of two writers at once, the second to commit starts again from what the first has
+    stored, so no document is stored twice and no id is used twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    @property
-    def headers_path(self) -> str:
-        return f"{self.path}/headers"
-
-    @property
-    def lines_path(self) -> str:
-        return f"{self.path}/lines"
+        self.log = CommitLog(spark, f"{self.path}/commits")
 
     def headers(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.headers_path):
-            return None
-        return self.spark.read.parquet(self.headers_path)
+        return self.part("headers")
 
     def lines(self) -> DataFrame | None:
         return self.part("lines")
 
     def part(self, name: str) -> DataFrame | None:
         """A table of the documents' parts, such as their lines."""
-        if not path_exists(self.spark, f"{self.path}/{name}"):
+        return self._read(name, self.log.latest()[1])
+
+    def _read(self, name: str, state: dict) -> DataFrame | None:
+        if not state:
             return None
-        # Parts of a write that stopped before its headers were stored don't count.
-        stored = self.headers()
-        rows = self.spark.read.parquet(f"{self.path}/{name}")
-        return rows.limit(0) if stored is None else rows.join(stored.select("doc_key", "write_id"), ["doc_key", "write_id"], "left_semi")
+        # Folders of writes that were never committed are not even opened.
+        schema = T.StructType.fromJson(state["schemas"][name])
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").filter(F.col("write_id").isin(state["writes"]))
 
     def top_id(self) -> int:
         """The largest id of a stored document, 0 without any."""
-        stored = self.headers()
-        return 0 if stored is None else stored.agg(F.max("id").alias("m")).first()["m"] or 0
-
-    def missing(self, headers: DataFrame) -> DataFrame:
-        """Headers whose doc_key is not stored yet."""
-        stored = self.headers()
-        if stored is None:
-            return headers
-        return headers.join(stored.select("doc_key"), "doc_key", "left_anti")
+        return self.log.latest()[1].get("top_id", 0)
 
     def write(self, headers: DataFrame, lines: DataFrame, run_date_col: str = "run_date",
               ids_above: int | None = None, **parts: DataFrame) -> DataFrame:
-        """Appends only new documents; returns the headers that were new.
+        """Stores only new documents; returns the headers that were new.
 
         The new headers are staged first and read back, so their lines and other parts
         are chosen from exactly what is stored. Parts name their document by doc_key.
-        With `ids_above`, new documents are numbered from there on, and their parts
-        carry the number as document_id.
+        With `ids_above`, new documents are numbered from there on, or from the store's
+        largest id if that is higher, and their parts carry the number as document_id.
         """
-        new = self.missing(headers)
-        if run_date_col not in new.columns:
+        if run_date_col not in headers.columns:
             raise ValueError("headers need a run date column")
-        write_id = uuid.uuid4().hex
-        new = new.withColumn("write_id", F.lit(write_id))
-        if ids_above is not None:
-            new = grouped_rank(new, [], ["doc_key"], "id").withColumn("id", F.col("id") + F.lit(ids_above))
-        staged = f"{self.path}/_staged/{write_id}"
-        new.write.mode("errorifexists").parquet(staged)
-        staged_df = self.spark.read.parquet(staged)
-        keys = staged_df.select("doc_key", run_date_col, "write_id", *([] if ids_above is None else [F.col("id").alias("document_id")]))
-        for name, rows in {"lines": lines, **parts}.items():
-            rows.join(keys, "doc_key").write.mode("append").partitionBy(run_date_col).parquet(f"{self.path}/{name}")
-        staged_df.write.mode("append").partitionBy(run_date_col).parquet(self.headers_path)
-        return staged_df
+        while True:
+            number, state = self.log.latest()
+            stored = self._read("headers", state)
+            new = headers if stored is None else headers.join(stored.select("doc_key"), "doc_key", "left_anti")
+            top = max(ids_above or 0, state.get("top_id", 0))
+            if ids_above is not None:
+                new = grouped_rank(new, [], ["doc_key"], "id").withColumn("id", F.col("id") + F.lit(top))
+            new = materialize(new, "new-documents")
+            count = new.count()
+            # A write without news leaves the store as it is, once it has its folders.
+            if state and not count:
+                return new
+            write_id = f"w{uuid.uuid4().hex}"
+            keys = new.select("doc_key", run_date_col, *([] if ids_above is None else [F.col("id").alias("document_id")]))
+            schemas = state.get("schemas", {})
+            for name, rows in {"headers": new, "lines": lines, **parts}.items():
+                rows = (rows if name == "headers" else rows.join(keys, "doc_key")).withColumn("write_id", F.lit(write_id))
+                rows.write.mode("append").partitionBy("write_id", run_date_col).parquet(f"{self.path}/{name}")
+                known = T.StructType.fromJson(schemas[name]).fields if name in schemas else []
+                more = [T.StructField(f.name, f.dataType) for f in rows.schema if f.name not in [k.name for k in known]]
+                schemas = {**schemas, name: T.StructType([*known, *more]).jsonValue()}
+            if self.log.commit(number + 1, {"writes": [*state.get("writes", []), write_id], "schemas": schemas,
+                                            "top_id": top + count if ids_above is not None else top}):
+                return new
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
@@ -98,10 +93,30 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def append_audit(rows: DataFrame, path: str) -> None:
-    rows.write.mode("append").parquet(path)
+class AuditLog:
+    """Rows that each run adds once, under its own id.
+
+    A run that repeats, for example after a stop, leaves what it has logged before: once
+    its changes are written, the old values can't be read again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def append(self, rows: DataFrame, run_id: str) -> bool:
+        """Adds the run's rows unless it has added some before; tells whether it did."""
+        commit = f"{self.path}/runs/{run_id}"
+        if path_exists(self.spark, commit):
+            return False
+        folder = uuid.uuid4().hex
+        rows.withColumn("run_id", F.lit(run_id)).write.parquet(f"{self.path}/rows/{folder}")
+        return create_once(self.spark, commit, folder)
+
+    def rows(self, run_id: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/rows/{read_text(self.spark, f'{self.path}/runs/{run_id}')}")
 
 
-def write_report_csv(outcomes: DataFrame, path: str) -> None:
-    """The long outcome table as CSV with a header, in a new folder."""
-    outcomes.write.mode("errorifexists").option("header", "true").csv(path)
+def write_report_csv(outcomes: DataFrame, path: str, again: bool = False) -> None:
+    """A report as CSV with a header, in a new folder, which a repeated run may have written before (`again`)."""
+    outcomes.write.mode("ignore" if again else "errorifexists").option("header", "true").csv(path)

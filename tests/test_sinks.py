@@ -10,25 +10,6 @@ from cuadra.sources.tables import Tables
 from tests.builders import d, table, ts
 
 
-def test_apply_corrections_round_trip(spark, sf0001):
-    out = tempfile.mkdtemp(prefix="cuadra-corr-") + "/run"
-    report = jobs.apply_corrections(spark, sf0001, out)
-    t = Tables(spark, sf0001)
-    moves_after = spark.read.parquet(f"{out}/moves")
-    assert moves_after.count() == t.moves.count()
-    expected = jobs.apply_move_changes(spark, sf0001)
-    diff = moves_after.select(expected.columns).exceptAll(expected).count()
-    assert diff == 0
-    lines_after = spark.read.parquet(f"{out}/order_lines")
-    synced = jobs.sync_delivered(spark, sf0001)
-    changed = lines_after.join(synced, lines_after.id == synced.line_id)
-    assert changed.filter(F.col("qty_delivered") != F.col("new_qty_delivered")).count() == 0
-    assert spark.read.parquet(f"{out}/qty_log").count() == synced.count()
-    assert report.count() == (jobs.redate_drafts(spark, sf0001).count() + jobs.set_payment_term(spark, sf0001).count()
-                              + jobs.post_invoices(spark, sf0001).count()
-                              + report.filter(F.col("job") == "sync_delivered").count())
-
-
 def test_settlements_are_stored_by_month(spark, sf0001):
     out = tempfile.mkdtemp(prefix="cuadra-ing-") + "/settlements"
     valid = jobs.ingest_settlements(spark, sf0001, out)

@@ -14,9 +14,9 @@ def test_lines_of_a_stopped_write_do_not_count(spark, tmp_path):
     store = DocumentStore(spark, str(tmp_path / "store"))
     day = F.lit(dt.date(2025, 1, 15))
     lines = spark.createDataFrame([("k", 1)], "doc_key string, line int")
-    # A write that stopped after its lines, before its headers.
-    lines.withColumns({"run_date": day, "write_id": F.lit("stopped")}).write.partitionBy("run_date").parquet(store.lines_path)
-    assert store.lines().count() == 0
+    # A write that stopped after its lines, before its commit.
+    lines.withColumns({"run_date": day, "write_id": F.lit("stopped")}).write.partitionBy("write_id", "run_date").parquet(f"{store.path}/lines")
+    assert store.lines() is None
     headers = spark.createDataFrame([("k",)], "doc_key string").withColumn("run_date", day)
     assert store.write(headers, lines).count() == 1
     assert store.write(headers, lines).count() == 0
