@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.llm.tables import components, kept, whole_text
-from cuadra.llm.words import chunks, coefficients, encoded, mix, shingle_sets, words
+from cuadra.llm.words import chunks, encoded, mix, shingle_sets, words
 
 # Bits of the fixed-size filter that spares comparing documents without candidates.
 FILTER_BITS = 1 << 23
@@ -72,18 +72,19 @@ def _sets(texts: pd.Series, rule: JoinRule) -> Iterator[tuple[int, int, np.ndarr
 
 
 def profiles(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_id, and the extended prefix of its set."""
+    """Per document: doc_id, text_id, n_shingles, set_id, and the extended prefix of its set."""
 
     def profile(batches):
         for batch in batches:
             for first, last, hashes, bounds, ids in _sets(batch["text"], rule):
                 n = np.diff(bounds)
                 ends = bounds[:-1] + prefix_length(n, rule)
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[first:last].array, "n_shingles": n, "set_id": ids,
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[first:last].array, "text_id": batch["text_id"].iloc[first:last].array,
+                                    "n_shingles": n, "set_id": ids,
                                     "prefix": [hashes[a:b] for a, b in zip(bounds[:-1], ends)]})
 
-    return (docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-            .mapInPandas(_nullable(profile), "doc_id long, n_shingles long, set_id long, prefix array<long>"))
+    return (docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.xxhash64(whole_text()).alias("text_id"))
+            .mapInPandas(_nullable(profile), "doc_id long, text_id long, n_shingles long, set_id long, prefix array<long>"))
 
 
 def _nullable(function):
@@ -199,6 +200,21 @@ def similar_links(docs: DataFrame, entries: DataFrame, rule: JoinRule = JoinRule
             .applyInPandas(compare, "a long, b long"))
 
 
+def labelled(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
+    """doc_id, text_id, n_shingles, component and component_id of every document that has words, and without the last two of any other."""
+    profile = kept(profiles(docs, rule), "shingle-profiles")
+    entries = kept(index_entries(profile, rule), "shared-entries")
+    linked = components(similar_links(docs, entries, rule), "near-duplicate-links")
+    docs_of = profile.select("doc_id", "text_id", "n_shingles", "set_id")
+    smallest = (docs_of.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+                .join(linked, F.col("set_id") == F.col("node"), "left")
+                .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component")))
+    names = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    labels = smallest.join(names, "component").select("set_id", "component", "component_id")
+    full = docs_of.filter("n_shingles > 0").join(labels, "set_id").drop("set_id")
+    return full.unionByName(docs_of.filter("n_shingles = 0").drop("set_id"), allowMissingColumns=True)
+
+
 def near_duplicates(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
@@ -208,20 +224,28 @@ def near_duplicates(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
     same text are linked, also when their doc_id repeats or is NULL (a group
     whose every doc_id is NULL has a NULL component). Other columns are ignored.
     """
-    profile = kept(profiles(docs, rule), "shingle-profiles")
-    entries = kept(index_entries(profile, rule), "shared-entries")
-    linked = components(similar_links(docs, entries, rule), "near-duplicate-links")
-    docs_of = profile.select("doc_id", "n_shingles", "set_id")
-    smallest = (docs_of.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-                .join(linked, F.col("set_id") == F.col("node"), "left")
-                .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component")))
-    names = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = smallest.join(names, "component").select("set_id", "component_id")
-    full = docs_of.filter("n_shingles > 0").join(labels, "set_id").select("doc_id", "n_shingles", "component_id")
-    return full.union(docs_of.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id")))
+    return labelled(docs, rule).select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
+                                       .otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def one_per_component(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
-    """`docs` without near duplicates: of each component the document with the smallest id stays."""
-    extra = near_duplicates(docs, rule).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """`docs` without near duplicates: of each component one row stays, with the smallest id.
+
+    Rows are told apart by id and text, so repeated and missing ids lose no text. Of
+    rows equal in both, one stays. Documents without words all stay.
+    """
+    rows = labelled(docs, rule).filter("n_shingles > 0").groupBy("component", "doc_id", "text_id").agg(F.count("*").alias("n"))
+    rows = kept(rows, "rows-of-components")
+    # A missing id sorts last.
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")).alias("first"))
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_id") == F.col("first.text_id"))
+    extra = rows.join(first, "component").filter(~stays).select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"))
+    equal = rows.filter("n > 1").select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"))
+
+    def same(keys: DataFrame) -> Column:
+        text = F.coalesce(docs["text"], F.lit(""))
+        return docs["doc_id"].cast("long").eqNullSafe(keys["_id"]) & (F.xxhash64(text) == keys["_text"])
+
+    chosen = docs.join(extra, same(extra), "left_anti")
+    once = chosen.join(equal, same(equal), "left_semi").dropDuplicates(["doc_id", "text"])
+    return chosen.join(equal, same(equal), "left_anti").unionByName(once)

@@ -1,12 +1,14 @@
 """Document fingerprints from improbable byte windows, kept in chained Bloom filters.
 
-Every 64-byte window of a text has an entropy. Windows whose entropy is rare in the
-corpus say most about a text; of each stretch of neighbouring windows the rarest
-wins, and windows that win often become features. A short text has few such windows
-or none, so it also gives features of much shorter ones.
-Features are put into a chain of
-small Bloom filters, each with a bounded number of them. Two texts are as alike as
-the bits of their filters overlap beyond what chance gives.
+Every window of a text, of 64 and of 8 bytes, has an entropy. Windows whose entropy is
+rare in the corpus say most about a text; of each stretch of neighbouring windows the
+rarest wins, and windows that win often become features. Long windows hardly occur in
+unrelated texts, short ones are still found where little of a text is left unchanged.
+Features are put into a chain of small Bloom filters, each with a bounded number of
+them. Two texts are as alike as the bits of their filters overlap beyond what chance gives.
+
+Texts of all lengths are treated alike; one too short for any stretch is a feature as a
+whole. Very long texts have longer chains. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,10 +25,7 @@ from pyspark.sql import functions as F
 from cuadra.llm.tables import whole_text
 from cuadra.llm.words import chunks, coefficients, encoded, mix
 
-WINDOW = 64
 LEVELS = 1024
-# Bytes below which a text is short, bytes of the windows for it, and neighbouring ones of which one is chosen.
-SHORT_TEXT, SHORT_WINDOW, SHORT_STRETCH = 512, 8, 8
 FILTER_BITS, FILTER_FEATURES, HASHES = 2048, 160, 5
 # Texts are scanned in portions whose arrays fit a processor's cache.
 PORTION_BYTES = 1 << 17
@@ -34,104 +33,100 @@ PORTION_BYTES = 1 << 17
 
 @dataclass(frozen=True)
 class FeatureRule:
-    """stretch: neighbouring windows of which the rarest wins; wins: victories that make a feature."""
+    """size: bytes in a window, a multiple of 8; stretch: neighbouring windows of which the rarest wins; wins: victories that make a feature."""
 
-    stretch: int = 64
-    wins: int = 16
+    size: int
+    stretch: int
+    wins: int
 
 
-def entropy_levels(buffer: np.ndarray) -> np.ndarray:
+RULES = (FeatureRule(64, 64, 16), FeatureRule(8, 16, 4))
+
+
+def entropy_levels(buffer: np.ndarray, size: int) -> np.ndarray:
     """Entropy of every window of `buffer`, from 0 (one byte repeated) to LEVELS - 1 (all bytes differ)."""
-    n = len(buffer) - WINDOW + 1
+    n = len(buffer) - size + 1
     if n <= 0:
         return np.zeros(0, dtype=np.int64)
     before, after = np.zeros(len(buffer), dtype=np.uint8), np.zeros(len(buffer), dtype=np.uint8)
-    for d in range(1, WINDOW):  # equal bytes among the 63 on either side
+    for d in range(1, size):  # equal bytes among the next ones on either side
         same = (buffer[d:] == buffer[:-d]).view(np.uint8)
         before[d:] += same
         after[:-d] += same
     # The sum of c * log2(c) over the byte counts c changes by one step for each byte that leaves or enters.
-    c = np.arange(WINDOW + 1, dtype=np.float64)
+    c = np.arange(size + 1, dtype=np.float64)
     term = np.round(c * np.log2(np.maximum(c, 1)) * (1 << 20)).astype(np.int64)
     step = np.diff(term)
     total = np.empty(n, dtype=np.int64)
-    total[0] = term[np.bincount(buffer[:WINDOW])].sum()
-    total[1:] = step[before[WINDOW:]] - step[after[:n - 1]]
+    total[0] = term[np.bincount(buffer[:size])].sum()
+    total[1:] = step[before[size:]] - step[after[:n - 1]]
     np.cumsum(total, out=total)
-    return (LEVELS - 1) - total * (LEVELS - 1) // term[WINDOW]
+    return (LEVELS - 1) - total * (LEVELS - 1) // term[size]
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), dtype=np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
 
 
-def level_ranks(docs: DataFrame) -> np.ndarray:
-    """Rank of every entropy level by its count over all windows of all documents, the rarest first."""
+def level_ranks(docs: DataFrame, rules: tuple[FeatureRule, ...] = RULES) -> np.ndarray:
+    """Per window size, the rank of every entropy level by its count over all windows of all documents, the rarest first."""
 
     def count(batches):
         for batch in batches:
             raw = encoded(batch["text"])
-            total = np.zeros(LEVELS, dtype=np.int64)
+            total = np.zeros((len(rules), LEVELS), dtype=np.int64)
             for first, last in chunks(raw, PORTION_BYTES):
                 buffer, bounds = _joined(raw[first:last])
-                levels = entropy_levels(buffer)
-                crosses = np.zeros(len(levels) + WINDOW, dtype=np.int8)
-                for end in bounds[1:-1].tolist():
-                    crosses[max(0, end - WINDOW + 1):end] = 1
-                total += np.bincount(levels[crosses[:len(levels)] == 0], minlength=LEVELS)
-            yield pd.DataFrame({"level": np.arange(LEVELS), "n": total})
+                for own, rule in zip(total, rules):
+                    levels = entropy_levels(buffer, rule.size)
+                    crosses = np.zeros(len(levels) + rule.size, dtype=np.int8)
+                    for end in bounds[1:-1].tolist():
+                        crosses[max(0, end - rule.size + 1):end] = 1
+                    own += np.bincount(levels[crosses[:len(levels)] == 0], minlength=LEVELS)
+            yield pd.DataFrame({"level": np.arange(total.size), "n": total.ravel()})
 
     rows = docs.select(whole_text().alias("text")).mapInPandas(count, "level int, n long").groupBy("level").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(LEVELS, dtype=np.int64)
+    counts = np.zeros(len(rules) * LEVELS, dtype=np.int64)
     counts[rows["level"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
-    ranks = np.empty(LEVELS, dtype=np.int64)
-    ranks[np.lexsort((np.arange(LEVELS), counts))] = np.arange(LEVELS)
-    ranks[:LEVELS // 4] += LEVELS  # monotonous windows are alike in unrelated texts and come last
+    ranks = np.empty((len(rules), LEVELS), dtype=np.int64)
+    for own, n in zip(ranks, counts.reshape(ranks.shape)):
+        own[np.lexsort((np.arange(LEVELS), n))] = np.arange(LEVELS)
+    ranks[:, :LEVELS // 4] += LEVELS  # monotonous windows are alike in unrelated texts and come last
     return ranks
 
 
-def short_features(text: bytes) -> np.ndarray:
-    """For a short text, of each stretch of short windows the one with the smallest hash.
-
-    Short texts with 15 bytes in a row in common share a feature. If only one of a text
-    and its edited copy is short, both still have the features of long windows, and
-    likeness goes by the smaller set.
-    """
-    buffer = np.frombuffer(text, dtype=np.uint8)
-    if not SHORT_WINDOW <= len(buffer) < SHORT_TEXT:
-        return np.zeros(0, dtype=np.uint64)
-    windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(buffer, SHORT_WINDOW)).view(np.uint64)[:, 0]
+def rare_windows(buffer: np.ndarray, bounds: np.ndarray, ranks: np.ndarray, rule: FeatureRule) -> tuple[np.ndarray, np.ndarray]:
+    """Where the features of the joined texts begin, and their hashes."""
+    levels = entropy_levels(buffer, rule.size)
+    n = len(levels) - rule.stretch + 1
+    if n <= 0:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        starts = mix(np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(buffer, 8)).view(np.uint64)[:len(levels), 0])
+    # Equal ranks are told apart by a hash of the window's first bytes, then by place.
+    winner = (ranks[levels] << 52) | (starts >> np.uint64(43)).astype(np.int64) << 31 | np.arange(len(levels))
+    width = 1
+    while width < rule.stretch:  # smallest of ever longer stretches
+        move = min(width, rule.stretch - width)
+        winner = np.minimum(winner[:-move], winner[move:])
+        width += move
+    text = np.searchsorted(bounds, np.arange(n), side="right") - 1
+    whole = np.arange(n) + rule.stretch + rule.size - 1 <= bounds[text + 1]
+    places = np.flatnonzero(np.bincount(winner[whole] & 0x7FFFFFFF, minlength=len(levels)) >= rule.wins)
+    windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(buffer, rule.size)[places]).view(np.uint64)
     with np.errstate(over="ignore"):
-        hashes = mix(windows)
-    return np.unique(np.lib.stride_tricks.sliding_window_view(hashes, min(SHORT_STRETCH, len(hashes))).min(axis=1))
+        return places, mix((mix(windows) * coefficients(rule.size // 8, 4)).sum(axis=1, dtype=np.uint64))
 
 
-def fingerprints(texts: list[bytes], ranks: np.ndarray, rule: FeatureRule = FeatureRule()) -> list[np.ndarray]:
+def fingerprints(texts: list[bytes], ranks: np.ndarray, rules: tuple[FeatureRule, ...] = RULES) -> list[np.ndarray]:
     """Bloom filters of each text, shape (filters, bytes). A text too short for a feature is one as a whole."""
     out: list[np.ndarray] = []
-    factors = coefficients(WINDOW // 8, 4)
     for first, last in chunks(texts, PORTION_BYTES):
         buffer, bounds = _joined(texts[first:last])
-        places, hashes = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-        levels = entropy_levels(buffer)
-        n = len(levels) - rule.stretch + 1
-        if n > 0:
-            winner = (ranks[levels] << 32) | np.arange(len(levels))
-            width = 1
-            while width < rule.stretch:  # smallest of ever longer stretches
-                move = min(width, rule.stretch - width)
-                winner = np.minimum(winner[:-move], winner[move:])
-                width += move
-            text = np.searchsorted(bounds, np.arange(n), side="right") - 1
-            whole = np.arange(n) + rule.stretch + WINDOW - 1 <= bounds[text + 1]
-            won = np.bincount(winner[whole] & 0xFFFFFFFF, minlength=len(levels))
-            places = np.flatnonzero(won >= rule.wins)
-            windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(buffer, WINDOW)[places]).view(np.uint64)
-            with np.errstate(over="ignore"):
-                hashes = mix((mix(windows) * factors).sum(axis=1, dtype=np.uint64))
-        cuts = np.searchsorted(places, bounds)
+        found = [rare_windows(buffer, bounds, own, rule) for own, rule in zip(ranks, rules)]
+        cuts = [np.searchsorted(places, bounds) for places, _ in found]
         for i, text in enumerate(texts[first:last]):
-            own = np.concatenate([short_features(text), hashes[cuts[i]:cuts[i + 1]]])
+            own = np.concatenate([hashes[cut[i]:cut[i + 1]] for (_, hashes), cut in zip(found, cuts)])
             if not len(own):
                 own = np.frombuffer(hashlib.sha1(text).digest()[:8], dtype=np.uint64)
             bits = np.zeros((-(-len(own) // FILTER_FEATURES), FILTER_BITS), dtype=np.uint8)
@@ -186,7 +181,7 @@ def with_following(docs: DataFrame) -> DataFrame:
             .repartition("range").sortWithinPartitions("range", "closing", F.desc_nulls_last("doc_id"), F.desc("text")))
 
 
-def fingerprint_edits(docs: DataFrame, rule: FeatureRule = FeatureRule()) -> DataFrame:
+def fingerprint_edits(docs: DataFrame, rules: tuple[FeatureRule, ...] = RULES) -> DataFrame:
     """One row per document: its fingerprint, that of an edited copy, and how alike they are.
 
     The edited copy ends with the beginning of the next document by falling
@@ -195,7 +190,7 @@ def fingerprint_edits(docs: DataFrame, rule: FeatureRule = FeatureRule()) -> Dat
     a doc_id come last; equal ids are ordered by their texts. Other columns are
     ignored.
     """
-    ranks = level_ranks(docs)
+    ranks = level_ranks(docs, rules)
 
     def compare(batches):
         waiting = None
@@ -209,10 +204,10 @@ def fingerprint_edits(docs: DataFrame, rule: FeatureRule = FeatureRule()) -> Dat
 
     def report(rows):
         texts = [text for _, text, _ in rows]
-        own = fingerprints(encoded(texts), ranks, rule)
+        own = fingerprints(encoded(texts), ranks, rules)
         at = [i for i in range(len(rows) - 1) if not rows[i][2]]
         changed = encoded([edited(texts[i], texts[i + 1]) for i in at])
-        changed_prints = fingerprints(changed, ranks, rule)
+        changed_prints = fingerprints(changed, ranks, rules)
         return pd.DataFrame({
             "doc_id": pd.array([rows[i][0] for i in at], dtype="Int64"), "n_chars": [len(texts[i]) for i in at],
             "edited_sha256": [hashlib.sha256(t).hexdigest() for t in changed],

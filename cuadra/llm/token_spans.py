@@ -25,6 +25,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # What closes a section by default: a full stop with the white space after it, or line feeds.
 SENTENCE_END = re.compile(r"[.!?]\s+|\n+")
 RULES = ("first", "most")
+# The encoder's pattern fails on runs of some hundred thousand white-space characters; such runs are cut out before it.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def encoder(ranks: bytes):
@@ -38,10 +40,20 @@ def encoder(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), sizes
 
 
+def tokens_of(text: str, encoding) -> list[int]:
+    """The text's tokens by the pattern's rules: white space is one piece, but its last character goes with what follows."""
+    tokens, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        tokens += encoding.encode_ordinary(text[start:run.start()]) + encoding._encode_single_piece(text[run.start():end])
+        start = end
+    return tokens + encoding.encode_ordinary(text[start:])
+
+
 def token_ranges(text: str, encoding, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First character of each token, and the character after its last; a split character counts for each part."""
     raw = text.encode("utf-8", "replace")
-    ends = np.cumsum(sizes[np.asarray(encoding.encode_ordinary(text), dtype=np.int64)])
+    ends = np.cumsum(sizes[np.asarray(tokens_of(text, encoding), dtype=np.int64)])
     character = np.cumsum((np.frombuffer(raw, dtype=np.uint8) & 0xC0) != 0x80)
     starts = np.concatenate([[0], ends[:-1]])[:len(ends)]
     return character[starts] - 1, character[ends - 1]

@@ -8,7 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cuadra.llm import token_alignment
+from cuadra.llm import token_alignment, token_spans
 from cuadra.llm.jobs import tokenizer_ranks
 
 TEXTS = ["The quick brown fox", "the  quick \n\n brown\tfox  ", "naïve 日本語 text, don't!", "<s> </s> <|endoftext|> x", "The quick brown fox", "   ", " \n",
@@ -64,3 +64,11 @@ def test_alignment_equals_a_plain_comparison(spark, monkeypatch, frequent, remem
 def test_an_empty_table_gives_an_empty_result(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.aligned_tokens(docs, tokenizer_ranks(name="byte_bpe_50k.json"), tokenizer_ranks(name="piece_bpe_32k.model")).count() == 0
+
+
+def test_long_white_space_gives_the_tokens_of_the_pattern():
+    encoding, _ = token_spans.encoder(tokenizer_ranks())
+    for space in (" ", "\n", " \n"):
+        for text in (space * 15_000, f"a{space * 15_000}b", f"{space * 15_000}b c{space * 15_000}"):
+            assert token_spans.tokens_of(text, encoding) == encoding.encode_ordinary(text)
+    assert len(token_spans.tokens_of("a" + " " * 1_000_000 + "b", encoding)) > 1_000
