@@ -38,3 +38,9 @@ def pair_units_with_docs(units: DataFrame, matches: DataFrame, billed: DataFrame
     u = grouped_rank(u.join(billed, ["line_id", "unit_no"], "left_anti"), ["order_name"], ["k"], "_place")
     return (u.join(d.withColumnRenamed("k", "_place"), ["order_name", "_place"], "left").drop("_place")
             .withColumn("k", F.col("k").cast("int")))
+
+
+def per_order_outcome(units: DataFrame) -> DataFrame:
+    """One outcome per order of unit rows: 'invoiced' if any unit is, else the order's other outcome."""
+    return (units.groupBy("order_name").agg(F.min(F.struct(F.col("outcome") != "invoiced", "outcome")).alias("_o"))
+            .select("order_name", "_o.outcome"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.functions.text import int_list, norm_uuid
-from cuadra.plans import credit_notes, invoicing
+from cuadra.operators.units import per_order_outcome
+from cuadra.plans import credit_notes, invoicing, reports
 from cuadra.policy import Period
 from cuadra.sources.shared import materialize
 from cuadra.sources.sinks import DocumentStore, write_report_csv, write_snapshot
@@ -81,8 +82,7 @@ def daily_invoices(t: Tables, store: DocumentStore, run_date: dt.date, ids_above
     messages = global_header.select("doc_key", F.concat(F.lit("Global invoice of the orders "), "invoice_origin").alias("body"))
     store_invoices(store, headers, lines, t, run_date, ids_above, orders=of_orders, messages=messages)
 
-    unit_requests = units.outcomes.groupBy("order_name").agg(F.min(F.struct(F.col("outcome") != "invoiced", "outcome")).alias("_o"))
-    report = (unit_requests.select(F.lit("invoice_per_unit").alias("job"), F.col("order_name").alias("request"), "_o.outcome")
+    report = (per_order_outcome(units.outcomes).select(F.lit("invoice_per_unit").alias("job"), F.col("order_name").alias("request"), "outcome")
               .unionByName(per_order.outcomes.select(F.lit("invoice_per_order").alias("job"), F.col("order_name").alias("request"), "outcome"))
               .unionByName(listed.outcomes.select(F.lit("invoice_global").alias("job"), F.col("so_name").alias("request"), "outcome")))
     write_run_report(report, store.path, run_date)
@@ -147,19 +147,34 @@ def write_links(orders: DataFrame, links: DataFrame, path: str, run_date: dt.dat
         F.col("name").alias("order_name"), "new_invoices", "new_notes", "old_count", "invoice_count")
 
 
-def billing_cycle(t: Tables, path: str, period: Period, run_date: dt.date) -> DataFrame:
-    """All invoices and credit notes of a night, stored under `path` and linked to their orders."""
+def store_night(t: Tables, path: str, period: Period, run_date: dt.date) -> tuple[DocumentStore, DocumentStore, DataFrame]:
+    """Stores all invoices and credit notes of a night; returns both stores and the outcome of every refunded order."""
     invoices, notes = DocumentStore(t.spark, f"{path}/invoices"), DocumentStore(t.spark, f"{path}/credit_notes")
     daily_invoices(t, invoices, run_date, last_id(t.moves, invoices, notes))
     run = credit_notes.daily_run(credit_notes.CreditInputs.from_tables(t, period, run_date), t.move_lines)
     store_notes(notes, run.notes, run.note_lines, t.moves, invoices)
-    counts = run.outcomes.groupBy("rule", "outcome").agg(F.count(F.lit(1)).alias("n"))
+    return invoices, notes, run.outcomes
+
+
+def billing_cycle(t: Tables, path: str, period: Period, run_date: dt.date) -> DataFrame:
+    """All invoices and credit notes of a night, stored under `path` and linked to their orders."""
+    invoices, notes, outcomes = store_night(t, path, period, run_date)
+    counts = outcomes.groupBy("rule", "outcome").agg(F.count(F.lit(1)).alias("n"))
     write_run_report(counts.select(F.lit("credit_notes_daily_run").alias("job"), "rule", "outcome", "n"), path, run_date)
     links = invoices.part("orders").select("order_name", "document_id", "kind").unionByName(
         notes.headers().select("order_name", F.col("id").alias("document_id"), F.lit("note").alias("kind")))
     return write_links(t.sale_orders, links, path, run_date)
 
 
+def billing_report(t: Tables, path: str, period: Period, run_date: dt.date) -> DataFrame:
+    """A night's billing, reported request by request and written with its counts per job and outcome."""
+    invoices, notes, outcomes = store_night(t, path, period, run_date)
+    rows = reports.after_earlier_jobs(reports.requests(t, outcomes), invoices.part("orders"))
+    rows = materialize(reports.report(rows, reports.stored_documents(invoices, notes), t.sale_orders), "billing-report")
+    reports.write_report(rows, _new_folder(path, "reports", run_date))
+    return rows.select(reports.COLUMNS)
+
+
 def write_run_report(rows: DataFrame, path: str, run_date: dt.date) -> None:
     """A run's report as CSV, in a folder of its own under `path`."""
     write_report_csv(rows, _new_folder(path, "reports", run_date))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cuadra.operators import fiscal, links, prices, refunds
 from cuadra.operators.units import explode_units as _explode_units
 from cuadra.operators.units import pair_units_with_docs as _pair_units
-from cuadra.plans import audits, billing, corrections, credit_notes, invoicing, releases
+from cuadra.plans import audits, billing, corrections, credit_notes, invoicing, releases, reports
 from cuadra.plans.credit_notes import CreditInputs
 from cuadra.policy import DEFAULT_PERIOD, POLICY, RUN_DATE, Period
 from cuadra.session import new_work_path
@@ -455,16 +455,22 @@ def unbilled_orders(spark: SparkSession, root: str, month: str = "2023-11", word
 
 def run_report(spark: SparkSession, root: str, csv_path: str | None = None,
                period: Period = DEFAULT_PERIOD, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Requests per job and outcome across a billing run; optionally writes the long table as CSV."""
-    t = Tables(spark, root)
-    daily = credit_notes.daily_run(CreditInputs.from_tables(t, period, run_date), t.move_lines).outcomes
-    units = invoicing.invoice_per_unit(t.sale_orders, t.order_lines, t.fiscal_docs).outcomes
-    keys = wl.worklist_keys(t.worklists, "global_invoice", "so_name")
-    glob = invoicing.invoice_global(keys, t.sale_orders, t.order_lines).outcomes
-    report = audits.run_report(daily, units, glob)
-    if csv_path:
-        write_report_csv(report, csv_path)
-    return report
+    """Writes what each request of a credit-note, a per-unit and a global run leads to; returns the requests per job and outcome."""
+    t = Tables(spark, root)
+    daily = credit_notes.daily_run(CreditInputs.from_tables(t, period, run_date), t.move_lines)
+    units = invoicing.invoice_per_unit(t.sale_orders, t.order_lines, t.fiscal_docs).invoices
+    drafts = daily.notes.select(F.lit("credit_notes_daily_run").alias("job"), "order_name", F.col("ref").alias("document"), "amount_total",
+                                F.col("invoice_name").alias("source_invoice")).unionByName(
+        units.select(F.lit("invoice_per_unit").alias("job"), "order_name", F.col("uuid").alias("document"), "amount_total",
+                     F.lit(None).cast("string").alias("source_invoice")))
+    rows = reports.requests(t, daily.outcomes).filter("job <> 'invoice_per_order'")
+    return reports.write_report(reports.report(rows, drafts, t.sale_orders), csv_path or new_work_path(spark, "run-report"))
+
+
+def billing_report(spark: SparkSession, root: str, store_path: str | None = None, period: Period = DEFAULT_PERIOD,
+                   run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Stores a night's invoices and credit notes; returns every request with its outcome and what was created for it."""
+    return billing.billing_report(Tables(spark, root), (store_path or new_work_path(spark, "billing-report")).rstrip("/"), period, run_date)
 
 
 # ---------------------------------------------------------------- corrections
