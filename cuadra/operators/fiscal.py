@@ -49,21 +49,34 @@ def match_fiscal_docs_via(docs: DataFrame, xref: DataFrame, bridge: DataFrame |
     return j.groupBy("uuid").agg(best.alias("b")).select("uuid", "b.order_name", "b.fecha")
 
 
-def trace_fiscal_docs(docs: DataFrame, orders: DataFrame, xref: DataFrame) -> DataFrame:
-    """The sale order of each issued document, and the route its folio took to it.
+def fiscal_routes(orders: DataFrame, xref: DataFrame) -> DataFrame:
+    """folio, _route and order_name of every way from a fiscal folio to a sale order.
 
-    Routes in order of preference: the folio is the order's reference; a cross-reference row
-    gives the order for it; another row gives it as the folio of a marketplace order that has
-    an order. Each folio is reduced to its best order before the documents are joined.
+    The folio is the order's reference (0); a cross-reference row gives the order for it (1);
+    another row gives it as the folio of a marketplace order that has an order (2).
     """
     names = orders.select(F.col("name").alias("order_name"))
     known = xref.select("marketplace_order_id", "order_name").distinct().join(names, "order_name", "left_semi")
     folios = xref.select("marketplace_order_id", F.col("serie").alias("folio")).filter("folio is not null").distinct()
-    routes = (orders.select(F.col("channel_order_reference").alias("folio"), F.lit(0).alias("_route"),
-                            F.col("name").alias("order_name"))
-              .unionByName(known.select(F.col("marketplace_order_id").alias("folio"), F.lit(1).alias("_route"), "order_name"))
-              .unionByName(folios.join(known, "marketplace_order_id").select("folio", F.lit(2).alias("_route"), "order_name")))
-    best = routes.filter("folio is not null").groupBy("folio").agg(F.min(F.struct("_route", "order_name")).alias("_to"))
+    return (orders.select(F.col("channel_order_reference").alias("folio"), F.lit(0).alias("_route"), F.col("name").alias("order_name"))
+            .unionByName(known.select(F.col("marketplace_order_id").alias("folio"), F.lit(1).alias("_route"), "order_name"))
+            .unionByName(folios.join(known, "marketplace_order_id").select("folio", F.lit(2).alias("_route"), "order_name"))
+            .filter("folio is not null"))
+
+
+def documented_orders(docs: DataFrame, orders: DataFrame, xref: DataFrame) -> DataFrame:
+    """Names of the orders that an issued fiscal document reaches by any route."""
+    issued = docs.filter(norm_uuid("uuid") != "").select("folio")
+    return fiscal_routes(orders, xref).join(issued, "folio", "left_semi").select("order_name").distinct()
+
+
+def trace_fiscal_docs(docs: DataFrame, orders: DataFrame, xref: DataFrame) -> DataFrame:
+    """The sale order of each issued document, and the route its folio took to it.
+
+    The first route of `fiscal_routes` wins. Each folio is reduced to its best order before
+    the documents are joined.
+    """
+    best = fiscal_routes(orders, xref).groupBy("folio").agg(F.min(F.struct("_route", "order_name")).alias("_to"))
     issued = docs.select(norm_uuid("uuid").alias("uuid"), "folio", "fecha").filter("uuid <> ''")
     found = F.struct(F.coalesce("_to._route", F.lit(3)).alias("route"), "fecha", F.col("_to.order_name").alias("order_name"))
     return (issued.join(best, "folio", "left").groupBy("uuid").agg(F.min(found).alias("_m"))
@@ -117,8 +130,16 @@ def fiscal_files_by_uuid(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFr
     return by_uuid, skipped, repeated
 
 
-def scan_fiscal_folder(spark, root: str) -> DataFrame:
-    """A recursive listing of a folder of issued XML files, bytes unparsed."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-            .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-                    "length", "content"))
+def match_files(files: DataFrame, invoices: DataFrame) -> DataFrame:
+    """path, uuid, outcome and invoice of each file; `invoices` holds doc_key, order_name, unit_no and an upper-cased uuid.
+
+    A file's uuid is its name without the ending '.xml'. Of several files of one invoice,
+    the earliest, then the smallest path, is the one to stamp it with; others are duplicates.
+    """
+    uuid = F.regexp_extract("path", r"(?s)([^/]*)\.xml$", 1)
+    named = files.select("path", "modification_time", F.when(F.col("path").endswith(".xml"), uuid).alias("uuid"))
+    first = named.groupBy("uuid").agg(F.min(F.struct("modification_time", "path")).alias("first")).select("uuid", F.col("first.path").alias("first"))
+    known = invoices.join(first, "uuid", "left").withColumn("known", F.lit(True))
+    outcome = (F.when(F.col("uuid").isNull(), "not_fiscal").when(F.col("known").isNull(), "no_invoice")
+               .when(F.col("path") == F.col("first"), "stamped").otherwise("duplicate"))
+    return named.join(known, "uuid", "left").select("path", "uuid", outcome.alias("outcome"), "order_name", "unit_no", "doc_key")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.amounts import line_untaxed
 from cuadra.functions.predicates import contains_word
-from cuadra.functions.text import first_int, norm_uuid
+from cuadra.functions.text import first_int, int_list, norm_uuid, origin_items
 from cuadra.operators.links import public_moves, without_credit_note
 from cuadra.plans.credit_notes import RULES, CreditInputs, candidate_orders, payment_refunds, settlement_order_refunds
 from cuadra.policy import POLICY
@@ -97,21 +97,40 @@ def unbilled_orders(orders: DataFrame, docs: DataFrame, month: str = "2023-11",
     return o.join(billed, o.channel_order_id == billed._folio, "left_anti")
 
 
-def run_report(credit_outcomes: DataFrame, unit_outcomes: DataFrame, global_outcomes: DataFrame) -> DataFrame:
-    """Requests per job and outcome across one billing run.
-
-    credit: one request per order row; per unit: one per order, 'invoiced' if
-    any unit was; global: one per distinct key.
-    """
-    credit = credit_outcomes.select(F.lit("credit_notes_daily_run").alias("job"), "outcome")
-    per_order = (unit_outcomes.groupBy("order_name")
-                 .agg(F.max((F.col("outcome") == "invoiced").cast("int")).alias("_any"),
-                      F.min("outcome").alias("_other"))
-                 .select(F.lit("invoice_per_unit").alias("job"),
-                         F.when(F.col("_any") == 1, "invoiced").otherwise(F.col("_other")).alias("outcome")))
-    glob = global_outcomes.select(F.lit("invoice_global").alias("job"), "outcome")
-    long = credit.unionByName(per_order).unionByName(glob)
-    return long.groupBy("job", "outcome").agg(F.count(F.lit(1)).alias("n"))
+def document_links(orders: DataFrame, moves: DataFrame) -> DataFrame:
+    """Invoices and credit notes of each order by the documents' origins and by the order's own list, and where these disagree."""
+    names = orders.select(F.col("name").alias("order_name"))
+    named = (moves.filter(F.col("move_type").isin("out_invoice", "out_refund")).select(F.explode(origin_items("invoice_origin")).alias("order_name"),
+                                                                                      F.col("id").alias("move_id"))
+             .distinct().join(names, "order_name", "left_semi").withColumn("named", F.lit(True)))
+    listed = (orders.select(F.col("name").alias("order_name"), F.explode(int_list("invoice_ids")).alias("move_id")).filter("move_id is not null")
+              .distinct().withColumn("listed", F.lit(True)))
+    known = moves.select(F.col("id").alias("_id"), "move_type", "state")
+    status = (F.when(F.col("named") & F.col("listed"), "linked").when(F.col("named"), "not_listed")
+              .when(F.col("_id").isNotNull(), "not_named").otherwise("missing"))
+    return (named.join(listed, ["order_name", "move_id"], "full_outer").join(known, F.col("move_id") == F.col("_id"), "left")
+            .select("order_name", "move_id", status.alias("status"), "move_type", "state"))
+
+
+def marketplace_collections(orders: DataFrame, payments: DataFrame, items: DataFrame, settlements: DataFrame) -> DataFrame:
+    """What the marketplaces paid for each sale order beside what was sold. Repeated report rows count once."""
+    channel = F.lower("channel")
+    sold = (orders.filter(F.col("state").isin("sale", "done")).select(
+        "id", F.col("name").alias("order_name"), "amount_total", "channel_order_id", "yuju_pack_id",
+        F.when(channel.contains("mercado libre"), "paid").when(channel.contains("amazon"), "settled").alias("source")).filter("source is not null"))
+    in_packs = items.filter("pack_id not in ('', 'None')").select(F.col("pack_id").alias("yuju_pack_id"), "order_id").distinct()
+    keys = (sold.select("id", "source", F.col("channel_order_id").alias("order_id"))
+            .union(sold.filter("source = 'paid'").join(in_packs, "yuju_pack_id").select("id", "source", "order_id")).distinct())
+    paid = payments.distinct().groupBy("order_id").agg(F.sum("paid_amt").alias("collected"), F.sum("shipping_amt").alias("shipping"))
+    settled = (settlements.filter("tipo = 'Pedido'").distinct().groupBy("order_id")
+               .agg(F.sum(F.col("total") - F.col("tarifas_de_amazon")).alias("collected"), F.lit(0).cast("decimal(18,2)").alias("shipping")))
+    received = paid.withColumn("source", F.lit("paid")).unionByName(settled.withColumn("source", F.lit("settled")))
+    sums = keys.join(received, ["source", "order_id"]).groupBy("id").agg(F.sum("collected").alias("_c"), F.sum("shipping").alias("_s"))
+    total = F.col("amount_total")
+    status = (F.when(F.col("_c").isNull(), "uncollected").when((F.abs(F.col("_c") - total) <= 1) | (F.abs(F.col("_c") - F.col("_s") - total) <= 1), "balanced")
+              .when(F.col("_c") < total, "short").otherwise("excess"))
+    return sold.join(sums, "id", "left").select("order_name", status.alias("status"), total.alias("order_total"), *[
+        F.coalesce(c, F.lit(0)).cast("decimal(28,2)").alias(name) for c, name in (("_c", "collected"), ("_s", "shipping"))])
 
 
 def billing_gaps(orders: DataFrame, lines: DataFrame, moves: DataFrame, move_lines: DataFrame) -> DataFrame:

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.functions.text import int_list, norm_uuid
+from cuadra.operators.fiscal import documented_orders, match_files
 from cuadra.operators.units import per_order_outcome
 from cuadra.plans import credit_notes, invoicing, reports
-from cuadra.policy import Period
+from cuadra.policy import POLICY, Period
 from cuadra.sources.shared import materialize
 from cuadra.sources.sinks import DocumentStore, write_report_csv, write_snapshot
 from cuadra.sources.tables import Tables
+from cuadra.sources.versions import TableVersions, apply_changes
 from cuadra.sources.worklists import worklist_keys
+from cuadra.streaming import intake
 
 
 def last_id(moves: DataFrame, *stores: DocumentStore) -> int:
@@ -97,6 +100,44 @@ def store_global_invoice(t: Tables, store: DocumentStore, sheet: str, run_date:
     return run.outcomes
 
 
+def stamp_arrived(t: Tables, arriving: DataFrame, path: str, run_date: dt.date) -> DataFrame:
+    """Bills the orders with a fiscal document as drafts, and posts those whose fiscal file has arrived; returns what became of each file.
+
+    The posted invoices, their files and their status rows appear together as a new
+    version. Later calls with the same `path` take up only files that arrived since.
+    """
+    store, versions = DocumentStore(t.spark, f"{path}/drafts"), TableVersions(t.spark, f"{path}/stamped")
+    waiting = t.with_table("fiscal_files", t.fiscal_files.limit(0)).with_table("worklists", t.worklists.limit(0))
+    daily_invoices(waiting, store, run_date, last_id(t.moves, store))
+    drafts = store.headers().drop("write_id")
+    files = intake.take_up(arriving, path)
+    found = materialize(match_files(files, drafts.select("doc_key", "order_name", "unit_no", "uuid")), "arrived-files")
+    stamped = found.filter("outcome = 'stamped'").select("doc_key", "path", F.concat("uuid", F.lit(".xml")).alias("name"))
+    status = {"state": F.lit("posted"), "edi_state": F.lit("sent"), "edi_format_id": F.lit(POLICY.edi_format_id).cast("bigint")}
+    posted = stamped.select(F.lit("update").alias("op"), "doc_key", F.col("name").alias("attachment_name"), F.col("path").alias("attachment_path"),
+                            *[v.alias(c) for c, v in status.items()])
+    versions.publish({
+        "invoices": versions.write("invoices", apply_changes(drafts, posted, "doc_key")),
+        "attachments": versions.write("attachments", stamped.join(files.select("path", "content"), "path").select("doc_key", "name", "content")),
+        "edi_docs": versions.write("edi_docs", posted.select("doc_key", "edi_format_id", F.col("edi_state").alias("state")))}, versions.latest())
+    return found.drop("doc_key")
+
+
+def close_months(t: Tables, store: DocumentStore, run_date: dt.date) -> DataFrame:
+    """Bills completed orders without invoice and fiscal document by month and channel; returns all such invoices.
+
+    Orders that the store has billed before are left out of the new ones.
+    """
+    documented = documented_orders(t.fiscal_docs, t.sale_orders, t.order_xref).withColumnRenamed("order_name", "name")
+    left = t.sale_orders.filter("state = 'done' and invoice_count < 1").join(documented, "name", "left_anti")
+    run, stored = invoicing.invoice_months(left, t.order_lines), store.part("orders")
+    new = run if stored is None else invoicing.invoice_months(left.join(stored.select(F.col("order_name").alias("name")), "name", "left_anti"), t.order_lines)
+    messages = new.invoices.select("doc_key", F.concat(F.lit("Global invoice of the orders "), "invoice_origin").alias("body"))
+    store.write(new.invoices.withColumn("run_date", F.lit(run_date)), new.invoice_lines, ids_above=last_id(t.moves, store),
+                orders=new.orders, messages=messages)
+    return run.outcomes
+
+
 def _unbilled(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     """Orders, those of the given invoices marked as invoiced and out of reach of fiscal documents."""
     hit = invoices.select(F.col("order_name").alias("_billed")).distinct()

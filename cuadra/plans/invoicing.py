@@ -256,6 +256,38 @@ def invoice_global(keys: DataFrame, orders: DataFrame, lines: DataFrame, sheet:
     return InvoiceRun(outcomes, headers, inv_lines, included.select(key.alias("doc_key"), "order_name"))
 
 
+def invoice_months(orders: DataFrame, lines: DataFrame) -> InvoiceRun:
+    """All given orders billed in one draft global invoice per month and channel, lines at qty_delivered.
+
+    Channels compare without case and outer spaces; orders without one share an invoice.
+    An invoice is identified by its month, channel and orders. Outcomes describe each invoice.
+    """
+    o = orders.select(F.col("id").alias("order_id"), F.col("name").alias("order_name"), F.to_date(F.date_trunc("month", "date_order")).alias("month"),
+                      F.lower(F.trim("channel")).alias("channel"))
+    members = o.groupBy("month", "channel").agg(F.count(F.lit(1)).alias("n_orders"), F.bit_xor(F.xxhash64("order_id")).alias("_members"))
+    groups = members.select("month", F.col("channel").alias("_channel"), "n_orders", doc_key(
+        F.lit("out_invoice_month"), F.col("month"), F.coalesce(F.concat(F.lit("of "), "channel"), F.lit("none")),
+        F.col("n_orders"), F.col("_members")).alias("doc_key"))
+    o = materialize(o.join(groups.withColumnRenamed("month", "_month"), (F.col("month") == F.col("_month")) & F.col("channel").eqNullSafe(F.col("_channel")))
+                    .drop("_month", "_channel"), "left-over-orders")
+    billed = lines.filter(F.col("product_id").isNotNull()).drop("order_name").join(o.select("order_id", "order_name", "doc_key"), "order_id")
+    inv_lines = _lines_out(billed, F.col("qty_delivered"), F.col("doc_key"))
+    sums = inv_lines.groupBy("doc_key").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("untaxed").alias("_u"), F.sum("tax").alias("_t"))
+    untaxed = F.coalesce("_u", F.lit(0)).cast("decimal(28,2)")
+    described = o.select("doc_key", "month", "channel", "n_orders").distinct().join(sums, "doc_key", "left").select(
+        "doc_key", "month", "channel", "n_orders", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"), untaxed.alias("amount_untaxed"),
+        (untaxed + F.coalesce("_t", F.lit(0))).cast("decimal(28,2)").alias("amount_total"))
+    # Names are joined within ranges of their order first, then the few range texts of each invoice.
+    parts = (o.repartitionByRange("doc_key", "order_name").groupBy("doc_key", F.spark_partition_id().alias("_range"))
+             .agg(F.struct(F.min("order_name"), F.array_join(F.array_sort(F.collect_list("order_name")), POLICY.origin_separator).alias("names")).alias("_part")))
+    origins = parts.groupBy("doc_key").agg(F.array_join(F.transform(F.array_sort(F.collect_list("_part")), lambda p: p["names"]),
+                                                        POLICY.origin_separator).alias("invoice_origin"))
+    headers = described.join(origins, "doc_key").select(
+        "doc_key", "month", "channel", "invoice_origin", "n_orders", "amount_untaxed", "amount_total", F.lit("out_invoice").alias("move_type"),
+        F.lit("draft").alias("state"), F.lit(POLICY.public_partner_id).cast("bigint").alias("partner_id"))
+    return InvoiceRun(described.drop("doc_key"), headers, inv_lines, o.select("doc_key", "order_name"))
+
+
 # ---------------------------------------------------------------- stamping
 
 def stamped(invoices: DataFrame, files: DataFrame) -> DataFrame:

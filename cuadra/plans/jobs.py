@@ -25,6 +25,7 @@ from cuadra.sources.sinks import AuditLog, DocumentStore, write_report_csv
 from cuadra.sources.tables import Tables
 from cuadra.sources.versions import TableVersions, with_new_ids
 from cuadra.streaming import fiscal_docs as fiscal_stream
+from cuadra.streaming import intake
 from cuadra.streaming import refunds as refund_stream
 
 
@@ -424,6 +425,21 @@ def write_global_invoice(spark: SparkSession, root: str, store_path: str, sheet:
     return DocumentStore(spark, store_path).headers().filter(F.col("run_date") == run_date)
 
 
+def document_links(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return audits.document_links(t.sale_orders, t.moves)
+
+
+def marketplace_collections(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return audits.marketplace_collections(t.sale_orders, t.payments, t.order_items, t.settlements)
+
+
+def month_end_invoicing(spark: SparkSession, root: str, store_path: str | None = None, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Stores a draft global invoice per month and channel for completed orders that nothing has billed; returns all such invoices."""
+    return billing.close_months(Tables(spark, root), DocumentStore(spark, store_path or new_work_path(spark, "month-end")), run_date)
+
+
 def billing_gaps(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return audits.billing_gaps(t.sale_orders, t.order_lines, t.moves, t.move_lines)
@@ -494,6 +510,17 @@ def sync_delivered(spark: SparkSession, root: str, out: str | None = None, run_i
     return c.changes
 
 
+def delivery_run(spark: SparkSession, root: str, out: str | None = None, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Publishes the listed stock transfers as done and the lines of fully shipped orders as delivered; returns these orders."""
+    versions = TableVersions(spark, out or new_work_path(spark, "deliveries"))
+    t = releases.current(Tables(spark, root), versions)
+    run = corrections.deliver(t.picking_worklist, t.pickings, t.sale_orders, t.order_lines, run_date)
+    rows = materialize(run.orders, "deliveries")
+    AuditLog(spark, f"{versions.path}/order_line_log").append(run.log, f"after-{versions.latest()}")
+    _publish(t, "deliveries", versions.path, {"pickings": run.picking_changes, "order_lines": run.line_changes}, run.ignored)
+    return rows
+
+
 def redate_drafts(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE, out: str | None = None) -> DataFrame:
     """Publishes moves with the listed drafts on the run date; returns every listed record's outcome."""
     t = Tables(spark, root)
@@ -620,8 +647,26 @@ def ingest_fiscal_files(spark: SparkSession, root: str, out: str | None = None)
     return files
 
 
+def load_worklist_files(spark: SparkSession, root: str, files: str, out: str | None = None) -> DataFrame:
+    """Every line of the CSV work lists in `files` with the record that it names; broken lines are kept whole in a quarantine."""
+    t = Tables(spark, root)
+    # Read once: a broken line's text isn't kept by a scan that needs no other column.
+    lines = materialize(wl.read_worklist_files(spark, files), "work-list-lines")
+    lines.filter("broken is not null").select("sheet", "broken").write.parquet(f"{(out or new_work_path(spark, 'work-lists')).rstrip('/')}/broken")
+    return wl.match_worklist_keys(lines, t.sale_orders, t.moves)
+
+
 # ---------------------------------------------------------------- streams
 
+def fiscal_file_intake(spark: SparkSession, root: str, path: str | None = None, folder: str | None = None, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Posts waiting invoices as their fiscal files arrive, in `folder` or as rows of the fiscal_files table; returns each file's outcome."""
+    t = Tables(spark, root)
+    # The table may be one file or a folder of them; the pattern fits both.
+    arriving = (intake.arriving_files(spark, folder) if folder else
+                spark.readStream.schema(t.fiscal_files.schema).parquet(f"{t.root}/fiscal_files.parque[t]"))
+    return billing.stamp_arrived(t, arriving, (path or new_work_path(spark, "intake")).rstrip("/"), run_date)
+
+
 def fiscal_docs_stream_dedupe(spark: SparkSession, root: str, out_path: str | None = None,
                               checkpoint: str | None = None) -> DataFrame:
     """Streams the folder's fiscal_docs table through the stateful dedupe and returns the view."""

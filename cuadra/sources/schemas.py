@@ -54,7 +54,8 @@ SCHEMAS: dict[str, str] = {
     "worklists": "sheet string, row_num int, so_name string, record_id bigint",
     # Tables the jobs write and later read back.
     "edi_docs": "id bigint, move_id bigint, edi_format_id bigint, edi_format_name string, attachment_id bigint, state string",
-    "pickings": "id bigint, name string, state string",
+    "pickings": "id bigint, name string, state string, origin string, scheduled_date timestamp_ntz, date_done timestamp_ntz",
+    "picking_worklist": "row_num bigint, record_id bigint",
 }
 
 

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["sale_orders", "order_lines", "products", "moves", "move_lines", "payments", "order_items",
-          "settlements", "fiscal_docs", "fiscal_files", "attachments", "worklists", "edi_docs", "order_xref"]
+          "settlements", "fiscal_docs", "fiscal_files", "attachments", "worklists", "edi_docs", "order_xref", "pickings", "picking_worklist"]
 
 
 def data_dir(scale: str) -> str:
