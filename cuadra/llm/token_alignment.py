@@ -38,8 +38,8 @@ from tokenizers import Tokenizer
 from cuadra.llm.tables import kept
 
 FREQUENT = 2 ** 19
-REMEMBERED = 400_000  # segments that a task remembers before it starts afresh
-AT_ONCE = 2 ** 21  # bytes of text that a task cuts at once, unless a single text is longer
+REMEMBERED = 300_000  # segments that a task remembers before it starts afresh
+AT_ONCE = 2 ** 20  # bytes of text or links that a task handles at once, unless a single document has more
 SPACE = "▁"
 # White space belongs to what follows it if it starts with a space, else to what comes before it; at the end of a text,
 # always to what comes before it.
@@ -171,8 +171,10 @@ def segments(text: str | None) -> Iterator[str]:
 
 
 def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of at most AT_ONCE bytes of text, or of one row."""
-    part = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)) // AT_ONCE
+    """The batch in slices of about AT_ONCE bytes of text or links in its second column, or of one row."""
+    values = batch.column(1)
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    part = np.cumsum(pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // AT_ONCE
     starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     return (batch.slice(start, end - start) for start, end in zip(starts, starts[1:]) if end > start)
 
@@ -237,7 +239,7 @@ def aligned_tokens(docs: DataFrame, byte_bpe: bytes, piece_bpe: bytes, id_column
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = (np.append(values, 0) for values in shared.value)  # the last one stands for all rare pairs
-        for batch in batches:
+        for batch in chain.from_iterable(map(in_parts, batches)):
             links, ends = batch.column(1).flatten().to_numpy(), np.cumsum(pc.list_value_length(batch.column(1)).to_numpy())
             at = np.searchsorted(pairs[:-1], links)
             rare = pairs[at] != links
