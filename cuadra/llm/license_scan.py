@@ -4,7 +4,7 @@ The second part is an exact set-similarity join between passages and templates.
 Passages are all lines, and all runs of about a template's length, which also find
 notices that are wrapped over several lines. All
 template words are counted over the whole corpus and ordered from rare to
-frequent. A passage that holds enough of a template must contain one of the
+frequent. Words that tell licenses apart must be there, or mustn't. A passage that holds enough of a template must contain one of the
 template's rarest words (prefix filter), have enough template words at all
 (length filter) and, for lines, still be able to reach the threshold from the place
 where the two first meet (position filter); what remains is counted exactly.
@@ -30,25 +30,40 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+
+@dataclass(frozen=True)
+class Template:
+    """A license's label, the words without which a passage can't mean it, and those with which it means another."""
+
+    label: str
+    needs: str
+    never: str = ""
+
+
 # Notices as they stand in files and on pages, and the license each belongs to.
 TEMPLATES = {
-    "Licensed under the Apache License, Version 2.0": "apache-2",
-    "Released under the MIT License": "mit",
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
-    "Licensed under CC BY-NC 4.0": "cc-by-nc",
-    "Creative Commons Attribution NonCommercial 4.0 International License": "cc-by-nc",
-    "This work is licensed under the GNU General Public License, version 3": "gpl",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
-    "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    "Licensed under the Apache License, Version 2.0": Template("apache-2", "apache 2"),
+    "Released under the MIT License": Template("mit", "mit"),
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": Template("mit", "hereby granted"),
+    "Licensed under CC BY 4.0": Template("cc-by", "cc by", "nc nd sa"),
+    "Licensed under CC BY-SA 4.0": Template("cc-by-sa", "cc by sa", "nc"),
+    "Licensed under CC BY-NC 4.0": Template("cc-by-nc", "cc by nc"),
+    "Creative Commons Attribution NonCommercial 4.0 International License": Template("cc-by-nc", "commons noncommercial"),
+    "Released under the GPL License": Template("gpl", "gpl"),
+    "This work is licensed under the GNU General Public License, version 3": Template("gpl", "general public", "lesser affero"),
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License":
+        Template("gpl", "general public", "lesser affero"),
+    "Licensed under the Mozilla Public License, Version 2.0": Template("mpl-2", "mozilla public"),
+    "Redistribution and use in source and binary forms, with or without modification, are permitted": Template("bsd", "redistribution binary"),
 }
 
 
 @dataclass(frozen=True)
 class Notices:
-    """phrases and templates: text to label; containment: least share of a template's words within a passage."""
+    """phrases: text to label; templates: text to what it means; containment: least share of a template's words within a passage."""
 
     phrases: Mapping[str, str]
-    templates: Mapping[str, str]
+    templates: Mapping[str, Template]
     containment: float = 0.8
 
 
@@ -87,11 +102,13 @@ def _known(hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.n
 class TemplateJoin:
     """Templates as sets of word ranks, rare words first."""
 
-    def __init__(self, templates: list[np.ndarray], vocabulary: np.ndarray, counts: np.ndarray, containment: float):
+    def __init__(self, templates: list[np.ndarray], needs: list[np.ndarray], never: list[np.ndarray], vocabulary: np.ndarray,
+                 counts: np.ndarray, containment: float):
         self.vocabulary = vocabulary
         self.rank = np.empty(len(vocabulary), dtype=np.int64)
         self.rank[np.lexsort((vocabulary, counts))] = np.arange(len(vocabulary))
         self.sets = [np.unique(self.rank[np.searchsorted(vocabulary, t)]) for t in templates]
+        self.needs, self.never = ([self.rank[np.searchsorted(vocabulary, t)] for t in side] for side in (needs, never))
         self.needed = [max(1, int(np.ceil(containment * len(s) - 1e-9))) for s in self.sets]
         # A run may hold as many other words as the template may lack.
         self.runs = [int(np.ceil(len(t) / containment - 1e-9)) for t in templates]
@@ -117,6 +134,10 @@ class TemplateJoin:
                 places = starts[held == token]
                 common += np.searchsorted(places, ends[maybe]) > np.searchsorted(places, starts[maybe])
             enough = common >= needed
+            for token in (*self.needs[k], *self.never[k]) if enough.any() else ():
+                places = at[ranks == token]
+                stands = np.searchsorted(places, ends[maybe]) > np.searchsorted(places, starts[maybe])
+                enough &= stands == (token in self.needs[k])
             found += [(t, k, c / len(tokens)) for t, c in set(zip(text[maybe[enough]].tolist(), common[enough].tolist()))]
         return found
 
@@ -141,7 +162,7 @@ class TemplateJoin:
             for i in lines[(sizes[lines] >= needed) & (np.minimum(after_here, after_there) >= needed)].tolist():
                 own = rows[starts[i]:starts[i] + sizes[i], 2]
                 common = np.isin(own, tokens, assume_unique=True).sum()
-                if common >= needed:
+                if common >= needed and np.isin(self.needs[k], own).all() and not np.isin(self.never[k], own).any():
                     found.append((int(rows[starts[i], 0]), k, float(common / len(tokens))))
         return found
 
@@ -167,10 +188,11 @@ def license_scan(docs: DataFrame, notices: Notices = NOTICES) -> DataFrame:
     highest containment of a template, 1 where a phrase stands. A missing text
     counts as empty; repeated rows give repeated results; other columns are ignored.
     """
-    phrases, templates = _hashes(notices.phrases), _hashes(notices.templates)
-    phrase_labels, template_labels = list(notices.phrases.values()), list(notices.templates.values())
-    vocabulary = np.unique(np.concatenate(templates)) if templates else np.zeros(0, dtype=np.uint64)
-    join = TemplateJoin(templates, vocabulary, word_counts(docs, vocabulary), notices.containment) if len(vocabulary) else None
+    phrases, templates, meant = _hashes(notices.phrases), _hashes(notices.templates), list(notices.templates.values())
+    phrase_labels, template_labels = list(notices.phrases.values()), [t.label for t in meant]
+    telling = [_hashes(t.needs for t in meant), _hashes(t.never for t in meant)]
+    vocabulary = np.unique(np.concatenate([*templates, *telling[0], *telling[1]])) if templates else np.zeros(0, dtype=np.uint64)
+    join = TemplateJoin(templates, *telling, vocabulary, word_counts(docs, vocabulary), notices.containment) if len(vocabulary) else None
 
     def scan(batches):
         for batch in batches:
