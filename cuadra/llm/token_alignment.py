@@ -39,7 +39,7 @@ from cuadra.llm.tables import kept
 
 FREQUENT = 2 ** 19
 REMEMBERED = 300_000  # segments that a task remembers before it starts afresh
-AT_ONCE = 2 ** 20  # bytes of text or links that a task handles at once, unless a single document has more
+AT_ONCE = 2 ** 20  # bytes of text that a task cuts at once, unless a single text is longer
 SPACE = "▁"
 # White space belongs to what follows it if it starts with a space, else to what comes before it; at the end of a text,
 # always to what comes before it.
@@ -171,10 +171,8 @@ def segments(text: str | None) -> Iterator[str]:
 
 
 def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about AT_ONCE bytes of text or links in its second column, or of one row."""
-    values = batch.column(1)
-    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    part = np.cumsum(pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // AT_ONCE
+    """The batch in slices of about AT_ONCE bytes of text, or of one row."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // AT_ONCE
     starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     return (batch.slice(start, end - start) for start, end in zip(starts, starts[1:]) if end > start)
 
@@ -211,6 +209,9 @@ def aligned_documents(docs: DataFrame, byte_bpe: bytes, piece_bpe: bytes) -> Dat
                 [id_column, "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"])
             if len(numbers) > REMEMBERED:
                 numbers, known = Numbered(), aligner.align([])
+        # The worker stays for later tasks; what Arrow keeps for itself would add to their memory.
+        del numbers, known, aligner
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(align, f"`{id_column}` {docs.schema[id_column].dataType.simpleString()}, n_a long, n_b long, n_groups long, "
                                   "n_links long, groups_sha256 string, links array<long>")
@@ -234,21 +235,12 @@ def aligned_tokens(docs: DataFrame, byte_bpe: bytes, piece_bpe: bytes, id_column
                 "aligned-documents")
     counts = link_counts(rows)
     total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.filter(F.col("n") * FREQUENT >= total).orderBy("pair").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast([frequent[c].to_numpy() for c in ("pair", "n", "best")])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, n, best = (np.append(values, 0) for values in shared.value)  # the last one stands for all rare pairs
-        for batch in chain.from_iterable(map(in_parts, batches)):
-            links, ends = batch.column(1).flatten().to_numpy(), np.cumsum(pc.list_value_length(batch.column(1)).to_numpy())
-            at = np.searchsorted(pairs[:-1], links)
-            rare = pairs[at] != links
-            at[rare] = len(pairs) - 1
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums(best[at], ends)), pa.array(sums(n[at], ends)),
-                                              lists(links[rare], np.cumsum(sums(rare, ends)))], ["row", "n_best", "count_sum", "rare"])
-
-    found = kept(rows.select("row", "links").mapInArrow(count, "row long, n_best long, count_sum long, rare array<long>"), "frequent-links")
-    rest = found.select("row", F.explode("rare").alias("pair")).join(counts.filter(F.col("n") * FREQUENT < total), "pair")
-    both = found.drop("rare").union(rest.select("row", F.col("best").cast("long"), "n")).groupBy("row").agg(
-        F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    return rows.join(both, "row").select(id_column, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    is_frequent = F.col("n") * FREQUENT >= total
+    frequent = F.broadcast(counts.filter(is_frequent))
+    links = rows.select("row", F.explode("links").alias("pair"))
+    rare = links.join(frequent, "pair", "left_anti").join(counts.filter(~is_frequent), "pair")
+    per_row = (links.join(frequent, "pair").select("row", "n", "best").union(rare.select("row", "n", "best"))
+               .groupBy("row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum")))
+    return rows.join(per_row, "row", "left").select(
+        id_column, "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
