@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,52 @@ def test_leaks_find_every_similar_passage(spark):
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) <= 1 for k in want)
 
 
+def shingle_counts(words):
+    return collections.Counter(tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))) if words else collections.Counter()
+
+
+def test_leaks_equal_a_search_at_every_word(spark):
+    rng = random.Random(7)
+    items = [prose(k, rng.randrange(1, 90)) for k in range(40)]
+    texts = []
+    for k in range(160):
+        passage = list(items[k % 40])
+        for _ in range(rng.randrange(0, 3)):
+            passage[rng.randrange(len(passage))] = f"new{k}"
+        texts.append(prose(500 + k, rng.randrange(0, 40)) + passage[rng.randrange(0, 3):] + prose(900 + k, rng.randrange(0, 40)))
+    want = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            own = shingle_counts(item)
+            for s in range(-len(item) // 4, len(text)):
+                other = shingle_counts(text[max(s, 0):max(s + len(item), 0)])
+                both = (own & other).total()
+                if both and both >= 0.8 * (own | other).total():
+                    want.add((d, i))
+                    break
+    docs = table(spark, [" ".join(t) for t in texts])
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    for rule in [benchmark_leaks.LeakRule(), benchmark_leaks.LeakRule(items_at_once=25)]:
+        got = {(r.doc_id, r.item_id) for r in benchmark_leaks.leaks(docs, benchmark, rule).collect()}
+        assert got <= want and len(got) >= 0.95 * len(want) > 45
+        left = {r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark, rule).collect()}
+        assert left == set(range(len(texts))) - {d for d, _ in got}
+    assert benchmark_leaks.leaks(docs, benchmark.limit(0)).count() == benchmark_leaks.leaks(docs.limit(0), benchmark).count() == 0
+    twice = benchmark.union(benchmark)
+    assert benchmark_leaks.leaks(docs, twice).count() == 2 * benchmark_leaks.leaks(docs, benchmark).count()
+
+
+def test_fingerprints_within_the_radius_are_all_found():
+    rng = np.random.default_rng(1)
+    prints = rng.integers(0, 1 << 63, 50).astype(np.uint64)
+    queries = []
+    for k in range(3000):
+        flips = rng.choice(64, benchmark_leaks.RADIUS, replace=False)
+        queries.append(int(prints[k % 50]) ^ sum(1 << int(b) for b in flips))
+    query, own = benchmark_leaks.FingerprintIndex(prints).search(np.array(queries, dtype=np.uint64))
+    assert {(k, k % 50) for k in range(3000)} <= set(zip(query.tolist(), own.tolist()))
+
+
 def test_license_scan_counts_phrases_and_templates(spark):
     texts = ODD + ["Under the MIT-License; under the mit license", "CC BY-NC", "apache license\nversion 2",
                    "a\nThis work is licensed under the GNU General Public License, version 3.\nb"]
