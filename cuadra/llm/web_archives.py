@@ -24,6 +24,8 @@ from cuadra.llm.tables import kept
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Members are unzipped in slices, so that a short one doesn't copy the rest of its archive.
+SLICE_BYTES = 1 << 14
 # Spark's text writer puts this between records: a gzip member without content.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
@@ -90,39 +92,46 @@ def _parsed(data: bytes, start: int) -> Found | None:
     return Found(start, end + 4, fields, block)
 
 
-def _at(data: bytes, start: int) -> Found | None:
-    """The sound record or empty member at `start`, zipped or plain."""
-    if not data.startswith(MEMBER, start):
-        return _parsed(data, start)
-    unzip = zlib.decompressobj(31)
-    try:
-        content = unzip.decompress(memoryview(data)[start:])
-    except zlib.error:
-        return None
-    if not unzip.eof:
-        return None
-    end = len(data) - len(unzip.unused_data)
-    if not content:
-        return Found(start, end, {}, b"")
-    found = _parsed(content, 0)
-    return Found(start, end, found.fields, found.block) if found and found.end == len(content) else None
+def _unzipped(data: memoryview, start: int) -> tuple[bytes, int, bool]:
+    """Content of the member at `start`, the member's end, and whether it is whole; else what comes before the damage."""
+    unzip, parts, at = zlib.decompressobj(31), [], start
+    while at < len(data) and not unzip.eof:
+        try:
+            parts.append(unzip.decompress(data[at:at + SLICE_BYTES]))
+        except zlib.error:
+            break
+        at = min(at + SLICE_BYTES, len(data))
+    return b"".join(parts), at - len(unzip.unused_data), unzip.eof
+
 
+def salvage(data: bytes, zipped: bool = True) -> Iterator[Found]:
+    """All sound records of an archive in order, and the gaps between them.
 
-def salvage(data: bytes) -> Iterator[Found]:
-    """All sound records of an archive in order, and the gaps between them."""
-    beginning = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
+    The records of one member share its range of bytes. A damaged member still gives
+    the records before the damage, and is reported as a gap as well. Without
+    `zipped`, only plain records are sought. No data gives nothing.
+    """
+    beginning = re.compile((re.escape(MEMBER) + b"|" if zipped else b"") + re.escape(VERSION))
+    view = memoryview(data)
     at = gap = 0
     while at < len(data):
-        found = _at(data, at)
-        if found is None:
+        if zipped and data.startswith(MEMBER, at):
+            content, end, whole = _unzipped(view, at)
+            found = [Found(at, end, f.fields, f.block) for f in salvage(content, zipped=False)]
+            sound = whole and (not content or any(f.fields for f in found))
+            if not sound:
+                found = [f for f in found if f.fields]
+        else:
+            one = _parsed(data, at)
+            found, end, sound = ([one], one.end, True) if one else ([], at, False)
+        if sound and gap < at:
+            yield Found(gap, at, None, b"")
+        yield from found
+        if sound:
+            at = gap = end
+        else:
             later = beginning.search(data, at + 1)
             at = later.start() if later else len(data)
-            continue
-        if gap < at:
-            yield Found(gap, at, None, b"")
-        if found.fields:
-            yield found
-        at = gap = found.end
     if gap < len(data):
         yield Found(gap, len(data), None, b"")
 
@@ -162,6 +171,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Columns: file, start, end; for records also page_id, record_type, url,
     payload, payload_bytes and payload_digest (both of the full payload, also for
     revisits, whose payload is NULL) and refers_to. Gaps have a NULL record_type.
+    An archive may hold a member per record or many records in one member.
     One archive at a time is held in memory.
     """
     number = re.compile(r"<urn:page:(-?\d+)>")

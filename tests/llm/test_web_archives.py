@@ -2,6 +2,8 @@
 
 import gzip
 import hashlib
+import random
+import time
 
 from cuadra.llm import web_archives
 
@@ -33,3 +35,33 @@ def test_salvage_goes_on_after_damage():
     data = plain[0] + plain[1].replace(b"WARC-Block-Digest: sha1:", b"WARC-Block-Digest: sha1:X") + plain[2]
     assert [bool(f.fields) for f in web_archives.salvage(data)] == [True, False, True]
     assert list(web_archives.salvage(b"")) == []
+
+
+def test_one_member_with_many_records():
+    plain = [gzip.decompress(web_archives.record(i, "http://x", hashlib.sha256(bytes([i])).digest() * 20, None)) for i in range(50)]
+    ids = [f"<urn:page:{i}>" for i in range(50)]
+    data = gzip.compress(b"".join(plain))
+    assert [f.fields["warc-record-id"] for f in web_archives.salvage(data)] == ids
+    assert {(f.start, f.end) for f in web_archives.salvage(data)} == {(0, len(data))}
+    spoilt = [*plain[:7], plain[7].replace(b"sha1:", b"sha1:X"), *plain[8:]]
+    found = list(web_archives.salvage(gzip.compress(b"".join(spoilt))))
+    assert [f.fields["warc-record-id"] if f.fields else None for f in found] == [*ids[:7], None, *ids[8:]]
+    # Random payloads don't shrink, so a cut in the middle leaves the first half readable.
+    noise = b"".join(gzip.decompress(web_archives.record(i, "http://x", random.Random(i).randbytes(9000), None)) for i in range(20))
+    cut = gzip.compress(noise)
+    found = list(web_archives.salvage(cut[:len(cut) // 2] + web_archives.record(99, "http://x", b"last", None)))
+    got = [f.fields["warc-record-id"] for f in found if f.fields]
+    assert 5 <= len(got) - 1 <= 10 and got == [*ids[:len(got) - 1], "<urn:page:99>"]
+    assert sum(f.fields is None for f in found) == 1
+
+
+def test_short_records_cost_no_more_in_a_long_archive():
+    one = web_archives.record(1, "http://x", random.Random(1).randbytes(5000), None)
+
+    def seconds(n):
+        data, start = one * n, time.process_time()
+        assert sum(1 for f in web_archives.salvage(data) if f.fields) == n
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(8000) < 30 * seconds(1000)  # eight times as many; a quadratic reader takes 64 times as long
