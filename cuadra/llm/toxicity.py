@@ -24,8 +24,8 @@ class ToxicityRule:
     per_label: int = 2500
     grams: Grams = Grams((3, 4, 5), 16, subwords=True)
     dims: int = 4
-    epochs: int = 20
-    rate: float = 5.0
+    epochs: int = 40
+    rate: float = 2.0
     threshold: float = 0.3
     seed: int = 5
 
