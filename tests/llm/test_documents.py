@@ -55,6 +55,14 @@ def brute_components(texts, ids):
     return {i: (len(sets[i]), label[i]) for i in ids}
 
 
+def test_only_shared_tokens_are_indexed(spark):
+    lone, alike = [" ".join(prose(500 + k, 200)) for k in range(40)], family(9, 200, 3)
+    found = ngram_join.sets_with_shared_tokens(ngram_join.profiles(table(spark, lone + alike + alike))).collect()
+    sets = {r.set_id: set(r.prefix) for r in found}
+    assert len(found) == len(sets) == 3
+    assert len(set.union(*sets.values())) < 1.2 * len(set.intersection(*sets.values()))
+
+
 @pytest.mark.parametrize("rule", [ngram_join.JoinRule(), ngram_join.JoinRule(frequent=1, block=2)])
 def test_near_duplicates_equal_brute_force(spark, rule):
     short = [text for n in range(8, 32) for text in family(100 + n, n, 4) + [" ".join(prose(100 + n, n))]]
