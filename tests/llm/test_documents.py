@@ -63,6 +63,13 @@ def test_only_shared_tokens_are_indexed(spark):
     assert len(set.union(*sets.values())) < 1.2 * len(set.intersection(*sets.values()))
 
 
+def test_id_filter_holds_all_ids_and_few_others(spark):
+    ids = np.array([-(1 << 63), -5, 0, 31, 32, (1 << 63) - 1])
+    found = ngram_join.id_filter(spark.createDataFrame([(i,) for i in ids.tolist()], "id long"))
+    assert ngram_join.may_hold(found, ids).all()
+    assert not ngram_join.may_hold(found, np.arange(100, 10_000)).any()
+
+
 @pytest.mark.parametrize("rule", [ngram_join.JoinRule(), ngram_join.JoinRule(frequent=1, block=2)])
 def test_near_duplicates_equal_brute_force(spark, rule):
     short = [text for n in range(8, 32) for text in family(100 + n, n, 4) + [" ".join(prose(100 + n, n))]]
