@@ -17,9 +17,13 @@ OUTCOMES = ("created", "no_invoice", "not_in_origin", "has_credit_note", "invoic
 COLUMNS = ["job", "order_name", "outcome", "marketplace_ref", "n_documents", "total", "source_invoice"]
 
 
-def requests(t: Tables, credit: DataFrame, sheet: str = "global_invoice") -> DataFrame:
-    """job, order_name, outcome of every request, each job looking at the tables alone; own_total is a global key's share."""
-    units = invoicing.invoice_per_unit(t.sale_orders, t.order_lines, t.fiscal_docs).outcomes
+def requests(t: Tables, credit: DataFrame, units: DataFrame | None = None, sheet: str = "global_invoice") -> DataFrame:
+    """job, order_name, outcome of every request, each job looking at the tables alone; own_total is a global key's share.
+
+    `units` holds the outcomes of invoicing per unit, if they are known already.
+    """
+    if units is None:
+        units = invoicing.invoice_per_unit(t.sale_orders, t.order_lines, t.fiscal_docs).outcomes
     orders = invoicing.invoice_per_order(t.sale_orders, t.order_lines, t.fiscal_docs).outcomes
     listed = invoicing.invoice_global(worklist_keys(t.worklists, sheet, "so_name"), t.sale_orders, t.order_lines, sheet).outcomes
     rows = None

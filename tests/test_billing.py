@@ -79,3 +79,11 @@ def test_routes_of_fiscal_documents(spark):
     got = {r.uuid: (r.route, r.order_name) for r in trace_fiscal_docs(docs, orders, xref).collect()}
     assert got == {"A": ("folio", "A"), "B": ("xref", "B"), "C": ("bridge", "B"), "E": ("none", None), "F": ("none", None)}
     assert trace_fiscal_docs(docs.unionByName(docs), orders, xref.unionByName(xref)).filter(F.col("route") != "none").count() == 3
+
+
+def test_a_first_run_returns_what_became_of_every_unit(spark, inputs, tmp_path):
+    store = DocumentStore(spark, str(tmp_path / "store"))
+    units = billing.daily_invoices(inputs, store, RUN_DATE, 40)
+    alone = invoicing.invoice_per_unit(inputs.sale_orders, inputs.order_lines, inputs.fiscal_docs).outcomes
+    assert units.count() == 2 and set(units.collect()) == set(alone.collect())
+    assert billing.daily_invoices(inputs, store, RUN_DATE, 40) is None  # stored invoices had a say
