@@ -89,6 +89,8 @@ def invoice_per_unit(orders: DataFrame, lines: DataFrame, docs: DataFrame, word:
     if billed is not None:
         matches = matches.join(billed.select("uuid"), "uuid", "left_anti")
         billed_units = billed.select(F.col("order_line_id").alias("line_id"), F.col("line_unit").alias("unit_no"))
+    # Requests, units and documents all start from the matches, so they are computed once.
+    matches = materialize(matches, "matched-documents")
     requests = scoped.join(matches.select("order_name").distinct(), scoped.name == F.col("order_name"),
                            "left_semi")
     checked = requests.select(F.col("name").alias("order_name"), order_guard(requests, guard_invoiced)
@@ -137,7 +139,8 @@ def invoice_per_order(orders: DataFrame, lines: DataFrame, docs: DataFrame, word
     first = first_fiscal_doc(matches)
     req = scoped.join(first, scoped.name == first.order_name)
     outcome = F.when(order_guard(req) == "eligible", "invoiced").otherwise(order_guard(req))
-    req = req.select("order_name", outcome.alias("outcome"), "uuid", "fecha", "payment_term_id")
+    # Outcomes and lines both start from the requests, so they are computed once.
+    req = materialize(req.select("order_name", outcome.alias("outcome"), "uuid", "fecha", "payment_term_id"), "order-requests")
     inv = req.filter(F.col("outcome") == "invoiced")
     key = doc_key(F.lit("out_invoice"), F.col("order_name"), F.lit(0), F.lit(0))
     ol = lines.filter(F.col("product_id").isNotNull()).join(inv.select("order_name"), "order_name", "left_semi")
