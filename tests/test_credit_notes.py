@@ -1,5 +1,6 @@
 """Credit-note rules on a small hand-built ledger; names and amounts are made up for the test."""
 
+import dataclasses
 import datetime as dt
 import tempfile
 from decimal import Decimal
@@ -7,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cuadra.plans.credit_notes import CreditInputs, daily_run, run_rule
+from cuadra.plans.credit_notes import CreditInputs, daily_run, refund_facts, refunded_lines, run_rule
 from cuadra.sources.sinks import DocumentStore
 from tests.builders import d, table, ts
 
@@ -112,3 +113,11 @@ def test_plans_have_no_python_udf_or_cartesian_product(ledger):
         plan = run_rule(rule, ledger).outcomes._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (rule, bad)
+
+
+def test_notes_start_from_lines_of_refunded_orders_alone(ledger):
+    other = ledger.lines.limit(1).withColumn("order_name", F.lit("unrefunded"))
+    ins = dataclasses.replace(ledger, lines=ledger.lines.unionByName(other), _memo={})
+    got = sorted(r.order_name for r in refunded_lines(ins).collect())
+    assert got == sorted(r.order_name for r in ledger.lines.join(refund_facts(ins), "order_name", "left_semi").collect())
+    assert got and "unrefunded" not in got
