@@ -114,28 +114,35 @@ def invoice_per_unit(orders: DataFrame, lines: DataFrame, docs: DataFrame, word:
     done = outcomes.filter(F.col("outcome") == "invoiced")
     key = doc_key(F.lit("out_invoice"), F.col("order_name"), F.col("order_line_id"), F.col("line_unit"))
     untaxed = line_untaxed(F.lit(1), F.col("price_unit"), F.col("discount"))
-    headers = (done.join(_invoice_header(orders).drop("payment_term_id"), "order_name")
+    headers = (done.join(_invoice_header(scoped).drop("payment_term_id"), "order_name")
                .select(key.alias("doc_key"), "*", F.lit("out_invoice").alias("move_type"), F.col("order_name").alias("invoice_origin"),
                        F.lit(POLICY.default_journal_id).alias("journal_id"), F.col("uuid").alias("l10n_mx_edi_cfdi_uuid"),
                        F.lit(POLICY.immediate_term_id).cast("bigint").alias("payment_term_id"), untaxed.alias("amount_untaxed"),
                        (untaxed + line_tax(untaxed, has_tax("tax_id"))).alias("amount_total"))
                .drop("discount", "tax_id"))
-    ol = lines.select("id", "sequence", "display_type", "name", F.col("product_id").alias("line_product_id"),
-                      "product_uom", F.col("price_unit").alias("line_price_unit"), "discount", "analytic_tag_ids",
-                      "tax_id")
-    unit_lines = (done.select("order_name", "order_line_id", "line_unit").join(ol, F.col("order_line_id") == ol.id)
-                  .withColumnRenamed("line_product_id", "product_id")
-                  .withColumnRenamed("line_price_unit", "price_unit"))
-    inv_lines = _lines_out(unit_lines, F.lit(1), key)
-    return InvoiceRun(outcomes.select(UNIT_COLUMNS), headers, inv_lines)
+    return InvoiceRun(outcomes.select(UNIT_COLUMNS), headers, unit_lines(done.withColumn("doc_key", key), lines))
+
+
+def unit_lines(invoices: DataFrame, lines: DataFrame, *more: str) -> DataFrame:
+    """The line of each unit invoice, copied from its order line at quantity 1; `more` names invoice columns to keep."""
+    ol = lines.select("id", "sequence", "display_type", "name", "product_id", "product_uom", "price_unit", "discount",
+                      "analytic_tag_ids", "tax_id")
+    joined = invoices.select("doc_key", "order_name", "order_line_id", *more).join(ol, F.col("order_line_id") == ol.id)
+    return _lines_out(joined, F.lit(1), F.col("doc_key"), *more)
 
 
 # ---------------------------------------------------------------- per order
 
-def invoice_per_order(orders: DataFrame, lines: DataFrame, docs: DataFrame, word: str = "linio") -> InvoiceRun:
-    """One invoice per order with all its lines at product_qty, stamped with its first document."""
+def invoice_per_order(orders: DataFrame, lines: DataFrame, docs: DataFrame, word: str = "linio",
+                      used: DataFrame | None = None) -> InvoiceRun:
+    """One invoice per order with all its lines at product_qty, stamped with its first document.
+
+    used holds the uuid of documents that other invoices carry; they are left out.
+    """
     scoped = scoped_orders(orders, word)
     matches = match_fiscal_docs(docs, scoped)
+    if used is not None:
+        matches = matches.join(used.select("uuid"), "uuid", "left_anti")
     first = first_fiscal_doc(matches)
     req = scoped.join(first, scoped.name == first.order_name)
     outcome = F.when(order_guard(req) == "eligible", "invoiced").otherwise(order_guard(req))
@@ -144,7 +151,8 @@ def invoice_per_order(orders: DataFrame, lines: DataFrame, docs: DataFrame, word
     inv = req.filter(F.col("outcome") == "invoiced")
     key = doc_key(F.lit("out_invoice"), F.col("order_name"), F.lit(0), F.lit(0))
     ol = lines.filter(F.col("product_id").isNotNull()).join(inv.select("order_name"), "order_name", "left_semi")
-    inv_lines = _lines_out(ol, F.col("product_qty"), key)
+    # The totals and the stored lines both need them, so the orders' lines are picked out once.
+    inv_lines = materialize(_lines_out(ol, F.col("product_qty"), key), "order-invoice-lines")
     totals = inv_lines.groupBy("order_name").agg(F.sum("untaxed").alias("_u"), F.sum("tax").alias("_t"))
     j = req.join(totals, "order_name", "left")
     created = F.col("outcome") == "invoiced"
@@ -155,7 +163,7 @@ def invoice_per_order(orders: DataFrame, lines: DataFrame, docs: DataFrame, word
                         F.when(created, untaxed).alias("amount_untaxed"),
                         F.when(created, total).alias("amount_total"),
                         F.when(created, F.col("payment_term_id")).alias("payment_term_id"))
-    headers = (outcomes.filter(created).join(_invoice_header(orders).drop("payment_term_id"), "order_name")
+    headers = (outcomes.filter(created).join(_invoice_header(scoped).drop("payment_term_id"), "order_name")
                .select(key.alias("doc_key"), "*", F.lit("out_invoice").alias("move_type"), F.col("order_name").alias("invoice_origin"),
                        F.lit(POLICY.default_journal_id).alias("journal_id"), F.col("uuid").alias("l10n_mx_edi_cfdi_uuid")))
     return InvoiceRun(outcomes, headers, inv_lines)
@@ -301,7 +309,6 @@ def stamped(invoices: DataFrame, files: DataFrame) -> DataFrame:
     """
     inv = invoices.withColumn("narration", norm_uuid("uuid")).withColumn("_file", F.concat("narration", F.lit(".xml")))
     best = (files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("_file"), "modification_time", "path", "length")
-            .join(inv.select("_file"), "_file", "left_semi")
             .groupBy("_file").agg(F.min(F.struct("modification_time", "path", "length")).alias("_best")))
     ok = F.col("_best").isNotNull()
     return (inv.join(best, "_file", "left")
@@ -312,10 +319,11 @@ def stamped(invoices: DataFrame, files: DataFrame) -> DataFrame:
             .drop("_file", "_best"))
 
 
-def attachments(invoices: DataFrame, files: DataFrame) -> DataFrame:
-    """The content of the stamped invoices' files: doc_key, name, content."""
-    return (invoices.select("doc_key", F.col("attachment_name").alias("name"), F.col("attachment_path").alias("path"))
-            .join(files.select("path", "content"), "path").select("doc_key", "name", "content"))
+def attachments(invoices: DataFrame, files: DataFrame, *more: str) -> DataFrame:
+    """The content of the stamped invoices' files: doc_key, name, content, and the invoice columns named in `more`."""
+    return (invoices.filter("attachment_path is not null")
+            .select("doc_key", F.col("attachment_name").alias("name"), F.col("attachment_path").alias("path"), *more)
+            .join(files.select("path", "content"), "path").select("doc_key", "name", "content", *more))
 
 
 def stamp_invoices(invoiced: DataFrame, files: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadra.operators.fiscal import trace_fiscal_docs
+from cuadra.operators.ranks import numbered
 from cuadra.plans import billing, invoicing
 from cuadra.policy import RUN_DATE
 from cuadra.sources.sinks import DocumentStore
@@ -87,3 +88,20 @@ def test_a_first_run_returns_what_became_of_every_unit(spark, inputs, tmp_path):
     alone = invoicing.invoice_per_unit(inputs.sale_orders, inputs.order_lines, inputs.fiscal_docs).outcomes
     assert units.count() == 2 and set(units.collect()) == set(alone.collect())
     assert billing.daily_invoices(inputs, store, RUN_DATE, 40) is None  # stored invoices had a say
+
+
+def test_stored_invoices_are_numbered_where_they_are(spark, inputs, tmp_path):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        run = invoicing.invoice_per_unit(inputs.sale_orders, inputs.order_lines, inputs.fiscal_docs)
+        new = billing.store_invoices(DocumentStore(spark, str(tmp_path / "store")), run.invoices, run.invoice_lines, inputs, RUN_DATE)
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "rangepartitioning" not in plan
+        assert [r.id for r in new.collect()] == [41]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_numbers_are_dense_over_uneven_partitions(spark):
+    rows = spark.range(0, 100, 1, 7).filter("id < 20 or id > 55")
+    assert sorted(r.n for r in numbered(rows, "n", above=5).collect()) == list(range(6, 70))
