@@ -102,6 +102,15 @@ def test_stored_invoices_are_numbered_where_they_are(spark, inputs, tmp_path):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_an_order_of_another_channel_with_the_same_name_adds_no_invoice(spark, inputs, tmp_path):
+    orders = inputs.sale_orders.unionByName(table(spark, "sale_orders", [order(9, "A", "Shop")]))
+    run = invoicing.invoice_per_unit(orders, inputs.order_lines, inputs.fiscal_docs, guard_invoiced=False)
+    store = DocumentStore(spark, str(tmp_path / "store"))
+    billing.store_invoices(store, run.invoices, billing.lines_of_units(inputs), inputs, RUN_DATE)
+    assert [(r.order_name, r.order_id) for r in store.headers().collect()] == [("A", 1)]
+    assert [(r.order_name, r.document_id, r.sale_line_ids) for r in store.lines().collect()] == [("A", 41, [1])]
+
+
 def test_numbers_are_dense_over_uneven_partitions(spark):
     rows = spark.range(0, 100, 1, 7).filter("id < 20 or id > 55")
     assert sorted(r.n for r in numbered(rows, "n", above=5).collect()) == list(range(6, 70))
